@@ -11,9 +11,10 @@ def _col(c: str | Column) -> Column:
 
 
 def strip_unicode_space(c: str | Column) -> Column:
-    """Remove leading and trailing Unicode white space, tabs and line breaks
-    included (``trim`` removes only the space character)."""
-    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+    """Remove leading and trailing Unicode white space: tabs, line breaks,
+    no-break and other Unicode spaces, and the information separators
+    U+001C to U+001F (``trim`` removes only the space character)."""
+    return F.regexp_replace(_col(c), r"(?U)^[\s\x{1C}-\x{1F}]+|[\s\x{1C}-\x{1F}]+$", "")
 
 
 def email_hash(c: str | Column) -> Column:
