@@ -69,19 +69,22 @@ class VersionedTable:
             reader = reader.schema(schema)
         return reader.parquet(self.version_path(n, part))
 
-    def commit(self, parts: dict[str, DataFrame], skip_empty: bool = False) -> int | None:
+    def commit(self, parts: dict[str, DataFrame], skip_empty: bool = False, count_part: str = DATA) -> int | None:
         """Write every part into a new version, then mark it committed.
 
-        Returns the number of rows in the ``data`` part (read from Parquet
+        Returns the number of rows in ``count_part`` (read from Parquet
         footers, without recomputing the plan). With ``skip_empty`` and an
-        empty ``data`` part, nothing is committed, the previous version stays
+        empty ``count_part``, nothing is committed, the previous version stays
         current, and None is returned.
         """
         existing = self._versions(committed_only=False)
         n = (existing[-1] if existing else 0) + 1
         for name, frame in parts.items():
             frame.write.mode("errorifexists").parquet(self.version_path(n, name))
-        rows = self.spark.read.parquet(self.version_path(n, DATA)).count() if DATA in parts else 0
+        rows = 0
+        if count_part in parts:
+            written = self.spark.read.schema(parts[count_part].schema).parquet(self.version_path(n, count_part))
+            rows = written.count()
         if skip_empty and rows == 0:
             fs.remove_own(self.spark, fs.join(self.path, _version_name(n)))
             return None
