@@ -3,10 +3,10 @@
 An event is built per recent paid order, with the buyer's e-mail hashed the
 way ad platforms match it; ``event_id`` is the order id, so a platform
 deduplicates redelivered events. Batches are formed without a global row
-number: events are split into shards (UTC day plus a hash bucket of the
-event id), numbered inside each shard, and cut into batches of at most
-``batch_size`` there. No task ever holds more than one shard, and a day with
-a large share of all events spreads over ``shards_per_day`` tasks.
+number: events are split into hash buckets of their id, numbered inside each
+bucket, and cut into batches of at most ``batch_size`` there. The bucket
+count grows with the number of events, so no task numbers more than about
+half a million events, and hashing the unique id keeps buckets even.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.parsing import as_of_instant, ts_literal, utc_date
+from storelens.functions.parsing import as_of_instant, ts_literal
 from storelens.functions.text import email_hash
 from storelens.operators.revenue import paid_orders
 
@@ -62,33 +62,41 @@ def purchase_events(
     return to_events(recent_paid(orders, as_of, lookback_days), source_url, default_currency)
 
 
-def event_batches(events: DataFrame, batch_size: int = 1000, shards_per_day: int = 16) -> DataFrame:
+def shard_count(events: DataFrame, events_per_shard: int = 500_000) -> int:
+    """Number of shards so that each holds about ``events_per_shard`` events
+    (one count; at least 1)."""
+    n = events.count()
+    return max(1, -(-n // events_per_shard))
+
+
+def event_batches(events: DataFrame, batch_size: int = 1000, shards: int = 1) -> DataFrame:
     """Delivery batches of at most ``batch_size`` events: one row per batch
     with ``batch_id``, ``event_count``, ``event_ids`` and the JSON ``payload``
     (the batch's events, in ``event_ids`` order).
 
-    ``batch_id`` is ``<day>-<bucket>-<n>``; it is stable for a given set of
-    events, so a rerun rewrites the same batches.
+    Events are spread over ``shards`` hash buckets of their id (uniform,
+    whatever the days or customers involved) and numbered by time and id
+    within each bucket; batches are cut there. Every bucket ends in at most
+    one short batch. ``batch_id`` is ``<bucket>-<n>``, stable for a given
+    set of events and shard count, so a rerun rewrites the same batches.
     """
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
-    day = F.coalesce(
-        F.date_format(utc_date(F.timestamp_seconds("event_time")), "yyyyMMdd"), F.lit("unknown")
-    )
-    bucket = F.pmod(F.xxhash64("event_id"), F.lit(shards_per_day))
-    sharded = events.select(day.alias("_day"), bucket.alias("_bucket"), F.struct(*events.columns).alias("event"))
-    order_in_shard = Window.partitionBy("_day", "_bucket").orderBy(
+    bucket = F.pmod(F.xxhash64("event_id"), F.lit(shards))
+    sharded = events.select(bucket.alias("_bucket"), F.struct(*events.columns).alias("event"))
+    order_in_shard = Window.partitionBy("_bucket").orderBy(
         F.col("event.event_time").asc_nulls_last(), F.col("event.event_id")
     )
-    numbered = sharded.select(
-        "*", ((F.row_number().over(order_in_shard) - 1) / F.lit(batch_size)).cast("bigint").alias("_batch")
-    ).select("*", F.row_number().over(order_in_shard).alias("_pos"))
-    grouped = numbered.groupBy("_day", "_bucket", "_batch").agg(
+    position = F.row_number().over(order_in_shard)
+    numbered = sharded.select("*", position.alias("_pos")).select(
+        "*", F.floor((F.col("_pos") - 1) / F.lit(batch_size)).cast("bigint").alias("_batch")
+    )
+    grouped = numbered.groupBy("_bucket", "_batch").agg(
         F.sort_array(F.collect_list(F.struct("_pos", "event"))).alias("_items")
     )
     items = F.col("_items")
     return grouped.select(
-        F.concat_ws("-", "_day", F.lpad(F.col("_bucket").cast("string"), 3, "0"), F.col("_batch").cast("string")).alias(
+        F.concat_ws("-", F.lpad(F.col("_bucket").cast("string"), 4, "0"), F.lpad(F.col("_batch").cast("string"), 6, "0")).alias(
             "batch_id"
         ),
         F.size(items).cast("int").alias("event_count"),

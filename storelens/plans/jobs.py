@@ -16,7 +16,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.operators.events import DEFAULT_CURRENCY, DEFAULT_SOURCE_URL, event_batches, purchase_events
+from storelens.operators.events import (
+    DEFAULT_CURRENCY,
+    DEFAULT_SOURCE_URL,
+    event_batches,
+    purchase_events,
+    shard_count,
+)
 from storelens.operators.loads import (
     ORDER_COLUMNS,
     load_abandoned_carts,
@@ -100,7 +106,11 @@ def write_outbox(spark: SparkSession, events: DataFrame, outbox_dir: str, batch_
     """Replace the outbox with one row per delivery batch of ``events``;
     returns the number of events placed in batches (0 when none)."""
     table = VersionedTable(spark, outbox_dir)
-    table.commit({"data": event_batches(events, batch_size)})
+    events = events.persist()
+    try:
+        table.commit({"data": event_batches(events, batch_size, shard_count(events))})
+    finally:
+        events.unpersist()
     placed = table.read("data", _outbox_struct()).agg(F.coalesce(F.sum("event_count"), F.lit(0)).alias("n"))
     return int(placed.first()["n"])
 

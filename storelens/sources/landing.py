@@ -2,8 +2,9 @@
 
 A landing zone is a folder holding one dataset per source table, named after
 the table: ``<zone>/shop_orders.parquet`` (a file or a folder of Parquet
-files), ``<zone>/shop_orders/`` (Parquet), or ``<zone>/shop_orders.json`` /
-``.jsonl`` (JSON Lines, or JSON array pages with ``multi_line=True``).
+files), ``<zone>/shop_orders/`` (a folder of Parquet or of JSON files, one or
+more per landing run), or ``<zone>/shop_orders.json`` / ``.jsonl`` (JSON
+Lines, or JSON array pages with ``multi_line=True``).
 Every read applies the declared raw schema, so nothing is inferred and
 typing is identical across formats.
 """
@@ -20,13 +21,17 @@ def landed_path(spark: SparkSession, zone: str, table: str) -> tuple[str, str] |
     """``(path, format)`` of a landed table in a zone, or None when absent."""
     candidates = [
         (f"{table}.parquet", "parquet"),
-        (table, "parquet"),
+        (table, None),
         (f"{table}.jsonl", "json"),
         (f"{table}.json", "json"),
     ]
     for name, fmt in candidates:
         path = fs.join(zone, name)
         if fs.exists(spark, path):
+            if fmt is None:
+                names = fs.list_names(spark, path)
+                is_json = any(n.endswith((".json", ".jsonl")) for n in names)
+                fmt = "json" if is_json else "parquet"
             return path, fmt
     return None
 
