@@ -271,11 +271,25 @@ def leads_csv_export(spark: SparkSession, landing_dir: str, out_dir: str | None
     return read_csv_text(spark, path, LEAD_CSV_COLUMNS)
 
 
-def inventory_csv_export(spark: SparkSession, inventory: DataFrame, path: str) -> None:
-    """Write the inventory list for spreadsheets (see ``inventory_export``)."""
+INVENTORY_CSV_COLUMNS = ["Producto", "Talle/Color", "SKU", "Stock", "Estado", "Precio"]
+
+
+def export_inventory(spark: SparkSession, inventory: DataFrame, path: str) -> None:
+    """Write the inventory list for spreadsheets: product, size/colour, SKU,
+    stock, status and price, lowest stock first within each file."""
     from storelens.operators.inventory import inventory_export
 
-    write_csv(inventory_export(inventory), path)
+    write_csv(inventory_export(inventory.sortWithinPartitions("stock", "product_id", "variant_id")), path)
+
+
+def inventory_csv_export(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the published inventory with stock statuses as UTF-8 CSV and
+    return the file's lines read back as text columns."""
+    from storelens.plans.reports import _inventory
+
+    path = out_dir or fs.join(new_workspace(spark, "inventory_export"), "inventory_csv")
+    export_inventory(spark, _inventory(spark, landing_dir), path)
+    return read_csv_text(spark, path, INVENTORY_CSV_COLUMNS)
 
 
 __all__ = [
@@ -283,6 +297,7 @@ __all__ = [
     "ad_insights_load",
     "append_new_runs",
     "customers_load",
+    "export_inventory",
     "export_leads",
     "inventory_csv_export",
     "leads_csv_export",

@@ -322,7 +322,7 @@ CART_REPORT = f"WITH {CARTS_CTE} SELECT * FROM cart_rows"
 LEAD_CANDIDATES = f"WITH {LEADS_CTE} SELECT * FROM candidates"
 CAMPAIGN_LEADS = f"WITH {LEADS_CTE} SELECT * FROM leads"
 LEADS_CSV_EXPORT = f"""WITH {LEADS_CTE}
-SELECT CASE WHEN name = '' THEN NULL ELSE name END AS name, email, origen, CAST(monto AS VARCHAR) AS monto FROM leads"""
+SELECT name, email, origen, CAST(monto AS VARCHAR) AS monto FROM leads"""
 LEAD_SUMMARY = f"""WITH {LEADS_CTE}
 SELECT (SELECT count(*) FROM leads) AS unique_contacts,
        (SELECT count(*) FROM unconverted) AS never_bought,
@@ -352,6 +352,10 @@ _INVENTORY_TOTALS = """count(*) AS variants, count(*) FILTER (WHERE stock_status
        count(*) FILTER (WHERE stock_status = 'Stock Critico') AS critical,
        CAST(coalesce(sum(inventory_value), 0) AS DECIMAL(18,2)) AS inventory_value"""
 INVENTORY_KPIS = f"WITH {PRODUCTS_CTE} SELECT {_INVENTORY_TOTALS} FROM inventory"
+INVENTORY_CSV_EXPORT = f"""WITH {PRODUCTS_CTE}
+SELECT product_name AS "Producto", variant_name AS "Talle/Color", sku AS "SKU", CAST(stock AS VARCHAR) AS "Stock",
+       stock_status AS "Estado", CAST(price AS VARCHAR) AS "Precio"
+FROM inventory"""
 
 # ---------------------------------------------------------------- ads
 
@@ -490,6 +494,7 @@ REFERENCE_SQL = {
     "inventory_status": INVENTORY_STATUS,
     "inventory_by_status": INVENTORY_BY_STATUS,
     "inventory_kpis": INVENTORY_KPIS,
+    "inventory_csv_export": INVENTORY_CSV_EXPORT,
     "ad_insights_load": AD_INSIGHTS_LOAD,
     "ads_detail": ADS_DETAIL,
     "ads_in_period": ADS_IN_PERIOD,

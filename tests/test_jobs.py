@@ -188,14 +188,23 @@ def test_leads_csv_round_trip_keeps_spaces_quotes_and_accents(spark, scratch):
     path = os.path.join(scratch, "leads")
     # made-up contacts with commas, quotes, padding and accents
     leads = spark.createDataFrame(
-        [(" José, \"Pepe\" ", "  pepe@example.com", "Sin compras", "0.00"), (None, "x@example.com", "Carrito abandonado", "1.50")],
+        [
+            (" José, \"Pepe\" ", "  pepe@example.com", "Sin compras", "0.00"),
+            (None, "x@example.com ", "Carrito abandonado", "1.50"),
+            ("", "línea\nnueva@example.com", "Sin compras", "0.00"),
+        ],
         "name string, email string, origen string, monto string",
-    )
+    ).repartition(2)
     jobs.export_leads(spark, leads, path)
     back = jobs.read_csv_text(spark, path, jobs.LEAD_CSV_COLUMNS).collect()
     assert sorted(map(tuple, back), key=str) == sorted(map(tuple, leads.collect()), key=str)
-    text = "".join(open(os.path.join(path, f), encoding="utf-8").read() for f in sorted(os.listdir(path)) if f.endswith(".csv"))
-    assert text.startswith("name,email,origen,monto")
+    parts = [f for f in sorted(os.listdir(path)) if f.startswith("part-")]
+    texts = [open(os.path.join(path, f), encoding="utf-8").read() for f in parts]
+    assert all(t.startswith("name,email,origen,monto\n") for t in texts)
+    body = "".join(texts)
+    assert '" José, ""Pepe"" ","  pepe@example.com",Sin compras,0.00' in body
+    assert ',"x@example.com ",Carrito abandonado,1.50' in body
+    assert '"","línea\nnueva@example.com"' in body
 
 
 def test_quarantine_lists_bad_records(spark, scratch):
