@@ -69,28 +69,39 @@ def roas_in_period(
     )
 
 
-def ads_kpis(detail_in_period: DataFrame, roas_rows: DataFrame, good_roas: float = GOOD_ROAS) -> DataFrame:
+def ads_kpis(detail_in_period: DataFrame, sales_in_period: DataFrame, good_roas: float = GOOD_ROAS) -> DataFrame:
     """Ads headline for a period: spend, impressions and clicks (0 when
     empty), the unweighted means of the rows' rounded ctr and cpc, the mean
     of non-NULL daily roas, and the verdict ``Bueno`` (mean roas at least
     ``good_roas``) or ``Bajo``.
 
-    Both inputs are stacked and reduced by one global aggregate.
+    The campaign-day rows are reduced once, per day: the day rows carry the
+    sums and counts behind the period totals and means, and their spend is
+    the daily spend that the roas join needs.
     """
-    stacked = detail_in_period.select("spend", "impressions", "clicks", "ctr", "cpc").unionByName(
-        roas_rows.select("roas"), allowMissingColumns=True
+    per_day = detail_in_period.groupBy("date").agg(
+        F.sum("spend").cast(MONEY).alias("spend"),
+        F.sum("impressions").alias("impressions"),
+        F.sum("clicks").alias("clicks"),
+        F.sum("ctr").alias("ctr_sum"),
+        F.count("ctr").alias("ctr_n"),
+        F.sum("cpc").alias("cpc_sum"),
+        F.count("cpc").alias("cpc_n"),
     )
+    days = per_day.join(sales_in_period.select("date", "revenue"), "date", "left")
+    revenue = F.coalesce(F.col("revenue"), F.lit(0)).cast(MONEY)
+    roas = round_ratio(revenue, F.col("spend"), numerator_scale=2, denominator_scale=2)
 
-    def mean(c):
-        return F.try_divide(F.sum(c).cast("double"), F.count(c).cast("double"))
+    def mean_of(total, count):
+        return F.try_divide(F.sum(total).cast("double"), F.sum(count).cast("double"))
 
-    totals = stacked.agg(
+    totals = days.agg(
         F.coalesce(F.sum("spend"), F.lit(0)).cast(MONEY).alias("total_spend"),
         F.coalesce(F.sum("impressions"), F.lit(0)).cast("bigint").alias("impressions"),
         F.coalesce(F.sum("clicks"), F.lit(0)).cast("bigint").alias("clicks"),
-        mean("ctr").alias("avg_ctr"),
-        mean("cpc").alias("avg_cpc"),
-        mean("roas").alias("avg_roas"),
+        mean_of("ctr_sum", "ctr_n").alias("avg_ctr"),
+        mean_of("cpc_sum", "cpc_n").alias("avg_cpc"),
+        F.try_divide(F.sum(roas).cast("double"), F.count(roas).cast("double")).alias("avg_roas"),
     )
     verdict = F.when(F.col("avg_roas") >= F.lit(good_roas), F.lit("Bueno")).otherwise(F.lit("Bajo"))
     return totals.select("*", verdict.alias("verdict"))

@@ -9,7 +9,7 @@ of being sorted in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.labels import spend_tier
@@ -58,7 +58,7 @@ def top_customers(customers: DataFrame, k: int = 20) -> DataFrame:
 def unconverted_customers(customers: DataFrame) -> DataFrame:
     """Registered customers with no reported spend and an e-mail (not trimmed:
     an address of blanks is kept), with their registration date."""
-    return customers.where((F.col("total_spent") == 0) & (F.col("email") != F.lit(""))).select(
+    return customers.where(is_unconverted()).select(
         "customer_id", "name", "email", utc_date("created_at").alias("fecha_registro"), "created_at"
     )
 
@@ -147,26 +147,35 @@ def unique_contacts_approx(candidates: DataFrame, relative_error: float = 0.01)
     )
 
 
-def customer_kpis(segments: DataFrame, unconverted: DataFrame, carts: DataFrame) -> DataFrame:
+def is_unconverted() -> Column:
+    """No reported spend and an e-mail (blank e-mails of spaces included)."""
+    return (F.col("total_spent") == 0) & (F.col("email") != F.lit(""))
+
+
+def customer_kpis(customers: DataFrame, carts: DataFrame, low: int = 50_000, high: int = 200_000) -> DataFrame:
     """Customer count, reported revenue, the unweighted mean of tier averages,
     and campaign opportunities (unconverted customers plus carts, not
     deduplicated).
 
-    The three inputs are stacked into one frame and reduced by a single
-    global aggregate: partial counts per task, one tiny final step, no join.
+    Customers are reduced once, per spend tier, counting the unconverted ones
+    on the way; the tier rows and the carts are stacked and reduced by one
+    global aggregate (no join).
     """
-    stacked = (
-        segments.select("customers", "revenue", "avg_spent", F.lit(0).alias("opportunity"))
-        .unionByName(unconverted.select(F.lit(1).alias("opportunity")), allowMissingColumns=True)
-        .unionByName(carts.select(F.lit(1).alias("opportunity")), allowMissingColumns=True)
+    tiers = customers.groupBy(spend_tier("total_spent", low, high).alias("segment")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("total_spent").cast(MONEY).alias("revenue"),
+        F.count_if(is_unconverted()).alias("opportunity"),
     )
+    stacked = tiers.select(
+        "customers", "revenue", round_ratio("revenue", "customers").alias("avg_spent"), "opportunity"
+    ).unionByName(carts.select(F.lit(1).cast("bigint").alias("opportunity")), allowMissingColumns=True)
     return stacked.agg(
         F.coalesce(F.sum("customers"), F.lit(0)).cast("bigint").alias("total_customers"),
         F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("total_revenue"),
         F.try_divide(F.sum("avg_spent").cast("double"), F.count("avg_spent").cast("double")).alias(
             "avg_of_tier_averages"
         ),
-        F.sum("opportunity").cast("bigint").alias("opportunities"),
+        F.coalesce(F.sum("opportunity"), F.lit(0)).cast("bigint").alias("opportunities"),
     )
 
 

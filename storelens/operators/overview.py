@@ -7,12 +7,15 @@ aggregate, so the page is one job with no joins, whatever the data size.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.labels import STOCK_STATUSES
-from storelens.functions.parsing import MONEY
-from storelens.operators.revenue import month_over_month_columns, with_changes
+from storelens.functions.metrics import round_ratio
+from storelens.functions.parsing import MONEY, utc_date
+from storelens.operators.revenue import month_over_month_columns, month_period, with_changes
 
 OVERVIEW_COLUMNS = [
     "revenue_current",
@@ -33,21 +36,38 @@ OVERVIEW_COLUMNS = [
 ]
 
 
-def overview_figures(split: DataFrame, inventory: DataFrame, orders: DataFrame, unconverted: DataFrame) -> DataFrame:
-    """One row: the month-over-month figures of ``split`` (``month_split``
-    rows), inventory counts and value, the pending payment amount of
-    ``orders`` and the number of unconverted customers."""
+def overview_figures(
+    orders: DataFrame, inventory: DataFrame, unconverted: DataFrame, as_of: str | datetime | None = None
+) -> DataFrame:
+    """One row: this month against last month (revenue, orders, mean daily
+    order value, changes), inventory counts and value, the pending payment
+    amount and the number of unconverted customers.
+
+    Orders are reduced once, to one row per (UTC day, payment status) for the
+    paid and pending statuses; paid rows are the daily revenue rows and
+    pending rows sum to the pending amount, so the orders' version choice
+    runs once for the whole page.
+    """
     out, crit = STOCK_STATUSES[0], STOCK_STATUSES[1]
+    status = F.col("payment_status")
+    by_day = (
+        orders.where(status.isin("paid", "pending"))
+        .groupBy(utc_date("created_at").alias("date"), "payment_status")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("total").cast(MONEY).alias("amount"))
+    )
+    paid = status == F.lit("paid")
+    day_rows = by_day.select(
+        F.when(paid, month_period(F.col("date"), as_of)).alias("period"),
+        F.when(paid, F.col("amount")).alias("revenue"),
+        F.when(paid, F.col("n")).alias("total_orders"),
+        F.when(paid, round_ratio("amount", "n")).alias("avg_order_value"),
+        F.when(status == F.lit("pending"), F.col("amount")).alias("pending"),
+    )
     stacked = (
-        split.select("period", "revenue", "total_orders", "avg_order_value")
-        .unionByName(
+        day_rows.unionByName(
             inventory.select(F.lit(1).alias("variant"), "stock_status", "inventory_value"),
             allowMissingColumns=True,
         )
-        .unionByName(
-            orders.where(F.col("payment_status") == F.lit("pending")).select(F.col("total").alias("pending")),
-            allowMissingColumns=True,
-        )
         .unionByName(unconverted.select(F.lit(1).alias("unconverted")), allowMissingColumns=True)
     )
     totals = stacked.agg(

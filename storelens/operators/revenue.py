@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.metrics import pct_change, round_ratio, share_of
@@ -124,16 +124,20 @@ def mean_as_double(column: str, condition=None):
     return F.try_divide(F.sum(c).cast("double"), F.count(c).cast("double"))
 
 
-def month_split(daily: DataFrame, as_of: str | datetime | None = None) -> DataFrame:
-    """Daily rows tagged ``current`` (from the first of today's month, with no
-    end) or ``previous`` (the whole previous month); other rows are dropped."""
+def month_period(date: Column, as_of: str | datetime | None = None) -> Column:
+    """``current`` from the first of today's month on (no end), ``previous``
+    for the whole previous month, else NULL."""
     today = today_of(as_of)
-    first = month_start(today)
     prev_start, prev_end = previous_month(today)
-    d = F.col("date")
-    period = F.when(d >= F.lit(first), F.lit("current")).when(
-        d.between(F.lit(prev_start), F.lit(prev_end)), F.lit("previous")
+    return F.when(date >= F.lit(month_start(today)), F.lit("current")).when(
+        date.between(F.lit(prev_start), F.lit(prev_end)), F.lit("previous")
     )
+
+
+def month_split(daily: DataFrame, as_of: str | datetime | None = None) -> DataFrame:
+    """Daily rows tagged ``current`` (from the first of today's month, with no
+    end) or ``previous`` (the whole previous month); other rows are dropped."""
+    period = month_period(F.col("date"), as_of)
     return daily.select(period.alias("period"), *daily.columns).where(F.col("period").isNotNull())
 
 

@@ -223,12 +223,8 @@ def unique_contacts_approx(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def customer_kpis(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Customer count, reported revenue, mean of tier averages, opportunities."""
-    customers = customers_table(spark, landing_dir, CONTACT_COLUMNS)
-    return cust_ops.customer_kpis(
-        cust_ops.customer_segments(customers),
-        cust_ops.unconverted_customers(customers),
-        _cart_report(spark, landing_dir),
-    )
+    customers = customers_table(spark, landing_dir, ["email", "total_spent"])
+    return cust_ops.customer_kpis(customers, _cart_report(spark, landing_dir))
 
 
 def customer_spend_reconciliation(spark: SparkSession, landing_dir: str, as_of: AsOf = None) -> DataFrame:
@@ -307,8 +303,8 @@ def roas_in_period(spark: SparkSession, landing_dir: str, as_of: AsOf = None, pr
 def ads_kpis(spark: SparkSession, landing_dir: str, as_of: AsOf = None, preset: str = "this_month") -> DataFrame:
     """Ads headline for a period preset, with a verdict on mean ROAS."""
     detail = rev_ops.filter_period(_detail(spark, landing_dir, as_of), preset, as_of)
-    roas = ads_ops.roas_in_period(_spend(spark, landing_dir, as_of), _sales(spark, landing_dir, as_of), preset, as_of)
-    return ads_ops.ads_kpis(detail, roas)
+    sales = rev_ops.filter_period(_sales(spark, landing_dir, as_of), preset, as_of)
+    return ads_ops.ads_kpis(detail, sales)
 
 
 def campaign_summary(spark: SparkSession, landing_dir: str, as_of: AsOf = None, preset: str = "this_month") -> DataFrame:
@@ -321,10 +317,9 @@ def campaign_summary(spark: SparkSession, landing_dir: str, as_of: AsOf = None,
 
 
 def _overview(spark: SparkSession, landing_dir: str, as_of: AsOf) -> DataFrame:
-    orders = orders_table(spark, landing_dir, as_of, REVENUE_COLUMNS)
-    split = rev_ops.month_split(rev_ops.daily_revenue(orders), as_of)
+    orders = orders_table(spark, landing_dir, as_of, ["created_at", "payment_status", "total"])
     unconverted = _unconverted(spark, landing_dir)
-    return overview_ops.overview_figures(split, _inventory(spark, landing_dir), orders, unconverted)
+    return overview_ops.overview_figures(orders, _inventory(spark, landing_dir), unconverted, as_of)
 
 
 def overview_report(spark: SparkSession, landing_dir: str, as_of: AsOf = None) -> DataFrame:
