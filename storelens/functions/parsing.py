@@ -4,6 +4,12 @@ Source systems send numbers and times as text. These helpers turn them into
 typed columns with one fixed rule each, independent of the session's time
 zone and safe under ANSI mode (malformed input never raises here; the
 quarantine job reports it instead).
+
+Each rule exists as SQL expression text (``*_sql``, taking the SQL text of
+its input, such as a column name or ``customer.id``) and as a Column
+(same name without the suffix). Loaders build whole projections from the
+SQL text with one ``selectExpr``, which Spark parses once on the JVM instead
+of assembling the expression tree call by call from Python.
 """
 
 from __future__ import annotations
@@ -16,16 +22,17 @@ from pyspark.sql.types import DecimalType
 
 MONEY = DecimalType(18, 2)
 RATE = DecimalType(18, 6)
-_WIDE = DecimalType(38, 10)
 
 # Accepted time text: date, 'T', time to the second, then 'Z' or +HHMM/-HHMM.
 TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ssXX"
 # A plain decimal number with an optional sign, as the sources write amounts.
-PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_NUMBER = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
 
-def _col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def _sql(c: str | Column) -> str:
+    if not isinstance(c, str):
+        raise TypeError("pass the column as SQL text, for example 'total' or 'customer.id'")
+    return c
 
 
 def as_of_instant(as_of: str | datetime | None) -> datetime:
@@ -42,61 +49,103 @@ def as_of_instant(as_of: str | datetime | None) -> datetime:
     return as_of.astimezone(timezone.utc)
 
 
+def epoch_micros(instant: datetime) -> int:
+    delta = as_of_instant(instant) - datetime(1970, 1, 1, tzinfo=timezone.utc)
+    return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+
+
+def ts_literal_sql(instant: datetime) -> str:
+    return f"timestamp_micros({epoch_micros(instant)}L)"
+
+
 def ts_literal(instant: datetime) -> Column:
     """A timestamp literal for an aware datetime, exact to the microsecond."""
-    instant = as_of_instant(instant)
-    epoch = datetime(1970, 1, 1, tzinfo=timezone.utc)
-    delta = instant - epoch
-    micros = (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
-    return F.timestamp_micros(F.lit(micros))
+    return F.timestamp_micros(F.lit(epoch_micros(instant)))
 
 
-def parse_time(c: str | Column) -> Column:
+def parse_time_sql(c: str) -> str:
+    pattern = TIME_PATTERN.replace("'", "\\'")
+    return f"try_to_timestamp({_sql(c)}, '{pattern}')"
+
+
+def parse_time(c: str) -> Column:
     """Parse ``yyyy-MM-ddTHH:mm:ss`` + ``Z``/``±HHMM`` to a UTC timestamp.
 
     Anything else (null, empty, other notations, impossible dates) is NULL.
     """
-    return F.try_to_timestamp(_col(c), F.lit(TIME_PATTERN))
+    return F.expr(parse_time_sql(c))
+
+
+def utc_date_sql(ts: str) -> str:
+    return f"date_from_unix_date(CAST(floor(unix_seconds({_sql(ts)}) / 86400) AS INT))"
 
 
 def utc_date(ts: str | Column) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
-    seconds = F.unix_seconds(_col(ts))
+    if isinstance(ts, str):
+        return F.expr(utc_date_sql(ts))
+    seconds = F.unix_seconds(ts)
     return F.date_from_unix_date(F.floor(seconds / F.lit(86_400)).cast("int"))
 
 
-def is_plain_number(c: str | Column) -> Column:
+def is_plain_number_sql(c: str) -> str:
+    return f"({_sql(c)} RLIKE '{PLAIN_NUMBER}')"
+
+
+def is_plain_number(c: str) -> Column:
     """True when the text is a plain decimal number with an optional sign."""
-    return _col(c).rlike(PLAIN_NUMBER)
+    return F.expr(is_plain_number_sql(c))
+
+
+def _missing_sql(c: str) -> str:
+    return f"({c} IS NULL OR {c} = '')"
 
 
-def _missing(c: Column) -> Column:
-    return c.isNull() | (c == F.lit(""))
+def money_value_sql(c: str) -> str:
+    c = _sql(c)
+    return (
+        f"CAST(CASE WHEN {_missing_sql(c)} THEN 0 "
+        f"ELSE round(try_cast({c} AS DECIMAL(38,10)), 2) END AS DECIMAL(18,2))"
+    )
 
 
-def money_value(c: str | Column) -> Column:
+def money_value(c: str) -> Column:
     """Amount text to ``decimal(18,2)``: null or empty is 0, else rounded
     half away from zero to 2 places."""
-    c = _col(c)
-    parsed = F.round(c.try_cast(_WIDE), 2)
-    return F.when(_missing(c), F.lit(0)).otherwise(parsed).cast(MONEY)
+    return F.expr(money_value_sql(c))
+
+
+def rate_value_sql(c: str) -> str:
+    c = _sql(c)
+    return (
+        f"CAST(CASE WHEN {_missing_sql(c)} THEN 0 "
+        f"ELSE round(try_cast({c} AS DECIMAL(38,10)), 6) END AS DECIMAL(18,6))"
+    )
 
 
-def rate_value(c: str | Column) -> Column:
+def rate_value(c: str) -> Column:
     """Rate text to ``decimal(18,6)``: null or empty is 0, else rounded half
     away from zero to 6 places."""
-    c = _col(c)
-    parsed = F.round(c.try_cast(_WIDE), 6)
-    return F.when(_missing(c), F.lit(0)).otherwise(parsed).cast(RATE)
+    return F.expr(rate_value_sql(c))
 
 
-def count_value(c: str | Column) -> Column:
+def count_value_sql(c: str) -> str:
+    c = _sql(c)
+    return (
+        f"CAST(CASE WHEN {_missing_sql(c)} THEN 0 "
+        f"ELSE CAST(try_cast({c} AS DECIMAL(38,10)) AS BIGINT) END AS BIGINT)"
+    )
+
+
+def count_value(c: str) -> Column:
     """Count text to ``bigint``: null or empty is 0, else the integer."""
-    c = _col(c)
-    parsed = c.try_cast(_WIDE).cast("bigint")
-    return F.when(_missing(c), F.lit(0)).otherwise(parsed).cast("bigint")
+    return F.expr(count_value_sql(c))
+
+
+def text_or_empty_sql(c: str) -> str:
+    return f"coalesce(CAST({_sql(c)} AS STRING), '')"
 
 
-def text_or_empty(c: str | Column) -> Column:
+def text_or_empty(c: str) -> Column:
     """Copy a text column, with NULL replaced by ''."""
-    return F.coalesce(_col(c).cast("string"), F.lit(""))
+    return F.expr(text_or_empty_sql(c))

@@ -28,6 +28,12 @@ def email_hash(c: str | Column) -> Column:
     return F.when(c.isNull() | (c == F.lit("")), F.lit(None).cast("string")).otherwise(digest)
 
 
+def variant_label_sql(values: str) -> str:
+    """SQL for ``variant_label`` over the SQL text of an option list."""
+    pick = "coalesce(nullif(try_element_at(o, 'es'), ''), nullif(try_element_at(o, 'en'), ''), '')"
+    return f"coalesce(array_join(transform({values}, o -> {pick}), ', '), '')"
+
+
 def variant_label(values: str | Column) -> Column:
     """Variant name from its option values: for each option the Spanish text,
     else the English text, else ''; joined with ', ', empty parts kept.

@@ -19,16 +19,16 @@ from pyspark.sql import functions as F
 
 from storelens.functions.parsing import (
     as_of_instant,
-    count_value,
-    money_value,
-    parse_time,
-    rate_value,
-    text_or_empty,
+    count_value_sql,
+    money_value_sql,
+    parse_time_sql,
+    rate_value_sql,
+    text_or_empty_sql,
     ts_literal,
 )
 from storelens.functions.periods import today_of
-from storelens.functions.text import variant_label
-from storelens.operators.quarantine import loadable
+from storelens.functions.text import variant_label_sql
+from storelens.operators.quarantine import loadable_sql
 from storelens.operators.versions import latest_version
 from storelens.sources.schemas import ABANDONED_CARTS, CAMPAIGN_INSIGHTS, CUSTOMERS, ORDERS, PRODUCTS
 
@@ -39,31 +39,34 @@ PRODUCT_COLUMNS = PRODUCTS.fieldNames()
 AD_COLUMNS = CAMPAIGN_INSIGHTS.fieldNames()
 
 
-def _order_fields() -> dict[str, Column]:
-    customer = F.col("customer")
-    return {
-        "order_id": F.col("id").cast("string"),
-        "created_at": parse_time("created_at"),
-        "status": F.col("status"),
-        "payment_status": F.col("payment_status"),
-        "shipping_status": F.col("shipping_status"),
-        "total": money_value("total"),
-        "subtotal": money_value("subtotal"),
-        "discount": money_value("discount"),
-        "currency": F.col("currency"),
-        "customer_id": text_or_empty(customer["id"].cast("string")),
-        "customer_name": text_or_empty(customer["name"]),
-        "customer_email": text_or_empty(customer["email"]),
-    }
+# Typed order columns as SQL over a raw order record.
+ORDER_FIELDS = {
+    "order_id": "CAST(id AS STRING)",
+    "created_at": parse_time_sql("created_at"),
+    "status": "status",
+    "payment_status": "payment_status",
+    "shipping_status": "shipping_status",
+    "total": money_value_sql("total"),
+    "subtotal": money_value_sql("subtotal"),
+    "discount": money_value_sql("discount"),
+    "currency": "currency",
+    "customer_id": text_or_empty_sql("customer.id"),
+    "customer_name": text_or_empty_sql("customer.name"),
+    "customer_email": text_or_empty_sql("customer.email"),
+}
+
+
+def _typed(raw: DataFrame, table: str, fields: dict[str, str], columns: list[str], extra: tuple[str, ...] = ()) -> DataFrame:
+    """Loadable raw records projected to typed columns in one ``selectExpr``."""
+    exprs = [*extra, *[f"{fields[c]} AS {c}" for c in columns]]
+    return raw.where(loadable_sql(table)).selectExpr(*exprs)
 
 
 def type_orders(raw: DataFrame, columns: list[str] | None = None, keep_landed_at: bool = False) -> DataFrame:
     """Row-wise typing of raw order records (no version choice, no lookback)."""
-    fields = _order_fields()
-    cols = [fields[c].alias(c) for c in (columns or ORDER_COLUMNS)]
-    if keep_landed_at:
-        cols.append(F.col("landed_at"))
-    return raw.where(loadable("shop_orders")).select(*cols)
+    extra = ("landed_at",) if keep_landed_at else ()
+    typed = _typed(raw, "shop_orders", ORDER_FIELDS, list(columns or ORDER_COLUMNS), extra)
+    return typed.select(*(columns or ORDER_COLUMNS), *extra)
 
 
 def load_orders(
@@ -77,35 +80,28 @@ def load_orders(
     upper bound)."""
     columns = list(columns or ORDER_COLUMNS)
     needed = list(dict.fromkeys([*columns, "created_at"]))
-    fields = _order_fields()
-    typed = raw.where(loadable("shop_orders")).select(
-        F.col("id").alias("_id"), F.col("landed_at").alias("_landed_at"), *[fields[c].alias(c) for c in needed]
-    )
+    typed = _typed(raw, "shop_orders", ORDER_FIELDS, needed, ("id AS _id", "landed_at AS _landed_at"))
     current = latest_version(typed, ["_id"], "_landed_at")
     since = ts_literal(as_of_instant(as_of) - timedelta(days=lookback_days))
     kept = current.where((F.col("created_at") >= since) | F.col("created_at").isNull())
     return kept.select(*columns)
 
 
-def _customer_fields() -> dict[str, Column]:
-    return {
-        "customer_id": F.col("id").cast("string"),
-        "name": text_or_empty("name"),
-        "email": text_or_empty("email"),
-        "phone": text_or_empty("phone"),
-        "created_at": parse_time("created_at"),
-        "last_order_id": text_or_empty(F.col("last_order_id").cast("string")),
-        "orders_count": count_value("orders_count"),
-        "total_spent": money_value("total_spent"),
-    }
+CUSTOMER_FIELDS = {
+    "customer_id": "CAST(id AS STRING)",
+    "name": text_or_empty_sql("name"),
+    "email": text_or_empty_sql("email"),
+    "phone": text_or_empty_sql("phone"),
+    "created_at": parse_time_sql("created_at"),
+    "last_order_id": text_or_empty_sql("last_order_id"),
+    "orders_count": count_value_sql("orders_count"),
+    "total_spent": money_value_sql("total_spent"),
+}
 
 
 def type_customers(raw: DataFrame, columns: list[str] | None = None, keep_landed_at: bool = False) -> DataFrame:
-    fields = _customer_fields()
-    cols = [fields[c].alias(c) for c in (columns or CUSTOMER_COLUMNS)]
-    if keep_landed_at:
-        cols.append(F.col("landed_at"))
-    return raw.where(loadable("shop_customers")).select(*cols)
+    extra = ("landed_at",) if keep_landed_at else ()
+    return _typed(raw, "shop_customers", CUSTOMER_FIELDS, list(columns or CUSTOMER_COLUMNS), extra)
 
 
 def load_customers(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -114,52 +110,38 @@ def load_customers(raw: DataFrame, columns: list[str] | None = None) -> DataFram
     Lifetime spend is taken as the store reports it, never derived from orders.
     """
     columns = list(columns or CUSTOMER_COLUMNS)
-    fields = _customer_fields()
-    typed = raw.where(loadable("shop_customers")).select(
-        F.col("id").alias("_id"), F.col("landed_at").alias("_landed_at"), *[fields[c].alias(c) for c in columns]
-    )
+    typed = _typed(raw, "shop_customers", CUSTOMER_FIELDS, columns, ("id AS _id", "landed_at AS _landed_at"))
     return latest_version(typed, ["_id"], "_landed_at").select(*columns)
 
 
-def _cart_fields() -> dict[str, Column]:
-    customer = F.col("customer")
-    return {
-        "checkout_id": F.col("id").cast("string"),
-        "created_at": parse_time("created_at"),
-        "completed_at": parse_time("completed_at"),
-        "email": F.coalesce(F.nullif(F.col("contact_email"), F.lit("")), customer["email"], F.lit("")),
-        "name": F.coalesce(F.nullif(customer["name"], F.lit("")), F.col("contact_name"), F.lit("")),
-        "total": money_value("total"),
-        "currency": text_or_empty("currency"),
-    }
-
-
-def is_abandoned(raw_completed_at: Column, email: Column) -> Column:
-    """An unfinished checkout with a contact e-mail.
-
-    Judged on the raw completion text: empty or unparseable text counts as
-    completed. A blank e-mail of spaces still counts as an e-mail.
-    """
-    return raw_completed_at.isNull() & (email != F.lit(""))
+CART_FIELDS = {
+    "checkout_id": "CAST(id AS STRING)",
+    "created_at": parse_time_sql("created_at"),
+    "completed_at": parse_time_sql("completed_at"),
+    "email": "coalesce(nullif(contact_email, ''), customer.email, '')",
+    "name": "coalesce(nullif(customer.name, ''), contact_name, '')",
+    "total": money_value_sql("total"),
+    "currency": text_or_empty_sql("currency"),
+    # The version's fate, judged on the raw completion text: empty or
+    # unparseable text counts as completed; a blank e-mail still counts.
+    "abandoned": "completed_at IS NULL AND coalesce(nullif(contact_email, ''), customer.email, '') <> ''",
+}
 
 
 def type_checkouts(raw: DataFrame, keep_landed_at: bool = False) -> DataFrame:
     """Row-wise typing of checkouts, with ``abandoned`` telling whether the
     version qualifies as an abandoned cart."""
-    fields = _cart_fields()
-    cols = [fields[c].alias(c) for c in CART_COLUMNS]
-    cols.append(is_abandoned(F.col("completed_at"), fields["email"]).alias("abandoned"))
-    if keep_landed_at:
-        cols.append(F.col("landed_at"))
-    return raw.where(loadable("store_checkouts")).select(*cols)
+    extra = ("landed_at",) if keep_landed_at else ()
+    typed = _typed(raw, "store_checkouts", CART_FIELDS, [*CART_COLUMNS, "abandoned"], extra)
+    return typed.select(*CART_COLUMNS, "abandoned", *extra)
 
 
 def load_abandoned_carts(raw: DataFrame) -> DataFrame:
     """The typed abandoned carts table: checkouts whose current version is
     unfinished and has a contact e-mail."""
-    typed = type_checkouts(raw, keep_landed_at=True).withColumn("_id", F.col("checkout_id"))
-    current = latest_version(typed.drop("checkout_id"), ["_id"], "landed_at")
-    return current.where("abandoned").select(F.col("_id").alias("checkout_id"), *CART_COLUMNS[1:])
+    typed = _typed(raw, "store_checkouts", CART_FIELDS, [*CART_COLUMNS[1:], "abandoned"], ("id AS _id", "landed_at"))
+    current = latest_version(typed, ["_id"], "landed_at")
+    return current.where("abandoned").selectExpr("CAST(_id AS STRING) AS checkout_id", *CART_COLUMNS[1:])
 
 
 def _explode_variants(current: DataFrame) -> DataFrame:
@@ -169,52 +151,52 @@ def _explode_variants(current: DataFrame) -> DataFrame:
     return current.select("*", F.explode(F.coalesce(F.col("variants"), absent)).alias("_v"))
 
 
+# Typed variant columns as SQL over a product record exploded to ``_v``.
+PRODUCT_FIELDS = {
+    "product_id": "CAST(id AS STRING)",
+    "variant_id": text_or_empty_sql("_v.id"),
+    "product_name": text_or_empty_sql("try_element_at(name, 'es')"),
+    "sku": text_or_empty_sql("_v.sku"),
+    "variant_name": variant_label_sql("_v.`values`"),
+    "price": money_value_sql("_v.price"),
+    "stock": count_value_sql("_v.stock"),
+    "published": "published",
+    "created_at": parse_time_sql("created_at"),
+    "updated_at": parse_time_sql("updated_at"),
+}
+
+
 def type_products(current: DataFrame) -> DataFrame:
     """Variant rows of product records (one version per product expected)."""
-    v = F.col("_v")
-    return _explode_variants(current).select(
-        F.col("id").cast("string").alias("product_id"),
-        text_or_empty(v["id"].cast("string")).alias("variant_id"),
-        text_or_empty(F.try_element_at(F.col("name"), F.lit("es"))).alias("product_name"),
-        text_or_empty(v["sku"]).alias("sku"),
-        variant_label(v["values"]).alias("variant_name"),
-        money_value(v["price"]).alias("price"),
-        count_value(v["stock"]).alias("stock"),
-        F.col("published"),
-        parse_time("created_at").alias("created_at"),
-        parse_time("updated_at").alias("updated_at"),
-    )
+    return _explode_variants(current).selectExpr(*[f"{PRODUCT_FIELDS[c]} AS {c}" for c in PRODUCT_COLUMNS])
 
 
 def load_products(raw: DataFrame) -> DataFrame:
     """The typed products table: one row per variant of each product's current
     version."""
-    current = latest_version(raw.where(loadable("catalog_products")), ["id"], "landed_at")
+    current = latest_version(raw.where(loadable_sql("catalog_products")), ["id"], "landed_at")
     return type_products(current)
 
 
-def _ad_fields() -> dict[str, Column]:
-    return {
-        "campaign_id": F.col("campaign_id"),
-        "campaign_name": text_or_empty("campaign_name"),
-        "adset_name": text_or_empty("adset_name"),
-        "date": F.try_to_date(F.col("date_start"), "yyyy-MM-dd"),
-        "impressions": count_value("impressions"),
-        "clicks": count_value("clicks"),
-        "spend": money_value("spend"),
-        "reach": count_value("reach"),
-        "cpc": rate_value("cpc"),
-        "cpm": rate_value("cpm"),
-        "ctr": rate_value("ctr"),
-    }
+AD_FIELDS = {
+    "campaign_id": "campaign_id",
+    "campaign_name": text_or_empty_sql("campaign_name"),
+    "adset_name": text_or_empty_sql("adset_name"),
+    "date": "try_to_date(date_start, 'yyyy-MM-dd')",
+    "impressions": count_value_sql("impressions"),
+    "clicks": count_value_sql("clicks"),
+    "spend": money_value_sql("spend"),
+    "reach": count_value_sql("reach"),
+    "cpc": rate_value_sql("cpc"),
+    "cpm": rate_value_sql("cpm"),
+    "ctr": rate_value_sql("ctr"),
+}
 
 
 def type_ad_insights(raw: DataFrame, keep_landed_at: bool = False) -> DataFrame:
-    fields = _ad_fields()
-    cols = [fields[c].alias(c) for c in AD_COLUMNS]
-    if keep_landed_at:
-        cols.append(F.col("landed_at"))
-    return raw.where(loadable("ad_insights")).select(*cols)
+    extra = ("landed_at",) if keep_landed_at else ()
+    typed = _typed(raw, "ad_insights", AD_FIELDS, AD_COLUMNS, extra)
+    return typed.select(*AD_COLUMNS, *extra)
 
 
 def ad_window(as_of: str | datetime | None = None, window_days: int = 90) -> tuple:
@@ -236,11 +218,8 @@ def load_ad_insights(
     """
     columns = list(columns or AD_COLUMNS)
     start, end = ad_window(as_of, window_days)
-    fields = _ad_fields()
     needed = list(dict.fromkeys(["campaign_id", "date", *columns]))
-    typed = (
-        raw.where(loadable("ad_insights"))
-        .select(F.col("landed_at").alias("_landed_at"), *[fields[c].alias(c) for c in needed])
-        .where(F.col("date").between(F.lit(start), F.lit(end)))
+    typed = _typed(raw, "ad_insights", AD_FIELDS, needed, ("landed_at AS _landed_at",)).where(
+        F.col("date").between(F.lit(start), F.lit(end))
     )
     return latest_version(typed, ["campaign_id", "date"], "_landed_at").select(*columns)

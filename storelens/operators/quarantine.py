@@ -8,12 +8,10 @@ Loads drop rejected records; ``raw_quarantine`` lists them with the reason.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storelens.functions.parsing import is_plain_number
+from storelens.functions.parsing import is_plain_number_sql
 
 # Numeric text fields checked per landed table.
 NUMBER_FIELDS = {
@@ -31,44 +29,44 @@ ID_FIELD = {
 }
 
 
-def _bad_number(c: Column) -> Column:
-    ok = c.isNull() | (c == F.lit("")) | is_plain_number(c)
-    return ~F.coalesce(ok, F.lit(False))
+def _bad_number_sql(c: str) -> str:
+    return f"NOT coalesce({c} IS NULL OR {c} = '' OR {is_plain_number_sql(c)}, false)"
 
 
-def _any(conds: list[Column]) -> Column:
-    return reduce(lambda a, b: a | b, conds, F.lit(False))
+def bad_number_sql(table: str) -> str:
+    """SQL: true when any numeric text of the record is malformed."""
+    if table == "catalog_products":
+        check = f"v -> {_bad_number_sql('v.price')} OR {_bad_number_sql('v.stock')}"
+        return f"coalesce(exists(coalesce(variants, array()), {check}), false)"
+    return " OR ".join(f"({_bad_number_sql(c)})" for c in NUMBER_FIELDS[table])
 
 
-def bad_number(table: str) -> Column:
-    """True when any numeric text of the record is malformed."""
-    if table == "catalog_products":
-        variant_bad = F.exists(
-            F.coalesce(F.col("variants"), F.array()),
-            lambda v: _bad_number(v["price"]) | _bad_number(v["stock"]),
-        )
-        return F.coalesce(variant_bad, F.lit(False))
-    return _any([_bad_number(F.col(c)) for c in NUMBER_FIELDS[table]])
+BAD_DATE_SQL = (
+    "NOT coalesce(date_start RLIKE '^[0-9]{4}-[0-9]{2}-[0-9]{2}$' "
+    "AND try_to_date(date_start, 'yyyy-MM-dd') IS NOT NULL, false)"
+)
 
 
-def bad_date() -> Column:
-    """True when an ad export's day is not a valid ``yyyy-MM-dd`` date."""
-    d = F.col("date_start")
-    valid = d.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(d, "yyyy-MM-dd").isNotNull()
-    return ~F.coalesce(valid, F.lit(False))
+def rejection_reason_sql(table: str) -> str:
+    """SQL: the first failing rule for a raw record of ``table``, or NULL."""
+    whens = [f"WHEN {ID_FIELD[table]} IS NULL THEN 'missing_id'"]
+    if table == "ad_insights":
+        whens.append(f"WHEN {BAD_DATE_SQL} THEN 'bad_date'")
+    whens.append(f"WHEN {bad_number_sql(table)} THEN 'bad_number'")
+    return "CASE " + " ".join(whens) + " END"
+
+
+def loadable_sql(table: str) -> str:
+    return f"({rejection_reason_sql(table)}) IS NULL"
 
 
 def rejection_reason(table: str) -> Column:
-    """The first failing rule for a raw record of ``table``, or NULL."""
-    reason = F.when(F.col(ID_FIELD[table]).isNull(), F.lit("missing_id"))
-    if table == "ad_insights":
-        reason = reason.when(bad_date(), F.lit("bad_date"))
-    return reason.when(bad_number(table), F.lit("bad_number"))
+    return F.expr(rejection_reason_sql(table))
 
 
 def loadable(table: str) -> Column:
     """Predicate keeping the raw records that the loads can type."""
-    return rejection_reason(table).isNull()
+    return F.expr(loadable_sql(table))
 
 
 def quarantine(raw: DataFrame, table: str) -> DataFrame:
@@ -76,9 +74,9 @@ def quarantine(raw: DataFrame, table: str) -> DataFrame:
 
     One output row per rejected raw row, repeats included.
     """
-    return raw.select(
-        F.lit(table).alias("source"),
-        F.col(ID_FIELD[table]).cast("string").alias("record_id"),
-        F.col("landed_at"),
-        rejection_reason(table).alias("reason"),
-    ).where(F.col("reason").isNotNull())
+    return raw.selectExpr(
+        f"'{table}' AS source",
+        f"CAST({ID_FIELD[table]} AS STRING) AS record_id",
+        "landed_at",
+        f"{rejection_reason_sql(table)} AS reason",
+    ).where("reason IS NOT NULL")
