@@ -115,6 +115,22 @@ def write_outbox(spark: SparkSession, events: DataFrame, outbox_dir: str, batch_
     return int(placed.first()["n"])
 
 
+def send_batches(outbox: DataFrame, send) -> None:
+    """Deliver outbox batches with ``send(batch_id, payload)``, called on the
+    executors, one partition at a time (the caller's client is created per
+    partition inside ``send`` or captured as a picklable factory).
+
+    A retried task sends its batches again; receivers deduplicate on the
+    events' ids, which stay stable.
+    """
+
+    def deliver(rows) -> None:
+        for row in rows:
+            send(row["batch_id"], row["payload"])
+
+    outbox.select("batch_id", "payload").foreachPartition(deliver)
+
+
 def _outbox_struct():
     from pyspark.sql.types import _parse_datatype_string
 
@@ -308,6 +324,7 @@ __all__ = [
     "quarantined",
     "raw_quarantine",
     "refresh",
+    "send_batches",
     "warehouse_refresh",
     "write_outbox",
 ]

@@ -120,3 +120,18 @@ def append_rows(df: DataFrame, path: str, schema: StructType) -> None:
     df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]).write.mode(
         "append"
     ).parquet(path)
+
+
+def register_tables(spark: SparkSession, warehouse_dir: str, tables: list[str] | None = None) -> list[str]:
+    """Register the warehouse tables as temporary views named after them, so
+    reports can also be written in SQL (``spark.sql("SELECT ... FROM orders")``).
+
+    Absent tables are registered empty with their schema, so queries over
+    them return no rows instead of failing. Returns the registered names.
+    """
+    from storelens.sources.schemas import WAREHOUSE
+
+    names = tables or list(WAREHOUSE)
+    for name in names:
+        read_table(spark, fs.join(warehouse_dir, name), WAREHOUSE[name]).createOrReplaceTempView(name)
+    return names
