@@ -125,3 +125,30 @@ def campaign_summary(detail_in_period: DataFrame) -> DataFrame:
 
 def highest_spend_first(summary: DataFrame) -> DataFrame:
     return summary.orderBy(F.col("spend").desc(), "campaign_name")
+
+
+def campaign_roas_attribution(detail_in_period: DataFrame, sales_in_period: DataFrame) -> DataFrame:
+    """Per campaign name in a period: spend, paid revenue attributed in
+    proportion to each campaign's share of its day's spend, and the
+    resulting return on ad spend.
+
+    Each campaign-day gets ``day revenue × campaign spend / day spend``,
+    rounded half away from zero to the cent on exact integers (nothing when
+    the day's spend is 0). Day totals come from a per-day aggregate joined
+    back on the date, so the join input is one row per day.
+    """
+    day_totals = detail_in_period.groupBy("date").agg(F.sum("spend").cast(MONEY).alias("day_spend"))
+    days = day_totals.join(sales_in_period.select("date", "revenue"), "date", "left")
+    rows = detail_in_period.select("date", "campaign_name", "spend").join(days, "date", "inner")
+    revenue = F.coalesce(F.col("revenue"), F.lit(0)).cast(MONEY)
+    credited = round_ratio(revenue * F.col("spend"), F.col("day_spend"), numerator_scale=4, denominator_scale=2)
+    per_row = rows.select("campaign_name", "spend", F.coalesce(credited, F.lit(0)).cast(MONEY).alias("credited"))
+    summary = per_row.groupBy("campaign_name").agg(
+        F.sum("spend").cast(MONEY).alias("spend"), F.sum("credited").cast(MONEY).alias("attributed_revenue")
+    )
+    return summary.select(
+        "campaign_name",
+        "spend",
+        "attributed_revenue",
+        round_ratio("attributed_revenue", "spend", numerator_scale=2, denominator_scale=2).alias("roas"),
+    )

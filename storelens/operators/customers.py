@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.labels import spend_tier
+from storelens.functions.labels import SPEND_TIERS, spend_tier
 from storelens.functions.metrics import round_ratio, share_of
 from storelens.functions.parsing import MONEY, utc_date
 
@@ -200,3 +200,20 @@ def customer_spend_reconciliation(customers: DataFrame, paid: DataFrame) -> Data
         paid_revenue.alias("paid_revenue"),
         (F.col("reported_spent") - paid_revenue).cast(MONEY).alias("difference"),
     )
+
+
+def customer_cohorts(customers: DataFrame, low: int = 50_000, high: int = 200_000) -> DataFrame:
+    """Customers per registration month (UTC ``yyyy-MM``; unknown dates form
+    a NULL cohort) with the number in each spend tier, reported revenue and
+    the share that has bought (spend other than 0)."""
+    none, lower, middle, top = SPEND_TIERS
+    tier = spend_tier("total_spent", low, high)
+    cohorts = customers.groupBy(F.date_format(utc_date("created_at"), "yyyy-MM").alias("cohort")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(tier == F.lit(none)).alias("never_bought"),
+        F.count_if(tier == F.lit(lower)).alias("low_spend"),
+        F.count_if(tier == F.lit(middle)).alias("mid_spend"),
+        F.count_if(tier == F.lit(top)).alias("high_spend"),
+        F.sum("total_spent").cast(MONEY).alias("revenue"),
+    )
+    return cohorts.select("*", share_of(F.col("customers") - F.col("never_bought"), "customers").alias("buyer_share"))

@@ -171,6 +171,17 @@ def type_products(current: DataFrame) -> DataFrame:
     return _explode_variants(current).selectExpr(*[f"{PRODUCT_FIELDS[c]} AS {c}" for c in PRODUCT_COLUMNS])
 
 
+def load_checkouts(raw: DataFrame) -> DataFrame:
+    """Every checkout's current version, typed, with the raw completion text
+    kept as ``completed_text`` (its presence, not its parse, marks a
+    completed checkout)."""
+    fields = {**CART_FIELDS, "completed_text": "completed_at"}
+    columns = [*CART_COLUMNS[1:], "completed_text"]
+    typed = _typed(raw, "store_checkouts", fields, columns, ("id AS _id", "landed_at"))
+    current = latest_version(typed, ["_id"], "landed_at")
+    return current.selectExpr("CAST(_id AS STRING) AS checkout_id", *columns)
+
+
 def load_products(raw: DataFrame) -> DataFrame:
     """The typed products table: one row per variant of each product's current
     version."""

@@ -458,6 +458,42 @@ UNION ALL SELECT 'abandoned_carts', (SELECT count(*) FROM carts)
 UNION ALL SELECT 'campaign_insights', (SELECT count(*) FROM ads)
 UNION ALL SELECT 'purchase_events', (SELECT count(*) FROM paid WHERE created_at >= {AS_OF} - INTERVAL 7 DAY)"""
 
+CUSTOMER_COHORTS = f"""WITH {CUSTOMERS_CTE}
+SELECT strftime(CAST(created_at AS DATE), '%Y-%m') AS cohort, count(*) AS customers,
+       count(*) FILTER (WHERE total_spent = 0) AS never_bought,
+       count(*) FILTER (WHERE total_spent <> 0 AND total_spent < 50000) AS low_spend,
+       count(*) FILTER (WHERE total_spent >= 50000 AND total_spent < 200000) AS mid_spend,
+       count(*) FILTER (WHERE total_spent >= 200000) AS high_spend,
+       CAST(sum(total_spent) AS DECIMAL(18,2)) AS revenue,
+       CAST(count(*) - count(*) FILTER (WHERE total_spent = 0) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS buyer_share
+FROM customers GROUP BY 1"""
+
+CHECKOUT_CONVERSION_DAILY = f"""WITH c AS (
+    SELECT {_ts('created_at')} AS created_at, completed_at AS completed_text,
+           coalesce(nullif(contact_email, ''), customer.email, '') AS email, {_money('total')} AS total
+    FROM store_checkouts
+    WHERE id IS NOT NULL AND {_ok('total')}
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY landed_at DESC) = 1
+)
+SELECT CAST(created_at AS DATE) AS date, count(*) AS started,
+       count(*) FILTER (WHERE completed_text IS NOT NULL) AS completed,
+       count(*) FILTER (WHERE completed_text IS NULL AND email <> '') AS abandoned,
+       count(*) FILTER (WHERE completed_text IS NULL AND email = '') AS unreachable,
+       CAST(count(*) FILTER (WHERE completed_text IS NOT NULL) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS completion_rate,
+       CAST(coalesce(sum(total) FILTER (WHERE completed_text IS NULL AND email <> ''), 0) AS DECIMAL(18,2)) AS abandoned_value
+FROM c GROUP BY 1"""
+
+CAMPAIGN_ROAS_ATTRIBUTION = f"""WITH {ORDERS_CTE}, {ADS_CTE},
+d AS (SELECT * FROM detail WHERE date BETWEEN {MONTH_START} AND {TODAY}),
+s AS (SELECT * FROM sales WHERE date BETWEEN {MONTH_START} AND {TODAY}),
+t AS (SELECT date, sum(spend) AS day_spend FROM d GROUP BY date),
+r AS (SELECT d.campaign_name, d.spend,
+             coalesce({_ratio('coalesce(s.revenue, 0) * d.spend * 10000', 't.day_spend * 100')}, 0) AS credited
+      FROM d JOIN t ON d.date = t.date LEFT JOIN s ON d.date = s.date),
+g AS (SELECT campaign_name, CAST(sum(spend) AS DECIMAL(18,2)) AS spend,
+             CAST(sum(credited) AS DECIMAL(18,2)) AS attributed_revenue FROM r GROUP BY campaign_name)
+SELECT campaign_name, spend, attributed_revenue, {_ratio('attributed_revenue * 10000', 'spend * 100')} AS roas FROM g"""
+
 # Query name -> reference SQL, for the queries that a SQL statement can state.
 REFERENCE_SQL = {
     "orders_load": ORDERS_LOAD,
@@ -518,5 +554,8 @@ REFERENCE_SQL = {
     "product_upsert": PRODUCTS_LOAD,
     "ad_insights_upsert": AD_INSIGHTS_LOAD,
     "daily_revenue_stream": DAILY_REVENUE,
+    "customer_cohorts": CUSTOMER_COHORTS,
+    "checkout_conversion_daily": CHECKOUT_CONVERSION_DAILY,
+    "campaign_roas_attribution": CAMPAIGN_ROAS_ATTRIBUTION,
     "ad_spend_stream": DAILY_SPEND,
 }

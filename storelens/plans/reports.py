@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.operators import ads as ads_ops
+from storelens.operators import checkouts as checkout_ops
 from storelens.operators import customers as cust_ops
 from storelens.operators import events as event_ops
 from storelens.operators import inventory as inv_ops
@@ -25,6 +26,7 @@ from storelens.operators import revenue as rev_ops
 from storelens.operators.loads import (
     load_abandoned_carts,
     load_ad_insights,
+    load_checkouts,
     load_customers,
     load_orders,
     load_products,
@@ -234,6 +236,18 @@ def customer_spend_reconciliation(spark: SparkSession, landing_dir: str, as_of:
     return cust_ops.customer_spend_reconciliation(customers, rev_ops.paid_orders(orders))
 
 
+def customer_cohorts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Customers per registration month across spend tiers, oldest first."""
+    customers = customers_table(spark, landing_dir, ["created_at", "total_spent"])
+    return cust_ops.customer_cohorts(customers).orderBy(F.col("cohort").asc_nulls_first())
+
+
+def checkout_conversion_daily(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Checkout funnel per UTC day: started, completed, abandoned, unreachable."""
+    checkouts = load_checkouts(read_landed_or_empty(spark, landing_dir, "store_checkouts"))
+    return checkout_ops.checkout_conversion_daily(checkouts).orderBy(F.col("date").asc_nulls_first())
+
+
 # ---------------------------------------------------------------- inventory
 
 
@@ -313,6 +327,16 @@ def campaign_summary(spark: SparkSession, landing_dir: str, as_of: AsOf = None,
     return ads_ops.highest_spend_first(ads_ops.campaign_summary(detail))
 
 
+def campaign_roas_attribution(
+    spark: SparkSession, landing_dir: str, as_of: AsOf = None, preset: str = "this_month"
+) -> DataFrame:
+    """Per campaign name in a period: spend, revenue attributed by spend
+    share of each day, and return on ad spend, highest spend first."""
+    detail = rev_ops.filter_period(_detail(spark, landing_dir, as_of), preset, as_of)
+    sales = rev_ops.filter_period(_sales(spark, landing_dir, as_of), preset, as_of)
+    return ads_ops.highest_spend_first(ads_ops.campaign_roas_attribution(detail, sales))
+
+
 # ---------------------------------------------------------------- overview
 
 

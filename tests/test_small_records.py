@@ -201,3 +201,27 @@ def test_overview_alerts(spark, zone):
         "pending_payments": ("warning", D("50.00")),
         "unconverted_customers": ("info", D("2.00")),
     }
+
+
+def test_campaign_roas_attribution_by_spend_share(spark, zone):
+    rows = {r["campaign_name"]: r for r in R.campaign_roas_attribution(spark, zone, AS_OF, "this_month").collect()}
+    # 10 March: revenue 600.01 split 100:50 between A and B; other days earn nothing.
+    assert (rows["A"]["spend"], rows["A"]["attributed_revenue"], rows["A"]["roas"]) == (D("120.00"), D("400.01"), D("3.33"))
+    assert (rows["B"]["spend"], rows["B"]["attributed_revenue"], rows["B"]["roas"]) == (D("50.00"), D("200.00"), D("4.00"))
+
+
+def test_checkout_conversion_daily(spark, zone):
+    days = {r["date"].isoformat() if r["date"] else None: r for r in R.checkout_conversion_daily(spark, zone).collect()}
+    unknown = days[None]
+    assert (unknown["started"], unknown["completed"], unknown["abandoned"], unknown["unreachable"]) == (3, 2, 0, 1)
+    assert (days["2024-03-12"]["abandoned"], days["2024-03-12"]["abandoned_value"]) == (1, D("30.00"))
+    assert days["2024-03-13"]["abandoned_value"] == D("0.00")
+    assert unknown["completion_rate"] == pytest.approx(2 / 3)
+
+
+def test_customer_cohorts(spark, zone):
+    cohorts = {r["cohort"]: r for r in R.customer_cohorts(spark, zone).collect()}
+    assert (cohorts["2024-01"]["customers"], cohorts["2024-01"]["never_bought"], cohorts["2024-01"]["buyer_share"]) == (2, 2, 0.0)
+    unknown = cohorts[None]
+    assert (unknown["never_bought"], unknown["low_spend"], unknown["mid_spend"], unknown["high_spend"]) == (1, 2, 1, 1)
+    assert unknown["buyer_share"] == pytest.approx(0.8)
