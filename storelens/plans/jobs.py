@@ -227,12 +227,21 @@ def append_new_runs(spark: SparkSession, raw_orders: DataFrame, table_dir: str)
     table plus ``landed_at``, without deduplication. Returns the rows added.
 
     A run already present (its ``landed_at`` is in the table) is not
-    appended again, so rerunning on the same landing zone adds nothing.
-    Runs are written in ``landed_at`` order within one append job.
+    appended again, so rerunning on the same landing zone adds nothing; runs
+    are expected to land in time order. Runs are written in ``landed_at``
+    order within one append job.
     """
-    typed = type_orders(raw_orders.where(F.col("id").isNotNull()), ORDER_COLUMNS, keep_landed_at=True)
+    rows = raw_orders.where(F.col("id").isNotNull())
+    have = None
     if fs.exists(spark, table_dir):
         have = spark.read.parquet(table_dir).select("landed_at").distinct()
+        # Runs land in time order: only runs after the newest appended one can
+        # be new, and that range filter lets the scan skip older files.
+        newest = have.agg(F.max("landed_at")).first()[0]
+        if newest is not None:
+            rows = rows.where(F.col("landed_at") > F.lit(newest))
+    typed = type_orders(rows, ORDER_COLUMNS, keep_landed_at=True)
+    if have is not None:
         typed = typed.join(have, "landed_at", "left_anti").select(*ORDER_COLUMNS, "landed_at")
     before = spark.read.parquet(table_dir).count() if fs.exists(spark, table_dir) else 0
     typed.sortWithinPartitions("landed_at").write.mode("append").parquet(table_dir)
