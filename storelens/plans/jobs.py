@@ -261,10 +261,13 @@ def orders_append(spark: SparkSession, landing_dir: str, table_dir: str | None =
 
 def quarantined(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Rejected raw records of every landed table, with the reason."""
-    frames = [quarantine(read_landed(spark, landing_dir, t), t) for t in RAW_SCHEMAS if read_landed_optional(spark, landing_dir, t) is not None]
+    landed = {t: read_landed_optional(spark, landing_dir, t) for t in RAW_SCHEMAS}
+    frames = [quarantine(raw, t) for t, raw in landed.items() if raw is not None]
+    if not frames:
+        return spark.createDataFrame([], "source string, record_id string, landed_at timestamp, reason string")
     out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
     return out
 
 

@@ -8,7 +8,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from compare import diff, duck_connection
 from landing import write_runs, write_zone
