@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import json
 import os
+from decimal import Decimal
 
 import pytest
 
@@ -238,3 +239,26 @@ def test_order_versions_counts(spark, run_zone):
     assert (rows["1"]["landings"], rows["1"]["versions"], rows["1"]["changed"]) == (3, 3, True)
     assert (rows["2"]["landings"], rows["2"]["versions"], rows["2"]["changed"]) == (2, 1, False)
     assert rows["1"]["last_payment_status"] == "refunded"
+
+
+def test_ad_spend_stream_replaces_restated_days_across_restarts(spark, scratch):
+    zone = os.path.join(scratch, "zone")
+    # made-up exports: campaign 1's 10 June is restated upward the next day
+    runs = [
+        ("2024-06-11T00:00:00Z", [
+            {"campaign_id": "1", "campaign_name": "A", "date_start": "2024-06-10", "spend": "10.00"},
+            {"campaign_id": "2", "campaign_name": "B", "date_start": "2024-06-10", "spend": "0"},
+        ]),
+        ("2024-06-12T00:00:00Z", [
+            {"campaign_id": "1", "campaign_name": "A", "date_start": "2024-06-10", "spend": "12.50"},
+            {"campaign_id": "1", "campaign_name": "A", "date_start": "2024-06-11", "spend": "3"},
+        ]),
+    ]
+    write_runs(zone, "ad_insights", runs[:1])
+    work = os.path.join(scratch, "work")
+    first = {r["date"].isoformat(): r["spend"] for r in streams.ad_spend_stream(spark, zone, work).collect()}
+    assert first == {"2024-06-10": Decimal("10.00")}
+    write_runs(zone, "ad_insights", runs)
+    got = streams.ad_spend_stream(spark, zone, work, max_files_per_trigger=1).collect()
+    assert diff(got, reports.daily_spend(spark, zone).collect()) == ""
+    assert {r["date"].isoformat(): str(r["spend"]) for r in got} == {"2024-06-10": "12.50", "2024-06-11": "3.00"}
