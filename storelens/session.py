@@ -36,3 +36,40 @@ def configure(builder: SparkSession.Builder, shuffle_partitions: int | None = No
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder
+
+
+def landed_bytes(spark: SparkSession, landing_dir: str, tables: tuple[str, ...] = ("shop_orders",)) -> int:
+    """Bytes on storage of the landed tables (0 for absent ones), from the
+    file system's content summary; no data is read."""
+    from storelens.sources.landing import landed_path
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for table in tables:
+        found = landed_path(spark, landing_dir, table)
+        if found is None:
+            continue
+        path = jvm.org.apache.hadoop.fs.Path(found[0])
+        total += int(path.getFileSystem(conf).getContentSummary(path).getLength())
+    return total
+
+
+def shuffle_partitions_for(
+    spark: SparkSession,
+    landing_dir: str,
+    tables: tuple[str, ...] = ("shop_orders",),
+    target_bytes: int = 128 * 1024 * 1024,
+    expansion: float = 3.0,
+    minimum: int = 8,
+) -> int:
+    """A shuffle partition count for the version choice over ``tables``.
+
+    Compressed Parquet grows when decoded and shuffled, so the stored size is
+    multiplied by ``expansion`` before dividing by ``target_bytes`` per
+    partition. Adaptive execution coalesces the result downward, so erring
+    high costs little while erring low spills; apply it with
+    ``spark.conf.set("spark.sql.shuffle.partitions", n)`` before large jobs.
+    """
+    size = landed_bytes(spark, landing_dir, tables) * expansion
+    return max(minimum, int(-(-size // target_bytes)))

@@ -48,3 +48,13 @@ def test_send_batches_calls_sender_per_batch(spark, sample_dir, scratch):
 
     jobs.send_batches(outbox, send)
     assert sent.value == outbox.count()
+
+
+def test_shuffle_partitions_grow_with_landed_bytes(spark, data_root):
+    from storelens.session import landed_bytes, shuffle_partitions_for
+
+    small = landed_bytes(spark, os.path.join(data_root, "sf0.001"))
+    large = landed_bytes(spark, os.path.join(data_root, "sf0.1"))
+    assert 0 < small < large
+    assert shuffle_partitions_for(spark, os.path.join(data_root, "sf0.1"), target_bytes=1024 * 1024) > 8
+    assert shuffle_partitions_for(spark, os.path.join(data_root, "sf0.001")) == 8
