@@ -173,31 +173,48 @@ def refresh(
     with_ads: bool = True,
     with_events: bool = True,
     batch_size: int = 1000,
+    parallel: int = 4,
 ) -> RefreshResult:
     """Load orders, products, customers, carts and (optionally) ads, then
     (optionally) write the purchase event outbox from the new orders table.
 
     Each table is replaced only after its new version is complete, so a
     failing stage leaves that table as it was; a stage with no rows keeps the
-    old table (carts excepted: no carts is a valid state).
+    old table (carts excepted: no carts is a valid state). The table loads are
+    independent, so up to ``parallel`` of them are submitted at once from
+    separate threads and Spark runs their jobs side by side; the first
+    failure is raised after the others finish.
     """
-    result = RefreshResult()
+    from concurrent.futures import ThreadPoolExecutor
+
     stages = [
         ("orders", lambda: load_orders(read_landed(spark, landing_dir, "shop_orders"), as_of), True),
         ("products", lambda: load_products(read_landed(spark, landing_dir, "catalog_products")), True),
         ("customers", lambda: load_customers(read_landed(spark, landing_dir, "shop_customers")), True),
         ("abandoned_carts", lambda: load_abandoned_carts(read_landed_or_empty(spark, landing_dir, "store_checkouts")), False),
     ]
-    for table, build, skip_empty in stages:
-        written = replace_table(spark, fs.join(warehouse_dir, table), build(), skip_empty=skip_empty)
-        result.rows[table] = written if written is not None else 0
     if with_ads:
         raw_ads = read_landed_optional(spark, landing_dir, "ad_insights")
         if raw_ads is not None:
-            written = replace_table(
-                spark, fs.join(warehouse_dir, "campaign_insights"), load_ad_insights(raw_ads, as_of), skip_empty=True
-            )
-            result.rows["campaign_insights"] = written if written is not None else 0
+            stages.append(("campaign_insights", lambda: load_ad_insights(raw_ads, as_of), True))
+
+    def run(stage) -> int:
+        table, build, skip_empty = stage
+        written = replace_table(spark, fs.join(warehouse_dir, table), build(), skip_empty=skip_empty)
+        return written if written is not None else 0
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [(stage[0], pool.submit(run, stage)) for stage in stages]
+        outcomes = {}
+        for table, future in futures:
+            try:
+                outcomes[table] = future.result()
+            except Exception as exc:
+                outcomes[table] = exc
+    failures = [v for v in outcomes.values() if isinstance(v, Exception)]
+    if failures:
+        raise failures[0]
+    result = RefreshResult(rows=dict(outcomes))
     if with_events:
         orders = read_table(spark, fs.join(warehouse_dir, "orders"), WAREHOUSE["orders"])
         events = purchase_events(orders, as_of)
