@@ -103,24 +103,19 @@ def _missing_sql(c: str) -> str:
 
 def money_value_sql(c: str) -> str:
     c = _sql(c)
-    return (
-        f"CAST(CASE WHEN {_missing_sql(c)} THEN 0 "
-        f"ELSE round(try_cast({c} AS DECIMAL(38,10)), 2) END AS DECIMAL(18,2))"
-    )
+    return f"CASE WHEN {_missing_sql(c)} THEN CAST(0 AS DECIMAL(18,2)) ELSE try_cast({c} AS DECIMAL(18,2)) END"
 
 
 def money_value(c: str) -> Column:
     """Amount text to ``decimal(18,2)``: null or empty is 0, else rounded
-    half away from zero to 2 places."""
+    half away from zero to 2 places (the cast itself rounds that way, in one
+    step, so no intermediate precision can round twice)."""
     return F.expr(money_value_sql(c))
 
 
 def rate_value_sql(c: str) -> str:
     c = _sql(c)
-    return (
-        f"CAST(CASE WHEN {_missing_sql(c)} THEN 0 "
-        f"ELSE round(try_cast({c} AS DECIMAL(38,10)), 6) END AS DECIMAL(18,6))"
-    )
+    return f"CASE WHEN {_missing_sql(c)} THEN CAST(0 AS DECIMAL(18,6)) ELSE try_cast({c} AS DECIMAL(18,6)) END"
 
 
 def rate_value(c: str) -> Column:

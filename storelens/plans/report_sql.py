@@ -38,11 +38,11 @@ def _ts(c: str) -> str:
 
 
 def _money(c: str) -> str:
-    return f"CAST(CASE WHEN {c} IS NULL OR {c} = '' THEN 0 ELSE round(TRY_CAST({c} AS DECIMAL(38,10)), 2) END AS DECIMAL(18,2))"
+    return f"CAST(CASE WHEN {c} IS NULL OR {c} = '' THEN 0 ELSE TRY_CAST({c} AS DECIMAL(18,2)) END AS DECIMAL(18,2))"
 
 
 def _rate(c: str) -> str:
-    return f"CAST(CASE WHEN {c} IS NULL OR {c} = '' THEN 0 ELSE round(TRY_CAST({c} AS DECIMAL(38,10)), 6) END AS DECIMAL(18,6))"
+    return f"CAST(CASE WHEN {c} IS NULL OR {c} = '' THEN 0 ELSE TRY_CAST({c} AS DECIMAL(18,6)) END AS DECIMAL(18,6))"
 
 
 def _count(c: str) -> str:
