@@ -38,13 +38,11 @@ from storelens.plans.workspace import new_workspace
 from storelens.sources import fs
 from storelens.sources.csv import read_csv_text, write_csv
 from storelens.sources.landing import read_landed, read_landed_optional, read_landed_or_empty
-from storelens.sources.schemas import RAW_SCHEMAS, WAREHOUSE
+from storelens.sources.schemas import OUTBOX, RAW_SCHEMAS, WAREHOUSE
 from storelens.sources.tables import VersionedTable, read_table, replace_table
 
 AsOf = str | datetime | None
 
-OUTBOX_SCHEMA = "batch_id string, event_count int, event_ids array<string>, payload string"
-
 
 def _out(spark: SparkSession, folder: str | None, name: str) -> str:
     return folder if folder else new_workspace(spark, name)
@@ -111,7 +109,7 @@ def write_outbox(spark: SparkSession, events: DataFrame, outbox_dir: str, batch_
         table.commit({"data": event_batches(events, batch_size, shard_count(events))})
     finally:
         events.unpersist()
-    placed = table.read("data", _outbox_struct()).agg(F.coalesce(F.sum("event_count"), F.lit(0)).alias("n"))
+    placed = table.read("data", OUTBOX).agg(F.coalesce(F.sum("event_count"), F.lit(0)).alias("n"))
     return int(placed.first()["n"])
 
 
@@ -131,12 +129,6 @@ def send_batches(outbox: DataFrame, send) -> None:
     outbox.select("batch_id", "payload").foreachPartition(deliver)
 
 
-def _outbox_struct():
-    from pyspark.sql.types import _parse_datatype_string
-
-    return _parse_datatype_string(OUTBOX_SCHEMA)
-
-
 def purchase_event_outbox(
     spark: SparkSession,
     landing_dir: str,
@@ -151,7 +143,7 @@ def purchase_event_outbox(
     out = _out(spark, outbox_dir, "outbox")
     orders = load_orders(read_landed(spark, landing_dir, "shop_orders"), as_of)
     write_outbox(spark, purchase_events(orders, as_of, source_url, default_currency), out, batch_size)
-    return VersionedTable(spark, out).read("data", _outbox_struct())
+    return VersionedTable(spark, out).read("data", OUTBOX)
 
 
 # ------------------------------------------------------------ full refresh

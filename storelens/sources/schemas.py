@@ -10,6 +10,7 @@ from pyspark.sql.types import (
     ArrayType,
     BooleanType,
     DateType,
+    IntegerType,
     LongType,
     MapType,
     StringType,
@@ -186,6 +187,9 @@ PURCHASE_EVENTS = _struct(
     ("custom_data", CUSTOM_DATA),
 )
 
+# One row per delivery batch of purchase events.
+OUTBOX = _struct(("batch_id", S), ("event_count", IntegerType()), ("event_ids", ArrayType(S)), ("payload", S))
+
 # Warehouse table name -> schema.
 WAREHOUSE = {
     "orders": ORDERS,
