@@ -225,3 +225,29 @@ def test_customer_cohorts(spark, zone):
     unknown = cohorts[None]
     assert (unknown["never_bought"], unknown["low_spend"], unknown["mid_spend"], unknown["high_spend"]) == (1, 2, 1, 1)
     assert unknown["buyer_share"] == pytest.approx(0.8)
+
+
+def test_empty_period_gives_zero_totals_and_null_means(spark, zone):
+    later = "2030-01-15T00:00:00Z"
+    kpis = R.revenue_kpis(spark, zone, later, "last_7_days").collect()
+    assert len(kpis) == 1
+    assert (kpis[0]["revenue"], kpis[0]["orders"], kpis[0]["discounts"], kpis[0]["avg_order_value"]) == (
+        D("0.00"), 0, D("0.00"), None)
+    ads = R.ads_kpis(spark, zone, later, "last_7_days").first()
+    assert (ads["total_spend"], ads["clicks"], ads["avg_ctr"], ads["avg_roas"], ads["verdict"]) == (
+        D("0.00"), 0, None, None, "Bajo")
+    mom = R.month_over_month(spark, zone, later).first()
+    assert (mom["revenue_current"], mom["aov_previous"], mom["revenue_change_pct"]) == (D("0.00"), 0.0, None)
+
+
+def test_blank_email_hashes_the_empty_string_and_null_ids_are_skipped(spark, tmp_path):
+    # made-up orders: one buyer typed only white space as e-mail, one record lost its id
+    zone = write_zone(str(tmp_path), {"shop_orders": [
+        {"id": 1, "created_at": "2024-03-14T00:00:00Z", "payment_status": "paid", "total": "1",
+         "customer": {"id": 5, "email": " \t "}},
+        {"id": None, "created_at": "2024-03-14T00:00:00Z", "payment_status": "paid", "total": "9"},
+    ]})
+    events = R.purchase_events(spark, zone, AS_OF).collect()
+    assert [e["event_id"] for e in events] == ["1"]
+    assert events[0]["user_data"]["email"] == "e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855"
+    assert events[0]["custom_data"]["currency"] == "ARS"
