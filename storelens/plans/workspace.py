@@ -8,6 +8,7 @@ so runs never overwrite each other.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,11 +17,20 @@ from storelens.sources import fs
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; raises when none is set."""
+    """The cluster's shared checkpoint folder.
+
+    When none is set and Spark runs in local mode (one machine, so a local
+    folder is shared by every executor thread), a fresh temporary folder is
+    made and set as the session's checkpoint folder. On a cluster an unset
+    folder is an error: a machine-local path would not be seen by executors.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         found = spark.sparkContext.getCheckpointDir()
         configured = found if found else None
+    if not configured and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="storelens-"))
+        configured = spark.sparkContext.getCheckpointDir()
     if not configured:
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder shared by all executors, "
