@@ -26,6 +26,15 @@ SETTINGS = {
 }
 
 
+# Streaming state kept in RocksDB on local disk (checkpointed to the stream's
+# checkpoint folder) instead of executor memory; for large keyed state.
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
 def configure(builder: SparkSession.Builder, shuffle_partitions: int | None = None, **overrides: str) -> SparkSession.Builder:
     """Apply the storelens settings to a session builder.
 
@@ -34,7 +43,7 @@ def configure(builder: SparkSession.Builder, shuffle_partitions: int | None = No
     the largest shuffle (the order version choice): about the landed order
     data size divided by 128 MB.
     """
-    for key, value in {**SETTINGS, **overrides}.items():
+    for key, value in {**SETTINGS, **ROCKSDB_STATE, **overrides}.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

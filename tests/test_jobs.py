@@ -118,17 +118,23 @@ def test_orders_stream_survives_restart(spark, scratch):
     assert diff(got, _expected_orders(spark, zone)) == ""
 
 
-def test_daily_revenue_stream_follows_payment_changes(spark, scratch):
+@pytest.mark.parametrize("state", ["table", "store"])
+def test_daily_revenue_stream_follows_payment_changes(spark, scratch, state):
     zone = os.path.join(scratch, "zone")
     write_runs(zone, "shop_orders", RUNS[:2])
     work = os.path.join(scratch, "work")
-    mid = streams.daily_revenue_stream(spark, zone, work, max_files_per_trigger=1).collect()
+    mid = streams.daily_revenue_stream(spark, zone, work, max_files_per_trigger=1, state=state).collect()
     assert diff(mid, reports.daily_revenue(spark, zone).collect()) == ""
     write_runs(zone, "shop_orders", RUNS)
-    got = streams.daily_revenue_stream(spark, zone, work, max_files_per_trigger=1).collect()
+    got = streams.daily_revenue_stream(spark, zone, work, max_files_per_trigger=1, state=state).collect()
     assert diff(got, reports.daily_revenue(spark, zone).collect()) == ""
 
 
+def test_daily_revenue_state_store_matches_sample(spark, sample_dir, scratch):
+    got = streams.daily_revenue_stream(spark, sample_dir, os.path.join(scratch, "w"), state="store").collect()
+    assert diff(got, reports.daily_revenue(spark, sample_dir).collect()) == ""
+
+
 def test_replayed_batch_changes_nothing(spark, run_zone, scratch):
     table = os.path.join(scratch, "t")
     handler = streams.orders_handler(spark, table)
