@@ -45,24 +45,24 @@ def date_label(c: str | Column) -> Column:
     return F.date_format(_col(c), "dd/MM/yyyy")
 
 
-# Column headings the report pages show, by report.
+# Column headings the report pages show, by report (report column -> heading).
 DISPLAY_NAMES = {
     "daily_revenue": {
         "date": "Fecha",
-        "total_orders": "Órdenes",
-        "revenue": "Revenue",
+        "total_orders": "Ordenes",
+        "revenue": "Ingresos",
         "avg_order_value": "Ticket Promedio",
         "total_discounts": "Descuentos",
     },
-    "top_customers": {"name": "Nombre", "email": "Email", "total_spent": "Total Gastado"},
-    "unconverted_customers": {"name": "Nombre", "email": "Email", "fecha_registro": "Fecha Registro"},
-    "inventory_status": {
+    "top_customers": {"name": "Cliente", "email": "Email", "total_spent": "Total Gastado ($)"},
+    "campaign_leads": {"name": "Nombre", "email": "Email", "origen": "Origen", "monto": "Monto carrito ($)"},
+    "inventory_by_status": {
         "product_name": "Producto",
-        "variant_name": "Variante",
+        "variant_name": "Talle/Color",
         "sku": "SKU",
-        "price": "Precio",
         "stock": "Stock",
-        "stock_status": "Estado",
+        "estado": "Estado",
+        "price": "Precio",
         "inventory_value": "Valor Inventario",
     },
     "ads_detail": {
@@ -71,7 +71,7 @@ DISPLAY_NAMES = {
         "impressions": "Impresiones",
         "clicks": "Clicks",
         "spend": "Gasto",
-        "ctr": "CTR (%)",
+        "ctr": "CTR %",
         "cpc": "CPC",
     },
 }

@@ -27,7 +27,7 @@ def test_labels(spark):
 
 def test_relabel_keeps_unknown_columns(spark):
     df = spark.createDataFrame([(1, 2)], "revenue int, other int")
-    assert relabel(df, "daily_revenue").columns == ["Revenue", "other"]
+    assert relabel(df, "daily_revenue").columns == ["Ingresos", "other"]
 
 
 def test_register_tables_reads_current_versions(spark, sample_dir, scratch):
