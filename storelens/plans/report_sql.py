@@ -237,7 +237,7 @@ sales AS (
 ),
 roas AS (
     SELECT s.date, s.spend AS ad_spend, coalesce(x.revenue, 0)::DECIMAL(18,2) AS revenue,
-           {_ratio('coalesce(x.revenue, 0) * 10000', 's.spend * 100')} AS roas,
+           {_ratio('CAST(coalesce(x.revenue, 0) AS DECIMAL(38,2)) * 10000', 'CAST(s.spend AS DECIMAL(38,2)) * 100')} AS roas,
            coalesce(x.orders, 0)::BIGINT AS orders
     FROM spend_by_day s LEFT JOIN sales x ON s.date = x.date
 )"""
@@ -488,11 +488,12 @@ d AS (SELECT * FROM detail WHERE date BETWEEN {MONTH_START} AND {TODAY}),
 s AS (SELECT * FROM sales WHERE date BETWEEN {MONTH_START} AND {TODAY}),
 t AS (SELECT date, sum(spend) AS day_spend FROM d GROUP BY date),
 r AS (SELECT d.campaign_name, d.spend,
-             coalesce({_ratio('coalesce(s.revenue, 0) * d.spend * 10000', 't.day_spend * 100')}, 0) AS credited
+             coalesce({_ratio('CAST(coalesce(s.revenue, 0) AS DECIMAL(38,2)) * CAST(d.spend AS DECIMAL(38,2)) * 10000', 't.day_spend * 100')}, 0) AS credited
       FROM d JOIN t ON d.date = t.date LEFT JOIN s ON d.date = s.date),
 g AS (SELECT campaign_name, CAST(sum(spend) AS DECIMAL(18,2)) AS spend,
              CAST(sum(credited) AS DECIMAL(18,2)) AS attributed_revenue FROM r GROUP BY campaign_name)
-SELECT campaign_name, spend, attributed_revenue, {_ratio('attributed_revenue * 10000', 'spend * 100')} AS roas FROM g"""
+SELECT campaign_name, spend, attributed_revenue,
+       {_ratio('CAST(attributed_revenue AS DECIMAL(38,2)) * 10000', 'CAST(spend AS DECIMAL(38,2)) * 100')} AS roas FROM g"""
 
 # Query name -> reference SQL, for the queries that a SQL statement can state.
 REFERENCE_SQL = {
