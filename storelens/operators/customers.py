@@ -217,3 +217,35 @@ def customer_cohorts(customers: DataFrame, low: int = 50_000, high: int = 200_00
         F.sum("total_spent").cast(MONEY).alias("revenue"),
     )
     return cohorts.select("*", share_of(F.col("customers") - F.col("never_bought"), "customers").alias("buyer_share"))
+
+
+# Buckets of paid orders per buyer, fewest first: one, two, three to five, six or more.
+ORDER_COUNT_BUCKETS = ("1", "2", "3-5", "6+")
+
+
+def repeat_purchase_distribution(paid: DataFrame) -> DataFrame:
+    """Buyers grouped by how many paid orders they placed: customers, orders,
+    revenue and each bucket's share of buyers. Orders without a customer id
+    are left out.
+
+    Orders are first reduced per customer (a partial aggregate, so a walk-in
+    account with a large share of orders costs one row per task), then per
+    bucket; the share is a window over the four bucket rows.
+    """
+    one, two, few, many = ORDER_COUNT_BUCKETS
+    per_buyer = (
+        paid.where(F.col("customer_id") != F.lit(""))
+        .groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("total").alias("revenue"))
+    )
+    n = F.col("n")
+    bucket = F.when(n == 1, F.lit(one)).when(n == 2, F.lit(two)).when(n <= 5, F.lit(few)).otherwise(F.lit(many))
+    buckets = per_buyer.groupBy(bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("n").cast("bigint").alias("orders"),
+        F.sum("revenue").cast(MONEY).alias("revenue"),
+    )
+    return buckets.select(
+        "bucket", "customers", "orders", "revenue",
+        share_of("customers", F.sum("customers").over(Window.partitionBy())).alias("share_of_buyers"),
+    )

@@ -495,6 +495,14 @@ g AS (SELECT campaign_name, CAST(sum(spend) AS DECIMAL(18,2)) AS spend,
 SELECT campaign_name, spend, attributed_revenue,
        {_ratio('CAST(attributed_revenue AS DECIMAL(38,2)) * 10000', 'CAST(spend AS DECIMAL(38,2)) * 100')} AS roas FROM g"""
 
+REPEAT_PURCHASE_DISTRIBUTION = f"""WITH {ORDERS_CTE},
+b AS (SELECT customer_id, count(*) AS n, sum(total) AS revenue FROM paid WHERE customer_id <> '' GROUP BY customer_id),
+g AS (SELECT CASE WHEN n = 1 THEN '1' WHEN n = 2 THEN '2' WHEN n <= 5 THEN '3-5' ELSE '6+' END AS bucket,
+             count(*) AS customers, CAST(sum(n) AS BIGINT) AS orders, CAST(sum(revenue) AS DECIMAL(18,2)) AS revenue
+      FROM b GROUP BY 1)
+SELECT bucket, customers, orders, revenue,
+       CAST(customers AS DOUBLE) / CAST(sum(customers) OVER () AS DOUBLE) AS share_of_buyers FROM g"""
+
 # Query name -> reference SQL, for the queries that a SQL statement can state.
 REFERENCE_SQL = {
     "orders_load": ORDERS_LOAD,
@@ -558,5 +566,6 @@ REFERENCE_SQL = {
     "customer_cohorts": CUSTOMER_COHORTS,
     "checkout_conversion_daily": CHECKOUT_CONVERSION_DAILY,
     "campaign_roas_attribution": CAMPAIGN_ROAS_ATTRIBUTION,
+    "repeat_purchase_distribution": REPEAT_PURCHASE_DISTRIBUTION,
     "ad_spend_stream": DAILY_SPEND,
 }

@@ -242,6 +242,14 @@ def customer_cohorts(spark: SparkSession, landing_dir: str) -> DataFrame:
     return cust_ops.customer_cohorts(customers).orderBy(F.col("cohort").asc_nulls_first())
 
 
+def repeat_purchase_distribution(spark: SparkSession, landing_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Buyers by number of paid orders (1, 2, 3-5, 6+), fewest first."""
+    orders = orders_table(spark, landing_dir, as_of, ["customer_id", "payment_status", "total"])
+    result = cust_ops.repeat_purchase_distribution(rev_ops.paid_orders(orders))
+    order = F.array_position(F.array(*[F.lit(b) for b in cust_ops.ORDER_COUNT_BUCKETS]), F.col("bucket"))
+    return result.orderBy(order)
+
+
 def checkout_conversion_daily(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Checkout funnel per UTC day: started, completed, abandoned, unreachable."""
     checkouts = load_checkouts(read_landed_or_empty(spark, landing_dir, "store_checkouts"))

@@ -16,7 +16,7 @@ REPORTS = [
     "cumulative_revenue", "monthly_history", "pending_amount", "daily_sales", "period_bounds", "order_versions",
     "customer_segments", "segment_share", "top_customers", "unconverted_customers", "cart_report",
     "lead_candidates", "campaign_leads", "lead_summary", "unique_contacts_approx", "customer_kpis",
-    "customer_spend_reconciliation", "customer_cohorts", "checkout_conversion_daily", "inventory_status",
+    "customer_spend_reconciliation", "customer_cohorts", "repeat_purchase_distribution", "checkout_conversion_daily", "inventory_status",
     "inventory_by_status", "inventory_kpis", "ads_detail", "ads_in_period", "daily_spend", "daily_roas",
     "roas_in_period", "ads_kpis", "campaign_summary", "campaign_roas_attribution", "overview_report",
     "overview_alerts", "purchase_events",

@@ -251,3 +251,18 @@ def test_blank_email_hashes_the_empty_string_and_null_ids_are_skipped(spark, tmp
     assert [e["event_id"] for e in events] == ["1"]
     assert events[0]["user_data"]["email"] == "e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855"
     assert events[0]["custom_data"]["currency"] == "ARS"
+
+
+def test_repeat_purchase_distribution(spark, tmp_path):
+    # made-up orders: buyer 1 paid three times, buyer 2 once, one order has no buyer
+    orders = [
+        {"id": i, "created_at": "2024-03-10T00:00:00Z", "payment_status": "paid", "total": "10",
+         "customer": {"id": 1}} for i in (1, 2, 3)
+    ] + [
+        {"id": 4, "created_at": "2024-03-10T00:00:00Z", "payment_status": "paid", "total": "5", "customer": {"id": 2}},
+        {"id": 5, "created_at": "2024-03-10T00:00:00Z", "payment_status": "paid", "total": "7"},
+        {"id": 6, "created_at": "2024-03-10T00:00:00Z", "payment_status": "pending", "total": "9", "customer": {"id": 2}},
+    ]
+    zone = write_zone(str(tmp_path), {"shop_orders": orders})
+    rows = [tuple(r) for r in R.repeat_purchase_distribution(spark, zone, AS_OF).collect()]
+    assert rows == [("1", 1, 1, D("5.00"), 0.5), ("3-5", 1, 3, D("30.00"), 0.5)]
