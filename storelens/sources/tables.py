@@ -8,8 +8,12 @@ current table, and readers never see one. Merging jobs keep side parts in
 the same version (for example the log of merged landing runs), so data and
 bookkeeping always change together.
 
-Old versions are kept; removing them is a retention decision for the
-operator of the warehouse.
+Within one run (one process), a table keeps only the newest version that
+run wrote: each commit removes the versions the same run committed before,
+so a stream or a sequence of merges does not pile up full copies of its
+state. Versions written by earlier runs are never removed here; that is a
+retention decision for the operator of the warehouse. A DataFrame read from
+a version this run later replaced must be used before the replacing commit.
 """
 
 from __future__ import annotations
@@ -24,6 +28,10 @@ from storelens.sources import fs
 MARKER = "_COMMITTED"
 DATA = "data"
 
+# Versions committed by this process, per table folder: the only versions
+# this library ever removes.
+_COMMITTED_HERE: dict[str, list[int]] = {}
+
 
 def _version_name(n: int) -> str:
     return f"v={n:08d}"
@@ -36,19 +44,16 @@ class VersionedTable:
     spark: SparkSession
     path: str
 
-    def _versions(self, committed_only: bool) -> list[int]:
-        out = []
-        for name in fs.list_names(self.spark, self.path):
-            if not name.startswith("v="):
-                continue
-            n = int(name[2:])
-            if not committed_only or fs.exists(self.spark, fs.join(self.path, name, MARKER)):
-                out.append(n)
-        return sorted(out)
+    def _versions(self) -> list[int]:
+        names = fs.list_names(self.spark, self.path)
+        return sorted(int(name[2:]) for name in names if name.startswith("v="))
 
     def current_version(self) -> int | None:
-        versions = self._versions(committed_only=True)
-        return versions[-1] if versions else None
+        """The newest committed version (newest first, so usually one probe)."""
+        for n in reversed(self._versions()):
+            if fs.exists(self.spark, fs.join(self.path, _version_name(n), MARKER)):
+                return n
+        return None
 
     def exists(self) -> bool:
         return self.current_version() is not None
@@ -77,7 +82,7 @@ class VersionedTable:
         empty ``count_part``, nothing is committed, the previous version stays
         current, and None is returned.
         """
-        existing = self._versions(committed_only=False)
+        existing = self._versions()
         n = (existing[-1] if existing else 0) + 1
         for name, frame in parts.items():
             frame.write.mode("errorifexists").parquet(self.version_path(n, name))
@@ -89,8 +94,17 @@ class VersionedTable:
             fs.remove_own(self.spark, fs.join(self.path, _version_name(n)))
             return None
         fs.touch(self.spark, fs.join(self.path, _version_name(n), MARKER))
+        self._drop_own_older(n)
         return rows
 
+    def _drop_own_older(self, newest: int) -> None:
+        """Remove the versions this process committed before ``newest``."""
+        own = _COMMITTED_HERE.setdefault(self.path, [])
+        for old in own:
+            if old < newest:
+                fs.remove_own(self.spark, fs.join(self.path, _version_name(old)))
+        own[:] = [newest]
+
 
 def replace_table(
     spark: SparkSession,

@@ -268,3 +268,15 @@ def test_ad_spend_stream_replaces_restated_days_across_restarts(spark, scratch):
     got = streams.ad_spend_stream(spark, zone, work, max_files_per_trigger=1).collect()
     assert diff(got, reports.daily_spend(spark, zone).collect()) == ""
     assert {r["date"].isoformat(): str(r["spend"]) for r in got} == {"2024-06-10": "12.50", "2024-06-11": "3.00"}
+
+
+def test_a_run_keeps_only_its_newest_version(spark, run_zone, scratch):
+    work = os.path.join(scratch, "work")
+    streams.orders_incremental_load(spark, run_zone, work, max_files_per_trigger=1)
+    versions = [n for n in os.listdir(os.path.join(work, "table")) if n.startswith("v=")]
+    assert len(versions) == 1  # three micro-batches, one version left
+    table = os.path.join(scratch, "t")
+    replace_table(spark, table, spark.range(3))
+    replace_table(spark, table, spark.range(4))
+    assert [n for n in os.listdir(table) if n.startswith("v=")] == ["v=00000002"]
+    assert read_table(spark, table).count() == 4
