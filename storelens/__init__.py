@@ -9,13 +9,17 @@ job.
 
 Layout:
 
-- ``functions``: column expressions (parsing, money, dates, hashing, tiers).
-- ``sources``: raw schemas, landed-table readers, a versioned table store
-  and CSV export.
-- ``operators``: ``DataFrame -> DataFrame`` building blocks and reports.
-- ``plans``: jobs that read landed tables from a folder, run operators and
-  write tables; every query has a ``(spark, landing_dir)`` entry point.
+- ``functions``: column expressions (parsing, money, exact ratios, periods,
+  hashing, tiers and stock labels, display labels).
+- ``sources``: raw schemas, landed-table readers, versioned warehouse tables
+  (replaced only after a commit), SQL views and CSV export.
+- ``operators``: ``DataFrame -> DataFrame`` building blocks: version choice,
+  typing, quarantine, revenue, customer, lead, inventory, ads, overview and
+  event reports, and merges.
+- ``plans``: every query as a ``(spark, landing_dir)`` function (reports,
+  loads, the refresh job, run merges), plus reference SQL for DuckDB.
 - ``streaming``: incremental jobs over landed files with checkpoints.
+- ``session``: recommended session settings and partition sizing.
 """
 
 DEFAULT_AS_OF = "2024-06-20T12:00:00Z"
