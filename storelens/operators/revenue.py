@@ -60,6 +60,20 @@ def daily_revenue(orders: DataFrame) -> DataFrame:
     )
 
 
+def daily_revenue_by_currency(orders: DataFrame) -> DataFrame:
+    """Paid orders per UTC day and currency (NULL currency is a group):
+    order count, revenue and average order value. The other reports sum
+    amounts across currencies; this one keeps them apart."""
+    days = (
+        paid_orders(orders)
+        .groupBy(utc_date("created_at").alias("date"), "currency")
+        .agg(F.count(F.lit(1)).alias("total_orders"), F.sum("total").cast(MONEY).alias("revenue"))
+    )
+    return days.select(
+        "date", "currency", "total_orders", "revenue", round_ratio("revenue", "total_orders").alias("avg_order_value")
+    )
+
+
 def monthly_revenue(orders: DataFrame) -> DataFrame:
     """Paid orders per calendar month ``yyyy-MM`` (UTC): order count, revenue
     and average order value. Unknown creation times form a NULL month."""

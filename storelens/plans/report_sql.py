@@ -503,6 +503,11 @@ g AS (SELECT CASE WHEN n = 1 THEN '1' WHEN n = 2 THEN '2' WHEN n <= 5 THEN '3-5'
 SELECT bucket, customers, orders, revenue,
        CAST(customers AS DOUBLE) / CAST(sum(customers) OVER () AS DOUBLE) AS share_of_buyers FROM g"""
 
+DAILY_REVENUE_BY_CURRENCY = f"""WITH {ORDERS_CTE}
+SELECT CAST(created_at AS DATE) AS date, currency, count(*) AS total_orders,
+       CAST(sum(total) AS DECIMAL(18,2)) AS revenue, {_avg_money('sum(total)', 'count(*)')} AS avg_order_value
+FROM paid GROUP BY 1, 2"""
+
 # Query name -> reference SQL, for the queries that a SQL statement can state.
 REFERENCE_SQL = {
     "orders_load": ORDERS_LOAD,
@@ -567,5 +572,6 @@ REFERENCE_SQL = {
     "checkout_conversion_daily": CHECKOUT_CONVERSION_DAILY,
     "campaign_roas_attribution": CAMPAIGN_ROAS_ATTRIBUTION,
     "repeat_purchase_distribution": REPEAT_PURCHASE_DISTRIBUTION,
+    "daily_revenue_by_currency": DAILY_REVENUE_BY_CURRENCY,
     "ad_spend_stream": DAILY_SPEND,
 }

@@ -77,6 +77,13 @@ def daily_revenue(spark: SparkSession, landing_dir: str, as_of: AsOf = None) ->
     return rev_ops.daily_revenue(orders).orderBy(F.col("date").asc_nulls_first())
 
 
+def daily_revenue_by_currency(spark: SparkSession, landing_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Paid revenue per UTC day and currency, oldest first."""
+    orders = orders_table(spark, landing_dir, as_of, ["created_at", "payment_status", "total", "currency"])
+    result = rev_ops.daily_revenue_by_currency(orders)
+    return result.orderBy(F.col("date").asc_nulls_first(), F.col("currency").asc_nulls_first())
+
+
 def monthly_revenue(spark: SparkSession, landing_dir: str, as_of: AsOf = None) -> DataFrame:
     """Paid revenue per calendar month, oldest first."""
     orders = orders_table(spark, landing_dir, as_of, REVENUE_COLUMNS)

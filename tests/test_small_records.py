@@ -266,3 +266,11 @@ def test_repeat_purchase_distribution(spark, tmp_path):
     zone = write_zone(str(tmp_path), {"shop_orders": orders})
     rows = [tuple(r) for r in R.repeat_purchase_distribution(spark, zone, AS_OF).collect()]
     assert rows == [("1", 1, 1, D("5.00"), 0.5), ("3-5", 1, 3, D("30.00"), 0.5)]
+
+
+def test_daily_revenue_by_currency_keeps_currencies_apart(spark, zone):
+    rows = {(r["date"].isoformat() if r["date"] else None, r["currency"]): (r["total_orders"], r["revenue"])
+            for r in R.daily_revenue_by_currency(spark, zone, AS_OF).collect()}
+    assert rows[("2024-03-10", "ARS")] == (1, D("100.00"))
+    assert rows[("2024-03-10", None)] == (1, D("500.01"))
+    assert sum(n for n, _ in rows.values()) == 6
