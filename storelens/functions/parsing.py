@@ -54,10 +54,6 @@ def epoch_micros(instant: datetime) -> int:
     return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
 
 
-def ts_literal_sql(instant: datetime) -> str:
-    return f"timestamp_micros({epoch_micros(instant)}L)"
-
-
 def ts_literal(instant: datetime) -> Column:
     """A timestamp literal for an aware datetime, exact to the microsecond."""
     return F.timestamp_micros(F.lit(epoch_micros(instant)))
