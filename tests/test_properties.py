@@ -124,3 +124,43 @@ def test_every_event_is_in_exactly_one_batch(spark, n, size, shards):
     assert sorted(ids) == sorted(str(i) for i in range(n))
     assert all(1 <= b["event_count"] <= size for b in batches)
     assert len({b["batch_id"] for b in batches}) == len(batches)
+
+
+# Within one landing run an order appears at most once with a given content,
+# as landing runs promise; repeats across runs are the point of the test.
+run_orders = st.lists(
+    st.lists(
+        st.tuples(st.integers(min_value=1, max_value=8), statuses, amounts, stamps),
+        min_size=1,
+        max_size=6,
+        unique_by=lambda rec: rec[0],
+    ),
+    min_size=1,
+    max_size=4,
+)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(runs=run_orders, groups=st.integers(min_value=1, max_value=3))
+def test_any_grouping_of_runs_equals_a_full_load(spark, runs, groups):
+    import tempfile
+
+    from compare import diff
+    from landing import write_runs
+    from storelens.plans import merges, reports
+    from storelens.streaming import jobs as streams
+
+    zone = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landed = [
+        ((BASE + dt.timedelta(hours=i)).strftime("%Y-%m-%dT%H:%M:%SZ"),
+         [{"id": oid, "payment_status": status, "total": total, "created_at": created} for oid, status, total, created in run])
+        for i, run in enumerate(runs)
+    ]
+    write_runs(zone, "shop_orders", landed)
+    full = reports.orders_table(spark, zone, AS_OF).collect()
+    merged = merges.order_upsert(spark, zone, tempfile.mkdtemp(prefix="run-", dir="/tmp"), AS_OF, groups=groups).collect()
+    streamed = streams.orders_incremental_load(
+        spark, zone, tempfile.mkdtemp(prefix="run-", dir="/tmp"), AS_OF, max_files_per_trigger=1
+    ).collect()
+    assert diff(merged, full) == ""
+    assert diff(streamed, full) == ""
