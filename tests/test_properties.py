@@ -31,6 +31,7 @@ stamps = st.one_of(
 amounts = st.one_of(st.none(), st.just(""), st.decimals(min_value=0, max_value=99999, places=3).map(str))
 statuses = st.sampled_from(["paid", "pending", "refunded", "PAID", " paid", None])
 
+# One record per (order, landing run), as landing runs promise.
 orders = st.lists(
     st.tuples(
         st.integers(min_value=1, max_value=30),
@@ -41,6 +42,7 @@ orders = st.lists(
         st.integers(min_value=0, max_value=5),
     ),
     max_size=40,
+    unique_by=lambda rec: (rec[0], rec[5]),
 )
 
 customers = st.lists(
@@ -51,6 +53,7 @@ customers = st.lists(
         st.integers(min_value=0, max_value=3),
     ),
     max_size=30,
+    unique_by=lambda rec: (rec[0], rec[3]),
 )
 
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
