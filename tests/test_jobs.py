@@ -280,3 +280,24 @@ def test_a_run_keeps_only_its_newest_version(spark, run_zone, scratch):
     replace_table(spark, table, spark.range(4))
     assert [n for n in os.listdir(table) if n.startswith("v=")] == ["v=00000002"]
     assert read_table(spark, table).count() == 4
+
+
+def test_reports_over_warehouse_tables_equal_reports_over_landed_records(spark, sample_dir, scratch):
+    from storelens.operators import customers as cust_ops
+    from storelens.operators import inventory as inv_ops
+    from storelens.operators import revenue as rev_ops
+    from storelens.sources.schemas import WAREHOUSE
+
+    jobs.refresh(spark, sample_dir, scratch, with_events=False)
+
+    def table(name):
+        return read_table(spark, os.path.join(scratch, name), WAREHOUSE[name])
+
+    pairs = [
+        (rev_ops.daily_revenue(table("orders")), reports.daily_revenue(spark, sample_dir)),
+        (cust_ops.customer_segments(table("customers")), reports.customer_segments(spark, sample_dir)),
+        (inv_ops.inventory_kpis(inv_ops.inventory_status(table("products"))), reports.inventory_kpis(spark, sample_dir)),
+        (cust_ops.cart_report(table("abandoned_carts")), reports.cart_report(spark, sample_dir)),
+    ]
+    for from_tables, from_landing in pairs:
+        assert diff(from_tables.collect(), from_landing.collect()) == ""
