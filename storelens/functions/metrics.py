@@ -4,28 +4,38 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
-
-_WHOLE = DecimalType(38, 0)
 
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _floor_div(a: Column, b: Column) -> Column:
-    """Exact ``floor(a / b)`` for non-negative whole decimals, ``b > 0``.
-
-    A decimal quotient is rounded at its result scale, which can lift a value
-    just below an integer onto it; the product check corrects that case.
-    """
-    q = F.floor(a / b).cast(_WHOLE)
-    return F.when(q * b > a, q - F.lit(1)).otherwise(q).cast(_WHOLE)
+def round_ratio_sql(
+    numerator: str,
+    denominator: str,
+    numerator_scale: int = 2,
+    denominator_scale: int = 0,
+    scale: int = 2,
+) -> str:
+    """SQL for ``round_ratio`` over the SQL text of its two inputs."""
+    whole = "DECIMAL(38,0)"
+    shift = scale + denominator_scale - numerator_scale
+    n = f"CAST(({numerator}) * {10**numerator_scale} AS {whole})"
+    d = f"CAST(({denominator}) * {10**denominator_scale} AS {whole})"
+    a = f"CAST(2 * abs({n}) * {10 ** max(shift, 0)} + abs({d}) * {10 ** max(-shift, 0)} AS {whole})"
+    b = f"CAST(2 * abs({d}) * {10 ** max(-shift, 0)} AS {whole})"
+    # A decimal quotient is rounded at its result scale, which can lift a
+    # value just below an integer onto it; the product check corrects that.
+    q0 = f"CAST(floor({a} / {b}) AS {whole})"
+    q = f"(CASE WHEN {q0} * {b} > {a} THEN {q0} - 1 ELSE {q0} END)"
+    signed = f"(CASE WHEN sign({n}) * sign({d}) < 0 THEN -{q} ELSE {q} END)"
+    out = f"CAST(CAST({signed} AS {whole}) / {10**scale} AS DECIMAL(18,{scale}))"
+    return f"(CASE WHEN {d} IS NULL OR {d} = 0 THEN CAST(NULL AS DECIMAL(18,{scale})) ELSE {out} END)"
 
 
 def round_ratio(
-    numerator: str | Column,
-    denominator: str | Column,
+    numerator: str,
+    denominator: str,
     numerator_scale: int = 2,
     denominator_scale: int = 0,
     scale: int = 2,
@@ -34,19 +44,13 @@ def round_ratio(
     places, computed exactly on integer units; NULL when the denominator is
     0 or NULL.
 
-    ``numerator_scale`` and ``denominator_scale`` are the inputs' decimal
-    places (2 for money, 0 for counts).
+    Inputs are SQL text (column names or expressions); ``numerator_scale``
+    and ``denominator_scale`` are their decimal places (2 for money, 0 for
+    counts). Built as one SQL expression, parsed once by Spark.
     """
-    n = (_col(numerator) * F.lit(10**numerator_scale)).cast(_WHOLE)
-    d = (_col(denominator) * F.lit(10**denominator_scale)).cast(_WHOLE)
-    shift = scale + denominator_scale - numerator_scale
-    abs_n = (F.abs(n) * F.lit(10 ** max(shift, 0))).cast(_WHOLE)
-    abs_d = (F.abs(d) * F.lit(10 ** max(-shift, 0))).cast(_WHOLE)
-    two = F.lit(2).cast(_WHOLE)
-    units = _floor_div((two * abs_n + abs_d).cast(_WHOLE), (two * abs_d).cast(_WHOLE))
-    signed = F.when(F.signum(n) * F.signum(d) < 0, -units).otherwise(units)
-    out = (signed.cast(_WHOLE) / F.lit(10**scale)).cast(DecimalType(18, scale))
-    return F.when(d.isNull() | (d == 0), F.lit(None).cast(DecimalType(18, scale))).otherwise(out)
+    if not (isinstance(numerator, str) and isinstance(denominator, str)):
+        raise TypeError("pass numerator and denominator as SQL text")
+    return F.expr(round_ratio_sql(numerator, denominator, numerator_scale, denominator_scale, scale))
 
 
 def pct_change(current: str | Column, previous: str | Column) -> Column:

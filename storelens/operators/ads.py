@@ -53,7 +53,7 @@ def daily_roas(spend: DataFrame, sales: DataFrame) -> DataFrame:
         "date",
         "ad_spend",
         revenue.alias("revenue"),
-        round_ratio(revenue, F.col("ad_spend"), numerator_scale=2, denominator_scale=2).alias("roas"),
+        round_ratio("coalesce(revenue, 0)", "ad_spend", numerator_scale=2, denominator_scale=2).alias("roas"),
         F.coalesce(F.col("orders"), F.lit(0)).cast("bigint").alias("orders"),
     )
 
@@ -89,8 +89,7 @@ def ads_kpis(detail_in_period: DataFrame, sales_in_period: DataFrame, good_roas:
         F.count("cpc").alias("cpc_n"),
     )
     days = per_day.join(sales_in_period.select("date", "revenue"), "date", "left")
-    revenue = F.coalesce(F.col("revenue"), F.lit(0)).cast(MONEY)
-    roas = round_ratio(revenue, F.col("spend"), numerator_scale=2, denominator_scale=2)
+    roas = round_ratio("coalesce(revenue, 0)", "spend", numerator_scale=2, denominator_scale=2)
 
     def mean_of(total, count):
         return F.try_divide(F.sum(total).cast("double"), F.sum(count).cast("double"))
@@ -140,8 +139,7 @@ def campaign_roas_attribution(detail_in_period: DataFrame, sales_in_period: Data
     day_totals = detail_in_period.groupBy("date").agg(F.sum("spend").cast(MONEY).alias("day_spend"))
     days = day_totals.join(sales_in_period.select("date", "revenue"), "date", "left")
     rows = detail_in_period.select("date", "campaign_name", "spend").join(days, "date", "inner")
-    revenue = F.coalesce(F.col("revenue"), F.lit(0)).cast(MONEY)
-    credited = round_ratio(revenue * F.col("spend"), F.col("day_spend"), numerator_scale=4, denominator_scale=2)
+    credited = round_ratio("coalesce(revenue, 0) * spend", "day_spend", numerator_scale=4, denominator_scale=2)
     per_row = rows.select("campaign_name", "spend", F.coalesce(credited, F.lit(0)).cast(MONEY).alias("credited"))
     summary = per_row.groupBy("campaign_name").agg(
         F.sum("spend").cast(MONEY).alias("spend"), F.sum("credited").cast(MONEY).alias("attributed_revenue")
