@@ -56,7 +56,7 @@ def epoch_micros(instant: datetime) -> int:
 
 def ts_literal(instant: datetime) -> Column:
     """A timestamp literal for an aware datetime, exact to the microsecond."""
-    return F.timestamp_micros(F.lit(epoch_micros(instant)))
+    return F.expr(f"timestamp_micros({epoch_micros(instant)}L)")
 
 
 def parse_time_sql(c: str) -> str:

@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 def latest_version(df: DataFrame, keys: list[str], order_col: str = "landed_at") -> DataFrame:
     """One row per key: the row with the greatest ``order_col``.
 
-    Written as a hash aggregate with ``max_by`` over a struct of the other
-    columns, so each map task collapses its own repeats before the shuffle
-    (a key holding a large share of all rows costs one row per task, not one
-    sort of all its rows). Rows tied on ``order_col`` must be identical, as
-    landing runs promise, so the choice among them does not matter.
+    Written as an aggregate, ``max_by`` over a struct of the other columns.
+    Spark plans it sort-based (a struct buffer does not fit its hash map),
+    with a partial step in every map task, so each task collapses its own
+    repeats before the shuffle: a key holding a large share of all rows costs
+    one row per task, and no task receives all of that key's rows. Rows tied
+    on ``order_col`` must be identical, as landing runs promise, so the choice
+    among them does not matter. Built as SQL text, one expression for the
+    whole struct.
     """
     payload = [c for c in df.columns if c not in keys]
-    packed = df.groupBy(*keys).agg(F.max_by(F.struct(*payload), F.col(order_col)).alias("_latest"))
-    return packed.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in payload])
+    fields = ", ".join(f"`{c}`" for c in payload)
+    packed = df.groupBy(*keys).agg(F.expr(f"max_by(struct({fields}), `{order_col}`)").alias("_latest"))
+    return packed.selectExpr(*[f"`{k}`" for k in keys], *[f"_latest.`{c}` AS `{c}`" for c in payload])
 
 
 def order_versions(raw_orders: DataFrame) -> DataFrame:
