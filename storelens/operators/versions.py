@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storelens.functions.parsing import MONEY, utc_date
+
 
 def latest_version(df: DataFrame, keys: list[str], order_col: str = "landed_at") -> DataFrame:
     """One row per key: the row with the greatest ``order_col``.
@@ -52,3 +54,25 @@ def order_versions(raw_orders: DataFrame) -> DataFrame:
         "last_payment_status",
         (~F.col("first_payment_status").eqNullSafe(F.col("last_payment_status"))).alias("changed"),
     )
+
+
+def refund_activity(typed_orders: DataFrame) -> DataFrame:
+    """Refunds as the landing runs recorded them: per UTC day of the first
+    landing that shows an order as ``refunded`` after an earlier landing
+    showed it ``paid``, the number of such orders and the refunded value
+    (the order's total on that refund landing).
+
+    ``typed_orders`` are typed order rows with ``landed_at`` (every landing,
+    no version choice). Each order is reduced once, by a partial aggregate,
+    to its first paid landing and its first refund landing.
+    """
+    status = F.col("payment_status")
+    per_order = typed_orders.groupBy("order_id").agg(
+        F.min(F.when(status == F.lit("paid"), F.col("landed_at"))).alias("paid_at"),
+        F.min(F.when(status == F.lit("refunded"), F.col("landed_at"))).alias("refunded_at"),
+        F.min_by(F.col("total"), F.when(status == F.lit("refunded"), F.col("landed_at"))).alias("refunded_total"),
+    )
+    refunds = per_order.where(F.col("paid_at") < F.col("refunded_at"))
+    return refunds.groupBy(utc_date("refunded_at").alias("date")).agg(
+        F.count(F.lit(1)).alias("refunds"), F.sum("refunded_total").cast(MONEY).alias("refunded_value")
+    )

@@ -508,6 +508,18 @@ SELECT CAST(created_at AS DATE) AS date, currency, count(*) AS total_orders,
        CAST(sum(total) AS DECIMAL(18,2)) AS revenue, {_avg_money('sum(total)', 'count(*)')} AS avg_order_value
 FROM paid GROUP BY 1, 2"""
 
+REFUND_ACTIVITY = f"""WITH t AS ({ORDERS_TYPED}),
+o AS (SELECT order_id,
+             min(landed_at) FILTER (WHERE payment_status = 'paid') AS paid_at,
+             min(landed_at) FILTER (WHERE payment_status = 'refunded') AS refunded_at
+      FROM t GROUP BY order_id),
+r AS (SELECT o.order_id, o.refunded_at,
+             (SELECT any_value(t.total) FROM t WHERE t.order_id = o.order_id AND t.payment_status = 'refunded'
+                AND t.landed_at = o.refunded_at) AS total
+      FROM o WHERE o.paid_at < o.refunded_at)
+SELECT CAST(refunded_at AS DATE) AS date, count(*) AS refunds, CAST(sum(total) AS DECIMAL(18,2)) AS refunded_value
+FROM r GROUP BY 1"""
+
 # Query name -> reference SQL, for the queries that a SQL statement can state.
 REFERENCE_SQL = {
     "orders_load": ORDERS_LOAD,
@@ -573,5 +585,6 @@ REFERENCE_SQL = {
     "campaign_roas_attribution": CAMPAIGN_ROAS_ATTRIBUTION,
     "repeat_purchase_distribution": REPEAT_PURCHASE_DISTRIBUTION,
     "daily_revenue_by_currency": DAILY_REVENUE_BY_CURRENCY,
+    "refund_activity": REFUND_ACTIVITY,
     "ad_spend_stream": DAILY_SPEND,
 }

@@ -164,6 +164,15 @@ def period_bounds(spark: SparkSession, landing_dir: str, as_of: AsOf = None, pre
     return rev_ops.period_bounds_row(_daily(spark, landing_dir, as_of), preset, as_of)
 
 
+def refund_activity(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Orders refunded after being paid, per UTC day of the refund landing."""
+    from storelens.operators.loads import type_orders
+    from storelens.operators.versions import refund_activity as refunds
+
+    typed = type_orders(read_landed(spark, landing_dir, "shop_orders"), ["order_id", "payment_status", "total"], keep_landed_at=True)
+    return refunds(typed).orderBy("date")
+
+
 def order_versions(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per order id: landings, distinct versions and payment status changes."""
     return order_versions_op(read_landed(spark, landing_dir, "shop_orders"))

@@ -301,3 +301,9 @@ def test_reports_over_warehouse_tables_equal_reports_over_landed_records(spark,
     ]
     for from_tables, from_landing in pairs:
         assert diff(from_tables.collect(), from_landing.collect()) == ""
+
+
+def test_refund_activity_counts_refunds_after_payment(spark, run_zone):
+    # order 1 was paid on 1 June and refunded on the 20 June landing
+    rows = [tuple(r) for r in reports.refund_activity(spark, run_zone).collect()]
+    assert [(d.isoformat(), n, v) for d, n, v in rows] == [("2024-06-20", 1, Decimal("10.00"))]

@@ -13,7 +13,7 @@ from storelens.plans import reports
 REPORTS = [
     "paid_orders", "daily_revenue", "daily_revenue_by_currency", "monthly_revenue", "orders_by_status", "payment_status_share",
     "daily_revenue_in_period", "months_in_period", "revenue_kpis", "month_split", "month_over_month",
-    "cumulative_revenue", "monthly_history", "pending_amount", "daily_sales", "period_bounds", "order_versions",
+    "cumulative_revenue", "monthly_history", "pending_amount", "daily_sales", "period_bounds", "order_versions", "refund_activity",
     "customer_segments", "segment_share", "top_customers", "unconverted_customers", "cart_report",
     "lead_candidates", "campaign_leads", "lead_summary", "unique_contacts_approx", "customer_kpis",
     "customer_spend_reconciliation", "customer_cohorts", "repeat_purchase_distribution", "checkout_conversion_daily", "inventory_status",
