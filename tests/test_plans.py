@@ -55,3 +55,9 @@ def test_version_choice_aggregates_before_the_shuffle(spark, sample_dir):
     plan = _physical(reports.daily_revenue(spark, sample_dir))
     exchange = plan.index("Exchange hashpartitioning(_id")
     assert "partial_max_by" in plan[exchange:]
+
+
+@pytest.mark.parametrize("name, tables", [("overview_report", 3), ("customer_kpis", 2), ("ads_kpis", 2)])
+def test_one_version_choice_per_table_per_page(spark, sample_dir, name, tables):
+    plan = _physical(getattr(reports, name)(spark, sample_dir))
+    assert plan.count("partial_max_by") == tables
