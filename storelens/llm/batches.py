@@ -29,7 +29,9 @@ def column_slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE_ROWS) ->
             yield [column.to_pylist() for column in part.columns]
 
 
-def map_slices(frame: DataFrame, run: Callable[[Iterator[list[list]]], Iterator[tuple]], schema: str) -> DataFrame:
+def map_slices(
+    frame: DataFrame, run: Callable[[Iterator[list[list]]], Iterator[tuple]], schema: str, rows: int = SLICE_ROWS
+) -> DataFrame:
     """Apply a function to slices of rows inside the tasks.
 
     ``run`` is called once per task with an iterator over slices, each a list
@@ -38,7 +40,7 @@ def map_slices(frame: DataFrame, run: Callable[[Iterator[list[list]]], Iterator[
     kinds = to_arrow_schema(StructType.fromDDL(schema))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for made in run(column_slices(batches)):
+        for made in run(column_slices(batches, rows)):
             arrays = [pa.array(values, type=field.type) for values, field in zip(made, kinds, strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, names=kinds.names)
 
