@@ -331,3 +331,13 @@ def _near_members(
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The duplicate group of every document in the folder's ``documents``."""
     return duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def one_of_each_group(documents: DataFrame) -> DataFrame:
+    """The documents without their near copies, with all their columns.
+
+    The smallest ``doc_id`` of each group stays; documents without one stay too.
+    """
+    groups = duplicate_groups(documents)
+    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
