@@ -24,25 +24,27 @@ def connected_components(links: DataFrame) -> DataFrame:
         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         .distinct()
     )
-    before = None
-    while True:
-        state = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or state[0] == 0:
-            break
-        before = state
+    while not _settled(stars):
         stars = settle(_small_star(_large_star(stars)))
     nodes = stars.select(F.col("a").alias("node"), F.col("b").alias("component"))
     roots = stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return nodes.union(roots)
 
 
+def _settled(stars: DataFrame) -> bool:
+    """Whether every node points at one other, which points at none."""
+    ends = stars.selectExpr("a as node", "1 as out", "0 as in").union(stars.selectExpr("b", "0", "1"))
+    nodes = ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("in").alias("in"))
+    return nodes.where(F.col("out") + F.col("in") > 1).isEmpty()
+
+
 def _large_star(stars: DataFrame) -> DataFrame:
     """Each node's larger neighbours point at its smallest neighbour or itself."""
     both = stars.union(stars.select("b", "a"))
     least = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low"))
     least = least.select("node", F.least("node", "low").alias("low"))
     larger = stars.select(F.col("b").alias("node"), F.col("a").alias("other"))
-    return larger.join(least, "node").select(F.col("other").alias("a"), F.col("low").alias("b")).distinct()
+    return larger.join(least, "node").select(F.col("other").alias("a"), F.col("low").alias("b"))
 
 
 def _small_star(stars: DataFrame) -> DataFrame:

@@ -251,7 +251,8 @@ def duplicate_groups(documents: DataFrame) -> DataFrame:
     groups = connected_components(links)
 
     more = _verified(_apart(shared, groups, usable), known)
-    groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+    if not more.isEmpty():
+        groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
     named = profiles.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return named.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
