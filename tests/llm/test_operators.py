@@ -228,10 +228,13 @@ def test_secret_patterns_and_field(spark):
     rng = random.Random(8)
     hexes = ["".join(rng.choice("0123456789abcdef") for _ in range(40)) for _ in range(80)]
     rows = [(i, f'{sentence(rng, 9)} token = "{value}" {sentence(rng, 9)} 2024-05-{i % 28 + 1:02} x', "", 0) for i, value in enumerate(hexes)]
-    rows += [(100, f"ka token = <{'-'.join(hexes[0][i : i + 8] for i in range(0, 40, 8))}> lo", "", 0), (101, None, None, None), (102, f"AKIA{'A1' * 8} on 2024-05-01", "", 0)]
+    rows += [(101, None, None, None), (102, f"AKIA{'A1' * 8} on 2024-05-01", "", 0)]
     found = {row.doc_id: row.spans for row in secrets.scan_secrets(spark.createDataFrame(rows, DOCS)).collect()}
     assert [span.kind for span in found[0]] == ["assign", "hex"] and found[101] == []
-    assert [span.kind for span in found[102]] == ["access"] and [span.kind for span in found[100]] == ["model"]
+    assert [span.kind for span in found[102]] == ["access"]
+    field = secrets.fit([text for _, text, *_ in rows[:80]])
+    unseen = "-".join(hexes[0][i : i + 8] for i in range(0, 40, 8))  # no pattern matches it
+    assert secrets.find_secrets(f"ka token = <{unseen}> lo", field) == [("model", 11, 57)]
 
 
 def test_url_verdicts(spark):
