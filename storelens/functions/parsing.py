@@ -26,7 +26,10 @@ RATE = DecimalType(18, 6)
 # Accepted time text: date, 'T', time to the second, then 'Z' or +HHMM/-HHMM.
 TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ssXX"
 # A plain decimal number with an optional sign, as the sources write amounts.
-PLAIN_NUMBER = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+# ``\\z`` is the very end; ``$`` would also match before a final line break.
+PLAIN_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\\z"
+# The notation itself, since the parser also takes a lower-case t or z.
+TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{4})\\z"
 
 
 def _sql(c: str | Column) -> str:
@@ -61,7 +64,7 @@ def ts_literal(instant: datetime) -> Column:
 
 def parse_time_sql(c: str) -> str:
     pattern = TIME_PATTERN.replace("'", "\\'")
-    return f"try_to_timestamp({_sql(c)}, '{pattern}')"
+    return f"CASE WHEN {_sql(c)} RLIKE '{TIME_TEXT}' THEN try_to_timestamp({_sql(c)}, '{pattern}') END"
 
 
 def parse_time(c: str) -> Column:
@@ -124,12 +127,12 @@ def count_value_sql(c: str) -> str:
     c = _sql(c)
     return (
         f"CAST(CASE WHEN {_missing_sql(c)} THEN 0 "
-        f"ELSE CAST(try_cast({c} AS DECIMAL(38,10)) AS BIGINT) END AS BIGINT)"
+        f"ELSE try_cast(try_cast({c} AS DECIMAL(38,10)) AS BIGINT) END AS BIGINT)"
     )
 
 
 def count_value(c: str) -> Column:
-    """Count text to ``bigint``: null or empty is 0, else the integer."""
+    """Count text to ``bigint``: null or empty is 0, else the integer; NULL when too large."""
     return F.expr(count_value_sql(c))
 
 

@@ -96,9 +96,7 @@ def event_batches(events: DataFrame, batch_size: int = 1000, shards: int = 1) ->
     )
     items = F.col("_items")
     return grouped.select(
-        F.concat_ws("-", F.lpad(F.col("_bucket").cast("string"), 4, "0"), F.lpad(F.col("_batch").cast("string"), 6, "0")).alias(
-            "batch_id"
-        ),
+        F.format_string("%04d-%06d", F.col("_bucket").cast("bigint"), "_batch").alias("batch_id"),
         F.size(items).cast("int").alias("event_count"),
         F.transform(items, lambda x: x["event"]["event_id"]).alias("event_ids"),
         F.to_json(F.transform(items, lambda x: x["event"])).alias("payload"),

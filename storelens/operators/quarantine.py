@@ -42,7 +42,7 @@ def bad_number_sql(table: str) -> str:
 
 
 BAD_DATE_SQL = (
-    "NOT coalesce(date_start RLIKE '^[0-9]{4}-[0-9]{2}-[0-9]{2}$' "
+    "NOT coalesce(date_start RLIKE '^[0-9]{4}-[0-9]{2}-[0-9]{2}\\\\z' "
     "AND try_to_date(date_start, 'yyyy-MM-dd') IS NOT NULL, false)"
 )
 

@@ -63,16 +63,19 @@ def refund_activity(typed_orders: DataFrame) -> DataFrame:
     (the order's total on that refund landing).
 
     ``typed_orders`` are typed order rows with ``landed_at`` (every landing,
-    no version choice). Each order is reduced once, by a partial aggregate,
-    to its first paid landing and its first refund landing.
+    no version choice). An order may have been refunded before it was first
+    paid; only the first refund landing after that counts. Its first paid
+    landing is joined back to its refund landings, which are few.
     """
-    status = F.col("payment_status")
-    per_order = typed_orders.groupBy("order_id").agg(
-        F.min(F.when(status == F.lit("paid"), F.col("landed_at"))).alias("paid_at"),
-        F.min(F.when(status == F.lit("refunded"), F.col("landed_at"))).alias("refunded_at"),
-        F.min_by(F.col("total"), F.when(status == F.lit("refunded"), F.col("landed_at"))).alias("refunded_total"),
+    status, landed = F.col("payment_status"), F.col("landed_at")
+    refunded = typed_orders.where(status == "refunded").select("order_id", landed.alias("refunded_at"), "total")
+    paid = typed_orders.where(status == "paid").groupBy("order_id").agg(F.min(landed).alias("paid_at"))
+    refunds = (
+        refunded.join(paid, "order_id")
+        .where("paid_at < refunded_at")
+        .groupBy("order_id")
+        .agg(F.min("refunded_at").alias("refunded_at"), F.min_by("total", "refunded_at").alias("refunded_total"))
     )
-    refunds = per_order.where(F.col("paid_at") < F.col("refunded_at"))
     return refunds.groupBy(utc_date("refunded_at").alias("date")).agg(
         F.count(F.lit(1)).alias("refunds"), F.sum("refunded_total").cast(MONEY).alias("refunded_value")
     )

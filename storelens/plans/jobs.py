@@ -207,7 +207,9 @@ def refresh(
     if failures:
         raise failures[0]
     result = RefreshResult(rows=dict(outcomes))
-    if with_events:
+    if with_events and not result.rows.get("orders"):
+        result.rows["purchase_events"] = 0  # the kept table's events were emitted before
+    elif with_events:
         orders = read_table(spark, fs.join(warehouse_dir, "orders"), WAREHOUSE["orders"])
         events = purchase_events(orders, as_of)
         result.rows["purchase_events"] = write_outbox(spark, events, fs.join(warehouse_dir, "purchase_event_outbox"), batch_size)
@@ -236,19 +238,20 @@ def append_new_runs(spark: SparkSession, raw_orders: DataFrame, table_dir: str)
     table plus ``landed_at``, without deduplication. Returns the rows added.
 
     A run already present (its ``landed_at`` is in the table) is not
-    appended again, so rerunning on the same landing zone adds nothing; runs
-    are expected to land in time order. Runs are written in ``landed_at``
+    appended again, so rerunning on the same landing zone adds nothing. A run
+    that lands after later ones were appended is added too. Runs are written in ``landed_at``
     order within one append job.
     """
     rows = raw_orders.where(F.col("id").isNotNull())
     have = None
     if fs.exists(spark, table_dir):
         have = spark.read.parquet(table_dir).select("landed_at").distinct()
-        # Runs land in time order: only runs after the newest appended one can
-        # be new, and that range filter lets the scan skip older files.
-        newest = have.agg(F.max("landed_at")).first()[0]
-        if newest is not None:
-            rows = rows.where(F.col("landed_at") > F.lit(newest))
+        missing = rows.select("landed_at").distinct().join(have, "landed_at", "left_anti")
+        oldest = missing.agg(F.min("landed_at")).first()[0]
+        if oldest is None:
+            return 0
+        # The range filter lets the scan skip files before the oldest missing run.
+        rows = rows.where(F.col("landed_at") >= F.lit(oldest))
     typed = type_orders(rows, ORDER_COLUMNS, keep_landed_at=True)
     if have is not None:
         typed = typed.join(have, "landed_at", "left_anti").select(*ORDER_COLUMNS, "landed_at")

@@ -58,7 +58,7 @@ def products_table(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def ads_table(spark: SparkSession, landing_dir: str, as_of: AsOf = None, columns: list[str] | None = None) -> DataFrame:
-    return load_ad_insights(read_landed(spark, landing_dir, "ad_insights"), as_of, columns=columns)
+    return load_ad_insights(read_landed_or_empty(spark, landing_dir, "ad_insights"), as_of, columns=columns)
 
 
 REVENUE_COLUMNS = ["created_at", "payment_status", "total", "discount"]
