@@ -20,8 +20,9 @@ shingles, and the join rests on that bound:
   discards most unlike pairs before their shingles are compared.
 
 Blocks that hold more than two documents are not expanded into all pairs. One
-document of a block, its centre, is compared with the others first; only
-members that this leaves in different components are compared with each other.
+document of a block, its centre, is compared with the others first. Members that
+this leaves in other components are compared with their nearest neighbour in the
+block, and only those that are still apart then are all compared with each other.
 """
 
 from __future__ import annotations
@@ -250,9 +251,10 @@ def duplicate_groups(documents: DataFrame) -> DataFrame:
     links = _verified(_near(_stars(shared), usable), known).union(copies)
     groups = connected_components(links)
 
-    more = _verified(_apart(shared, groups, usable), known)
-    if not more.isEmpty():
-        groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+    for nearest in (True, False):
+        more = _verified(_apart(shared, groups, usable, nearest), known)
+        if not more.isEmpty():
+            groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
     named = profiles.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return named.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
@@ -270,9 +272,13 @@ def _stars(shared: DataFrame) -> DataFrame:
     return centred.where("doc_id <> centre").select(*ends).distinct()
 
 
-def _apart(shared: DataFrame, groups: DataFrame, profiles: DataFrame) -> DataFrame:
+def _apart(shared: DataFrame, groups: DataFrame, profiles: DataFrame, nearest: bool) -> DataFrame:
     """Near pairs that share a block but are still in different components.
 
+    With ``nearest``, only the nearest such partner of each member outside the
+    block's lowest component. Most of these pairs are similar and join their
+    components, which spares the pairs between them.
+
     The members of a block are split into chunks of about ``CHUNK`` documents,
     and each task compares the sketches of two chunks, so no block is gathered
     in one place and only pairs worth verifying leave the task.
@@ -295,7 +301,7 @@ def _apart(shared: DataFrame, groups: DataFrame, profiles: DataFrame) -> DataFra
             "key",
             F.least("chunk", "other").alias("one"),
             F.greatest("chunk", "other").alias("two"),
-            "chunk", "doc_id", "component", "n_shingles", "sketch",
+            "chunk", "doc_id", "component", (F.col("component") == F.col("low")).alias("lowest"), "n_shingles", "sketch",
         )
         .repartition("key", "one", "two")
         .sortWithinPartitions("key", "one", "two")
@@ -304,27 +310,39 @@ def _apart(shared: DataFrame, groups: DataFrame, profiles: DataFrame) -> DataFra
     def run(slices: Iterator[list[list]]) -> Iterator[tuple]:
         rows = (row for columns in slices for row in zip(*columns, strict=True))
         for (_, one, two), members in groupby(rows, key=lambda row: row[:3]):
-            chunk, ids, component, size, sketches = list(zip(*members, strict=True))[3:]
-            yield _near_members(one != two, *map(np.array, (chunk, ids, component, size)), sketches)
+            chunk, ids, component, lowest, size, sketches = list(zip(*members, strict=True))[3:]
+            seekers = np.flatnonzero(~np.array(lowest)) if nearest else None
+            yield _near_members(one != two, *map(np.array, (chunk, ids, component, size)), sketches, seekers)
 
     return map_slices(dealt, run, "a long, b long").distinct()
 
 
 def _near_members(
-    across: bool, chunk: np.ndarray, ids: np.ndarray, component: np.ndarray, size: np.ndarray, sketches: tuple
+    across: bool,
+    chunk: np.ndarray,
+    ids: np.ndarray,
+    component: np.ndarray,
+    size: np.ndarray,
+    sketches: tuple,
+    seekers: np.ndarray | None,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of members, of different chunks if ``across``, that may be similar."""
+    """Pairs of members, of different chunks if ``across``, that may be similar.
+
+    With ``seekers``, each of these members is paired with its nearest partner only.
+    """
     width = min(map(len, sketches))
     folded = np.stack([fold(sketch, width) for sketch in sketches]).view(np.uint64)
     found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
-    for i in range(len(ids) - 1):
-        rest = slice(i + 1, None)
+    for i in range(len(ids) - 1) if seekers is None else seekers:
+        rest = slice(i + 1 if seekers is None else 0, None)
         apart = np.bitwise_count(folded[rest] ^ folded[i]).sum(axis=1, dtype=np.int64)
         near = (apart <= (size[rest] + size[i]) // 9) & (component[rest] != component[i])
         near &= 100 * np.minimum(size[rest], size[i]) >= 80 * np.maximum(size[rest], size[i])
         if across:
             near &= chunk[rest] != chunk[i]
         others = ids[rest][near]
+        if seekers is not None and len(others):
+            others = others[np.lexsort((others, apart[near]))[:1]]
         found.append((np.minimum(others, ids[i]), np.maximum(others, ids[i])))
     return np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found])
 
