@@ -196,8 +196,9 @@ def _near(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Pairs whose shingle sets are similar, compared in full."""
-    pairs = settle(pairs)
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    # As a stored table the ids have a known size, so Spark can send a small one
+    # to the texts instead of shuffling all texts.
+    wanted = store(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "candidates")
 
     def shingled(slices: Iterator[list[list]]) -> Iterator[tuple]:
         for ids, texts in slices:
@@ -248,11 +249,14 @@ def duplicate_groups(documents: DataFrame) -> DataFrame:
         .select("key", "doc_id"),
         "blocks",
     )
-    links = _verified(_near(_stars(shared), usable), known).union(copies)
+    links = _verified(settle(_near(_stars(shared), usable)), known).union(copies)
     groups = connected_components(links)
 
     for nearest in (True, False):
-        more = _verified(_apart(shared, groups, usable, nearest), known)
+        pairs = settle(_apart(shared, groups, usable, nearest))
+        if pairs.isEmpty():
+            break
+        more = _verified(pairs, known)
         if not more.isEmpty():
             groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
     named = profiles.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -281,7 +285,8 @@ def _apart(shared: DataFrame, groups: DataFrame, profiles: DataFrame, nearest: b
 
     The members of a block are split into chunks of about ``CHUNK`` documents,
     and each task compares the sketches of two chunks, so no block is gathered
-    in one place and only pairs worth verifying leave the task.
+    in one place and only pairs worth verifying leave the task. Blocks of two
+    are left out: one of them was the other's centre.
     """
     by_key = Window.partitionBy("key")
     split = (
@@ -289,8 +294,9 @@ def _apart(shared: DataFrame, groups: DataFrame, profiles: DataFrame, nearest: b
         .withColumn("component", F.coalesce("component", "doc_id"))
         .withColumn("low", F.min("component").over(by_key))
         .withColumn("high", F.max("component").over(by_key))
-        .withColumn("chunks", F.ceil(F.count("*").over(by_key) / CHUNK).cast("int"))
-        .where("low <> high")
+        .withColumn("members", F.count("*").over(by_key))
+        .where("low <> high and members > 2")
+        .withColumn("chunks", F.ceil(F.col("members") / CHUNK).cast("int"))
         .withColumn("chunk", F.pmod(F.xxhash64("doc_id"), "chunks").cast("int"))
     )
     sides = profiles.select("doc_id", "n_shingles", "sketch").distinct()
