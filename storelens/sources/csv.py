@@ -11,9 +11,6 @@ produce the rows, never funnelled through one task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,14 +47,15 @@ def _header_line(columns: list[str]) -> str:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a folder of UTF-8 CSV files, each with the header line."""
-    header = _header_line(df.columns)
-
-    def with_header(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        yield pd.DataFrame({"value": [header]})
-        yield from batches
-
-    lines = csv_lines(df).mapInPandas(with_header, "value string")
-    lines.write.mode("errorifexists").option("encoding", "UTF-8").text(path)
+    header = F.lit(_header_line(df.columns))
+    # The lower 33 bits of this id count the rows of a task, and each task
+    # writes one file as long as no record limit splits it.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    lines = csv_lines(df).select(F.concat(F.when(first, F.concat(header, F.lit("\n"))).otherwise(""), "value").alias("value"))
+    options = {"encoding": "UTF-8", "maxRecordsPerFile": "0"}
+    lines.write.mode("errorifexists").options(**options).text(path)
+    if df.sparkSession.read.text(path).isEmpty():
+        df.sparkSession.range(1).select(header.alias("value")).write.mode("append").options(**options).text(path)
 
 
 CSV_READ_OPTIONS = {

@@ -8,12 +8,11 @@ current table, and readers never see one. Merging jobs keep side parts in
 the same version (for example the log of merged landing runs), so data and
 bookkeeping always change together.
 
-Within one run (one process), a table keeps only the newest version that
-run wrote: each commit removes the versions the same run committed before,
-so a stream or a sequence of merges does not pile up full copies of its
-state. Versions written by earlier runs are never removed here; that is a
-retention decision for the operator of the warehouse. A DataFrame read from
-a version this run later replaced must be used before the replacing commit.
+A commit removes nothing, so DataFrames read from earlier versions stay
+usable. ``VersionedTable.trim`` removes old versions that the same run (one
+process) committed; streams call it, so their micro-batches do not pile up full
+copies of the state. Versions written by earlier runs are never removed here;
+that is a retention decision for the operator of the warehouse.
 """
 
 from __future__ import annotations
@@ -94,16 +93,17 @@ class VersionedTable:
             fs.remove_own(self.spark, fs.join(self.path, _version_name(n)))
             return None
         fs.touch(self.spark, fs.join(self.path, _version_name(n), MARKER))
-        self._drop_own_older(n)
+        _COMMITTED_HERE.setdefault(self.path, []).append(n)
         return rows
 
-    def _drop_own_older(self, newest: int) -> None:
-        """Remove the versions this process committed before ``newest``."""
-        own = _COMMITTED_HERE.setdefault(self.path, [])
-        for old in own:
-            if old < newest:
-                fs.remove_own(self.spark, fs.join(self.path, _version_name(old)))
-        own[:] = [newest]
+    def trim(self, keep: int = 2) -> None:
+        """Remove the versions this process committed, but for its last ``keep``."""
+        if keep < 1:
+            raise ValueError("the current version must stay")
+        own = _COMMITTED_HERE.get(self.path, [])
+        for old in own[:-keep]:
+            fs.remove_own(self.spark, fs.join(self.path, _version_name(old)))
+        own[:] = own[-keep:]
 
 
 def replace_table(

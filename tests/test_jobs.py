@@ -14,6 +14,7 @@ from compare import diff, duck_connection
 from landing import write_runs, write_zone
 from storelens.plans import jobs, merges, reports
 from storelens.plans.report_sql import REFERENCE_SQL
+from storelens.sources.csv import read_csv_text, write_csv
 from storelens.sources.tables import VersionedTable, read_table, replace_table
 from storelens.streaming import jobs as streams
 
@@ -27,6 +28,18 @@ def test_replace_keeps_old_table_on_empty_result(spark, scratch):
     assert read_table(spark, path).count() == 0
 
 
+def test_earlier_result_stays_readable_until_trimmed(spark, scratch):
+    path = os.path.join(scratch, "t")
+    replace_table(spark, path, spark.range(1))
+    first = read_table(spark, path)
+    replace_table(spark, path, spark.range(2))
+    replace_table(spark, path, spark.range(3))
+    assert first.count() == 1
+    VersionedTable(spark, path).trim(keep=2)
+    assert sorted(name for name in os.listdir(path) if name.startswith("v=")) == ["v=00000002", "v=00000003"]
+    assert read_table(spark, path).count() == 3
+
+
 def test_uncommitted_version_is_invisible(spark, scratch):
     path = os.path.join(scratch, "t")
     replace_table(spark, path, spark.range(2))
@@ -213,6 +226,20 @@ def test_leads_csv_round_trip_keeps_spaces_quotes_and_accents(spark, scratch):
     assert '"","línea\nnueva@example.com"' in body
 
 
+@pytest.mark.parametrize("rows", [0, 6])
+def test_csv_files_have_one_header_under_a_record_limit(spark, scratch, rows):
+    path = os.path.join(scratch, "numbers")
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "2")
+    try:
+        write_csv(spark.range(0, rows, 1, 2), path)
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    files = [open(os.path.join(path, f), encoding="utf-8").read() for f in os.listdir(path) if f.startswith("part-")]
+    texts = [text for text in files if text]
+    assert texts and all(text.startswith("id\n") and text.count("id") == 1 for text in texts)
+    assert sorted(int(row["id"]) for row in read_csv_text(spark, path, ["id"]).collect()) == list(range(rows))
+
+
 def test_quarantine_lists_bad_records(spark, scratch):
     zone = write_zone(os.path.join(scratch, "zone"), {
         # made-up malformed records
@@ -270,14 +297,15 @@ def test_ad_spend_stream_replaces_restated_days_across_restarts(spark, scratch):
     assert {r["date"].isoformat(): str(r["spend"]) for r in got} == {"2024-06-10": "12.50", "2024-06-11": "3.00"}
 
 
-def test_a_run_keeps_only_its_newest_version(spark, run_zone, scratch):
+def test_a_stream_keeps_its_current_and_previous_version(spark, run_zone, scratch):
     work = os.path.join(scratch, "work")
     streams.orders_incremental_load(spark, run_zone, work, max_files_per_trigger=1)
     versions = [n for n in os.listdir(os.path.join(work, "table")) if n.startswith("v=")]
-    assert len(versions) == 1  # three micro-batches, one version left
+    assert sorted(versions) == ["v=00000002", "v=00000003"]  # of three micro-batches
     table = os.path.join(scratch, "t")
     replace_table(spark, table, spark.range(3))
     replace_table(spark, table, spark.range(4))
+    VersionedTable(spark, table).trim(keep=1)
     assert [n for n in os.listdir(table) if n.startswith("v=")] == ["v=00000002"]
     assert read_table(spark, table).count() == 4
 
