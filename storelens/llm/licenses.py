@@ -1,7 +1,8 @@
 """License scan: an exact set-similarity join of text lines with notice templates.
 
 A line matches a template when it holds at least ``CONTAINMENT`` of the
-template's distinct words. Template words are ordered by how many documents
+template's distinct words, among them those that name the license: short notices
+of different licenses share nearly all other words. Template words are ordered by how many documents
 hold them, rarest first, and three filters find every match without comparing
 all lines with all templates:
 
@@ -26,16 +27,16 @@ from storelens.llm.batches import read_table
 
 #: Phrases and their labels.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
-#: Notices and their labels.
+#: Labels, the words of a notice that no match may lack, and the notices.
 TEMPLATES = (
-    ("gpl", "licensed under the gnu general public license version"),
-    ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license"),
-    ("apache", "licensed under the apache license version 2 0"),
-    ("mit", "released under the mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("cc-by-nc", "licensed under cc by nc 4 0"),
-    ("cc-by-sa", "licensed under cc by sa 4 0"),
+    ("gpl", "gnu general", "licensed under the gnu general public license version"),
+    ("gpl", "gnu general", "you can redistribute it and or modify it under the terms of the gnu general public license"),
+    ("apache", "apache", "licensed under the apache license version 2 0"),
+    ("mit", "mit", "released under the mit license"),
+    ("mit", "", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("bsd", "", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("cc-by-nc", "nc", "licensed under cc by nc 4 0"),
+    ("cc-by-sa", "sa", "licensed under cc by sa 4 0"),
 )
 CONTAINMENT = 0.8
 #: Characters between words: ASCII other than digits and small letters.
@@ -59,14 +60,14 @@ def _places(words: Column, phrase: str) -> Column:
     return F.coalesce(found, F.array().cast("array<int>"))
 
 
-def _ordered_templates(documents: DataFrame) -> list[tuple[str, list[str], int]]:
-    """Each template's label, its words from the rarest on, and the words a match needs."""
-    known = sorted({word for _, text in TEMPLATES for word in text.split()})
+def _ordered_templates(documents: DataFrame) -> list[tuple[str, list[str], list[str], int]]:
+    """Each template's label, naming words, words from the rarest on, and the number that a match needs."""
+    known = sorted({word for *_, text in TEMPLATES for word in text.split()})
     words = documents.select(F.explode(F.split(_plain(F.col("text")), " ")).alias("word")).where(F.col("word").isin(known))
     # At most one row for each word of the templates comes back.
     counts = {row["word"]: row["n"] for row in words.groupBy("word").agg(F.count("*").alias("n")).collect()}
-    ordered = ((label, sorted(set(text.split()), key=lambda word: (counts.get(word, 0), word))) for label, text in TEMPLATES)
-    return [(label, words, ceil(CONTAINMENT * len(words))) for label, words in ordered]
+    ordered = ((label, names.split(), sorted(set(text.split()), key=lambda word: (counts.get(word, 0), word))) for label, names, text in TEMPLATES)
+    return [(label, names, words, ceil(CONTAINMENT * len(words))) for label, names, words in ordered]
 
 
 def template_matches(documents: DataFrame) -> DataFrame:
@@ -75,11 +76,11 @@ def template_matches(documents: DataFrame) -> DataFrame:
     ``text_key`` is a hash of the text, which tells apart rows that share a ``doc_id``.
     """
     prefixes = [
-        (label, words, need, place, word)
-        for label, words, need in _ordered_templates(documents)
+        (label, names, words, need, place, word)
+        for label, names, words, need in _ordered_templates(documents)
         for place, word in enumerate(words[: len(words) - need + 1])
     ]
-    schema = "label string, template array<string>, need int, place int, word string"
+    schema = "label string, names array<string>, template array<string>, need int, place int, word string"
     templates = documents.sparkSession.createDataFrame(prefixes, schema)
     starts = F.array(*map(F.lit, sorted({word for *_, word in prefixes})))
     text = F.col("text").cast("string")
@@ -92,7 +93,8 @@ def template_matches(documents: DataFrame) -> DataFrame:
     keyed = lines.withColumn("word", F.explode(F.array_intersect("words", starts)))
     common = F.size(F.array_intersect("template", "words"))
     near = keyed.join(templates, "word").where("size(words) >= need and size(template) - place >= need")
-    matched = near.where(common >= F.col("need")).withColumn("containment", common / F.size("template"))
+    named = F.size(F.array_except("names", "words")) == 0
+    matched = near.where(named & (common >= F.col("need"))).withColumn("containment", common / F.size("template"))
     return matched.groupBy("doc_id", "text_key", "label").agg(F.max("containment").alias("containment"))
 
 

@@ -261,6 +261,16 @@ def test_license_scan(spark):
     ]
 
 
+def test_license_notices_need_their_naming_words(spark):
+    lines = [
+        "Licensed under CC BY-NC 4.0.", "Licensed under CC BY-SA 4.0.", "Released under the Apache License",
+        "Licensed under the Mozilla Public License, version 2.0", "Released under the MIT.",
+    ]
+    docs = spark.createDataFrame([(i, line, "", 0) for i, line in enumerate(lines)], DOCS)
+    found = {row.doc_id: row.labels for row in licenses.scan_licenses(docs).collect()}
+    assert found == {0: "cc-by,cc-by-nc", 1: "cc-by,cc-by-sa", 2: "apache", 3: "", 4: "mit"}
+
+
 def test_empty_tables(spark, vocabulary):
     none = spark.createDataFrame([], DOCS)
     labels = spark.createDataFrame([], "doc_id long, quality int")
