@@ -1,15 +1,17 @@
-"""License scan: an exact set-similarity join of text lines with notice templates.
+"""License scan: an exact set-similarity join of text passages with notice templates.
 
-A line matches a template when it holds at least ``CONTAINMENT`` of the
+Passages are the lines of a text and, for notices that are wrapped, all runs of
+words across line breaks that are long enough for a template with one word in
+five that is not its own. A passage matches a template when it holds at least ``CONTAINMENT`` of the
 template's distinct words, among them those that name the license: short notices
 of different licenses share nearly all other words. Template words are ordered by how many documents
 hold them, rarest first, and three filters find every match without comparing
-all lines with all templates:
+all passages with all templates:
 
-* **Prefix.** A line that misses none of a template's rarest words but few
+* **Prefix.** A passage that misses none of a template's rarest words but few
   must hold one of the first ``words - needed + 1``.
-* **Length.** A line needs at least as many distinct words as the match does.
-* **Position.** A line whose first common word stands at some place in the
+* **Length.** A passage needs at least as many words as the match does.
+* **Position.** A passage whose first common word stands at some place in the
   template's order can share only the words from there on.
 
 Everything runs as built-in SQL functions. Named phrases, such as ``mit
@@ -60,14 +62,37 @@ def _places(words: Column, phrase: str) -> Column:
     return F.coalesce(found, F.array().cast("array<int>"))
 
 
-def _ordered_templates(documents: DataFrame) -> list[tuple[str, list[str], list[str], int]]:
-    """Each template's label, naming words, words from the rarest on, and the number that a match needs."""
+def _ordered_templates(documents: DataFrame) -> list[tuple[str, list[str], int, list[str], int]]:
+    """Each template's label, naming words, longest run of words across line breaks,
+    words from the rarest on, and the number of them that a match needs."""
     known = sorted({word for *_, text in TEMPLATES for word in text.split()})
     words = documents.select(F.explode(F.split(_plain(F.col("text")), " ")).alias("word")).where(F.col("word").isin(known))
     # At most one row for each word of the templates comes back.
     counts = {row["word"]: row["n"] for row in words.groupBy("word").agg(F.count("*").alias("n")).collect()}
-    ordered = ((label, names.split(), sorted(set(text.split()), key=lambda word: (counts.get(word, 0), word))) for label, names, text in TEMPLATES)
-    return [(label, names, words, ceil(CONTAINMENT * len(words))) for label, names, words in ordered]
+    found = []
+    for label, names, text in TEMPLATES:
+        ordered = sorted(set(text.split()), key=lambda word: (counts.get(word, 0), word))
+        found.append((label, names.split(), _run_words(text), ordered, ceil(CONTAINMENT * len(ordered))))
+    return found
+
+
+def _run_words(text: str) -> int:
+    """Words in the longest run across line breaks that is compared with the template."""
+    return int(len(text.split()) / CONTAINMENT)
+
+
+def _passages(text: Column) -> Column:
+    """The text's lines, and the words around each line break as far as a template reaches."""
+    reach = max(_run_words(template) for *_, template in TEMPLATES)
+    lines = F.filter(F.transform(F.split(text, "\n"), _plain), lambda line: line != "")
+    starts = F.transform(lines, lambda line: F.substring_index(line, " ", reach))
+
+    def around(line: Column, i: Column) -> Column:
+        after = F.substring_index(F.array_join(F.slice(starts, i + 2, reach), " "), " ", reach)
+        return F.struct(F.lit(True).alias("wrapped"), F.concat_ws(" ", F.substring_index(line, " ", -reach), after).alias("words"))
+
+    whole = F.transform(lines, lambda line: F.struct(F.lit(False).alias("wrapped"), line.alias("words")))
+    return F.concat(whole, F.slice(F.transform(lines, around), 1, F.greatest(F.size(lines) - 1, F.lit(0))))
 
 
 def template_matches(documents: DataFrame) -> DataFrame:
@@ -76,25 +101,32 @@ def template_matches(documents: DataFrame) -> DataFrame:
     ``text_key`` is a hash of the text, which tells apart rows that share a ``doc_id``.
     """
     prefixes = [
-        (label, names, words, need, place, word)
-        for label, names, words, need in _ordered_templates(documents)
+        (label, names, run, words, need, place, word)
+        for label, names, run, words, need in _ordered_templates(documents)
         for place, word in enumerate(words[: len(words) - need + 1])
     ]
-    schema = "label string, names array<string>, template array<string>, need int, place int, word string"
+    schema = "label string, names array<string>, run int, template array<string>, need int, place int, word string"
     templates = documents.sparkSession.createDataFrame(prefixes, schema)
     starts = F.array(*map(F.lit, sorted({word for *_, word in prefixes})))
     text = F.col("text").cast("string")
-    lines = (
+    passages = (
         documents.select("doc_id", text.alias("text"))
         .where(F.arrays_overlap(F.split(_plain(F.col("text")), " "), starts))
-        .select("doc_id", F.xxhash64("text").alias("text_key"), F.explode(F.split("text", "\n")).alias("line"))
-        .select("doc_id", "text_key", F.array_distinct(F.split(_plain(F.col("line")), " ")).alias("words"))
+        .select("doc_id", F.xxhash64("text").alias("text_key"), F.explode(_passages(F.col("text"))).alias("passage"))
+        .select("doc_id", "text_key", "passage.wrapped", F.split("passage.words", " ").alias("words"))
     )
-    keyed = lines.withColumn("word", F.explode(F.array_intersect("words", starts)))
-    common = F.size(F.array_intersect("template", "words"))
+    keyed = passages.withColumn("word", F.explode(F.array_intersect("words", starts)))
+
+    def common(words: Column) -> Column:
+        """Template words among the words, or 0 where a naming word is missing."""
+        return F.when(F.size(F.array_except("names", words)) == 0, F.size(F.array_intersect("template", words))).otherwise(0)
+
     near = keyed.join(templates, "word").where("size(words) >= need and size(template) - place >= need")
-    named = F.size(F.array_except("names", "words")) == 0
-    matched = near.where(named & (common >= F.col("need"))).withColumn("containment", common / F.size("template"))
+    near = near.where(common(F.col("words")) >= F.col("need"))
+    run = F.when(F.col("wrapped"), F.col("run")).otherwise(F.size("words"))
+    places = F.sequence(F.lit(1), F.greatest(F.size("words") - run + 1, F.lit(1)))
+    most = F.array_max(F.transform(places, lambda at: common(F.slice("words", at, run))))
+    matched = near.withColumn("most", most).where("most >= need").withColumn("containment", F.col("most") / F.size("template"))
     return matched.groupBy("doc_id", "text_key", "label").agg(F.max("containment").alias("containment"))
 
 

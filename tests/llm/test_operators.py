@@ -271,6 +271,15 @@ def test_license_notices_need_their_naming_words(spark):
     assert found == {0: "cc-by,cc-by-nc", 1: "cc-by,cc-by-sa", 2: "apache", 3: "", 4: "mit"}
 
 
+def test_license_notices_across_lines(spark):
+    header = "Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that"
+    narrow = "/* Permission is\n * hereby granted,\n *\n * free of charge, to\n * any person obtaining\n * a copy of this\n * software */"
+    far = f"Redistribution and use in source and binary\n{'other words ' * 20}\nforms with or without modification are permitted"
+    rows = [(i, f"one line\n{text}\nand one more", "", 0) for i, text in enumerate((header, narrow, far))]
+    found = {row.doc_id: row.labels for row in licenses.scan_licenses(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == {0: "bsd", 1: "mit", 2: ""}
+
+
 def test_empty_tables(spark, vocabulary):
     none = spark.createDataFrame([], DOCS)
     labels = spark.createDataFrame([], "doc_id long, quality int")
