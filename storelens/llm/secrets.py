@@ -7,20 +7,20 @@ token's shape, the words beside it and how the file looks, and Viterbi decoding
 picks the best tags. Its weights are fitted to the places that the patterns find in at
 most ``SAMPLE`` documents.
 
-Only tokens of eight characters or more with a digit can belong to a secret.
-All others are outside by definition, so decoding runs on the short stretches
-between them, whatever a text's length.
+Every token of a text is tagged. Most are outside a secret whatever the tags
+beside them are, which their scores show at once; only the tokens between those
+need Viterbi's steps. The tags are the same as those of a run over the whole text.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from storelens.llm.batches import map_slices, read_table
 
@@ -34,12 +34,18 @@ _ASSIGN = re.compile(
 _NAMES = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_TOKEN = re.compile(r"(?<!\S)(?=\S{8})[^\s0-9]*[0-9]\S*")
+#: Tokens end at spaces, quotes, brackets, commas, colons and equals signs, which may close one.
+_TOKEN = re.compile(r"""<?[^\s"'`,:;=()\[\]{}<>]+=*>?|=+""")
 _OUTSIDE, _BEGIN, _INSIDE = range(3)
-_PASSES = 8
+#: Rows of weights; features share them by hash. Row 0 stands for no feature and stays 0.
+_ROWS = 1 << 16
+#: The random field is fitted on runs of so many tokens, so many at a time.
+_RUN, _BATCH = 64, 256
+_PASSES, _LEAST_STEPS = 8, 300
+#: Tokens whose scores a task remembers.
+_REMEMBERED = 1 << 17
 
 Span = tuple[str, int, int]
-Stretch = list[tuple[int, int, list[str]]]
 
 
 def known_secrets(text: str) -> list[Span]:
@@ -71,37 +77,55 @@ def _shape(token: str) -> list[str]:
     ]
 
 
-def stretches(text: str) -> list[Stretch]:
-    """Runs of neighbouring tokens that may be secrets, each token with its place and features."""
-    matches = list(_TOKEN.finditer(text))
-    file = [f"file assigns {min(text.count(' = '), 3)}", f"file braces {'{' in text}"] if matches else []
-    found: list[Stretch] = []
-    end = -1
-    for match in matches:
-        before = text[max(0, match.start() - 40) : match.start()].split()[-2:]
-        after = text[match.end() : match.end() + 40].split()[:1]
-        beside = [f"before {i} {re.sub('[0-9]', '0', word.lower())[:12]}" for i, word in enumerate(reversed(before))]
-        features = _shape(match[0]) + beside + [f"after {word.lower()[:12]}" for word in after] + file + ["any"]
-        if end < 0 or text[end : match.start()].strip():
-            found.append([])
-        found[-1].append((match.start(), match.end(), features))
-        end = match.end()
-    return found
+def _rows(names: list[str]) -> list[int]:
+    return [1 + xxh3_64_intdigest(name) % (_ROWS - 1) for name in names]
 
 
-class RandomField:
-    """Feature weights for each tag, and weights of one tag after another."""
+def _token_rows(token: str) -> list[int]:
+    """Rows of a token's own six features, and of those it gives to the next token, the one after that and the one before."""
+    word = token.lower()
+    plain = re.sub("[0-9]", "0", word)[:12]
+    return _rows([*_shape(token), "any", f"before 0 {plain}", f"before 1 {plain}", f"after {word[:12]}"])
+
+
+def _file_rows(text: str) -> list[int]:
+    return _rows([f"file assigns {min(text.count(' = '), 3)}", f"file braces {'{' in text}"])
+
+
+class _TokenScores(dict):
+    """Four rows of scores by token, as bytes: its own, and what it adds to the tokens beside it."""
 
-    def __init__(self, weights: dict[str, list[float]], moves: list[list[float]]) -> None:
-        self.weights, self.moves = weights, np.array(moves)
+    def __init__(self, weights: np.ndarray) -> None:
+        self.weights = weights
 
-    def _scores(self, stretch: Stretch) -> np.ndarray:
-        none = [0.0, 0.0, 0.0]
-        return np.array([np.sum([self.weights.get(name, none) for name in features], axis=0) for *_, features in stretch])
+    def __missing__(self, token: str) -> bytes:
+        if len(self) >= _REMEMBERED:
+            self.clear()
+        rows = self.weights[_token_rows(token)]
+        self[token] = found = np.add.reduceat(rows, (0, 6, 7, 8)).tobytes()
+        return found
 
-    def decode(self, stretch: Stretch) -> list[int]:
-        """The best tags, by Viterbi's algorithm; the tags around the stretch are outside."""
-        scores = self._scores(stretch)
+
+class RandomField:
+    """Feature weights for each tag, and weights of one tag after another."""
+
+    def __init__(self, weights: np.ndarray, moves: np.ndarray) -> None:
+        self.weights, self.moves = weights, moves
+        self._known: _TokenScores | None = None
+
+    def scores(self, text: str, tokens: list[str]) -> np.ndarray:
+        """Each token's score for each tag."""
+        if self._known is None:
+            self._known = _TokenScores(self.weights)
+        parts = np.frombuffer(b"".join(map(self._known.__getitem__, tokens)), np.float32).reshape(-1, 4, 3)
+        scores = parts[:, 0] + self.weights[_file_rows(text)].sum(axis=0)
+        scores[1:] += parts[:-1, 1]
+        scores[2:] += parts[:-2, 2]
+        scores[:-1] += parts[1:, 3]
+        return scores
+
+    def best_tags(self, scores: np.ndarray) -> list[int]:
+        """The best tags by Viterbi's algorithm; the tags around the tokens are outside."""
         best, back = self.moves[_OUTSIDE] + scores[0], []
         for row in scores[1:]:
             paths = best[:, None] + self.moves
@@ -112,65 +136,118 @@ class RandomField:
             tags.append(int(origin[tags[-1]]))
         return tags[::-1]
 
-    def learn(self, stretch: Stretch, tags: list[int], rate: float) -> None:
-        """One gradient step on the log-likelihood of the tags, by the forward-backward algorithm."""
-        scores, count = self._scores(stretch), len(stretch)
-        ahead, behind = np.empty((count, 3)), np.empty((count, 3))
-        ahead[0], behind[-1] = self.moves[_OUTSIDE] + scores[0], self.moves[:, _OUTSIDE]
-        for i in range(1, count):
-            ahead[i] = np.logaddexp.reduce(ahead[i - 1][:, None] + self.moves, axis=0) + scores[i]
-            behind[-1 - i] = np.logaddexp.reduce(self.moves + scores[-i] + behind[-i], axis=1)
-        total = np.logaddexp.reduce(ahead[-1] + behind[-1])
-        wrong = -np.exp(ahead + behind - total)
-        wrong[np.arange(count), tags] += 1
-        steps = np.zeros((3, 3))
-        for i in range(1, count):
-            steps -= np.exp(ahead[i - 1][:, None] + self.moves + scores[i] + behind[i] - total)
-            steps[tags[i - 1], tags[i]] += 1
-        steps[_OUTSIDE] += wrong[0]
-        steps[:, _OUTSIDE] += wrong[-1]
-        self.moves[:] = np.maximum(self.moves + rate * steps, -20)
-        self.moves[_OUTSIDE, _INSIDE] = -20  # a secret has a beginning
-        for (*_, features), row in zip(stretch, wrong, strict=True):
-            for name in features:
-                self.weights[name] = [w + rate * (g - 1e-3 * w) for w, g in zip(self.weights.get(name, [0.0] * 3), row.tolist(), strict=True)]
+    def decode(self, scores: np.ndarray) -> dict[int, int]:
+        """The tags of ``best_tags`` other than outside, by place.
+
+        A token is surely outside if that tag gains over both others with the
+        least favourable tags beside it. Where the next token continued the
+        secret, it then begins one.
+        """
+        moves, sure = self.moves, np.ones(len(scores), bool)
+        turned = np.append(scores[1:, _BEGIN] - scores[1:, _INSIDE], np.inf)
+        for tag in (_BEGIN, _INSIDE):
+            before = (moves[:, _OUTSIDE] - moves[:, tag]).min()
+            after = (moves[_OUTSIDE, :_INSIDE] - moves[tag, :_INSIDE]).min()
+            cut = moves[_OUTSIDE, _BEGIN] - moves[tag, _INSIDE] + (moves[_BEGIN] - moves[_INSIDE]).min() + turned
+            sure &= scores[:, _OUTSIDE] - scores[:, tag] + before + np.minimum(after, cut) > 0
+        places = np.flatnonzero(~sure)
+        tags: dict[int, int] = {}
+        for run in np.split(places, np.flatnonzero(np.diff(places) > 1) + 1):
+            if len(run):
+                tags |= {at: tag for at, tag in zip(run.tolist(), self.best_tags(scores[run]), strict=True) if tag != _OUTSIDE}
+        return tags
+
+    def gradient(self, rows: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Gradients of the tags' log-likelihood, by the forward-backward algorithm over
+        many runs at once. ``tags`` also has the known tag before and after each run."""
+        scores = self.weights[rows].sum(axis=2)
+        scores[rows[:, :, 0] == 0] = (0, -50, -50)  # filled up
+        odds, moves, one = np.exp(scores - scores.max(axis=2, keepdims=True)), np.exp(self.moves), np.eye(3)
+        ahead, behind = np.empty_like(odds), np.empty_like(odds)
+        last, coming = one[tags[:, 0]], one[tags[:, -1]]
+        for i in range(_RUN):
+            last = (last @ moves) * odds[:, i]
+            ahead[:, i] = last = last / last.sum(axis=1, keepdims=True)
+            behind[:, -1 - i] = coming = coming @ moves.T
+            coming = coming * odds[:, -1 - i]
+            coming /= coming.sum(axis=1, keepdims=True)
+        chance = ahead * behind
+        wrong = one[tags[:, 1:-1]] - chance / chance.sum(axis=2, keepdims=True)
+        before = np.concatenate([one[tags[:, :1]], ahead], axis=1)
+        after = np.concatenate([odds * behind, one[tags[:, -1:]]], axis=1)
+        pairs = before[..., None] * moves * after[:, :, None]
+        pairs /= pairs.sum(axis=(2, 3), keepdims=True)
+        steps = np.einsum("rip,riq->pq", one[tags[:, :-1]], one[tags[:, 1:]]) - pairs.sum(axis=(0, 1))
+        flat, width = rows.ravel(), rows.shape[2]
+        slope = [np.bincount(flat, np.repeat(wrong[..., tag].ravel(), width), _ROWS) for tag in range(3)]
+        return np.stack(slope, axis=1).astype(np.float32), steps
+
+
+def _examples(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Feature rows and tags of all runs of tokens; the patterns' values are the secrets."""
+    known: dict[str, list[int]] = {}
+    all_rows, all_tags = [np.zeros((0, _RUN, 11), np.int32)], [np.zeros((0, _RUN + 2), np.int8)]
+    for text in texts:
+        matches = list(_TOKEN.finditer(text))
+        if not matches:
+            continue
+        own = np.array([known.get(m[0]) or known.setdefault(m[0], _token_rows(m[0])) for m in matches], np.int32)
+        runs = -(-len(own) // _RUN)
+        rows, tags = np.zeros((runs * _RUN, 11), np.int32), np.zeros(runs * _RUN + 2, np.int8)
+        rows[: len(own), :6], rows[: len(own), 9:] = own[:, :6], _file_rows(text)
+        rows[1 : len(own), 6], rows[2 : len(own), 7], rows[: len(own) - 1, 8] = own[:-1, 6], own[:-2, 7], own[1:, 8]
+        starts, ends = np.array([m.span() for m in matches]).T
+        for kind, start, end in known_secrets(text):
+            value = _ASSIGN.match(text, start).start(2) if kind == "assign" else start
+            inside = np.flatnonzero((starts < end) & (value < ends))
+            if len(inside) and not tags[inside + 1].any():
+                tags[inside + 1] = _INSIDE
+                tags[inside[0] + 1] = _BEGIN
+        all_rows.append(rows.reshape(runs, _RUN, 11))
+        all_tags.append(np.lib.stride_tricks.sliding_window_view(tags, _RUN + 2)[::_RUN])
+    return np.concatenate(all_rows), np.concatenate(all_tags)
 
 
 def fit(texts: list[str]) -> RandomField:
     """Fit the weights to the places that the patterns find in the texts."""
-    examples = []
-    for text in texts:
-        spans = known_secrets(text)
-        for stretch in stretches(text):
-            tags, last = [], None
-            for start, end, _ in stretch:
-                span = next((s for s in spans if s[1] < end and start < s[2]), None)
-                tags.append(_OUTSIDE if span is None else _INSIDE if span == last else _BEGIN)
-                last = span
-            examples.append((stretch, tags))
-    field = RandomField(defaultdict(lambda: [0.0] * 3), np.zeros((3, 3)).tolist())
-    field.moves[_OUTSIDE, _INSIDE] = -20
-    order = np.random.default_rng(5)
-    for turn in range(_PASSES):
-        for i in order.permutation(len(examples)).tolist():
-            field.learn(*examples[i], rate=0.2 / (1 + turn))
-    return RandomField(dict(field.weights), field.moves.tolist())
+    rows, tags = _examples(texts)
+    field = RandomField(np.zeros((_ROWS, 3), np.float32), np.zeros((3, 3)))
+    field.moves[_OUTSIDE, _INSIDE] = -20  # a secret has a beginning
+    squares, move_squares = np.full((_ROWS, 3), 1e-8, np.float32), np.full((3, 3), 1e-8)
+    order, batches = np.random.default_rng(5), -(-len(rows) // _BATCH)
+    for _ in range(max(_PASSES, -(-_LEAST_STEPS // batches)) if batches else 0):
+        for part in np.array_split(order.permutation(len(rows)), batches):
+            slope, steps = field.gradient(rows[part], tags[part])
+            slope[0] = steps[_OUTSIDE, _INSIDE] = 0
+            squares += slope**2
+            move_squares += steps**2
+            field.weights += 0.1 * slope / np.sqrt(squares)
+            field.moves += 0.1 * steps / np.sqrt(move_squares)
+    return field
+
+
+def _covered(text: str, start: int, end: int, known: list[Span]) -> bool:
+    """Whether the patterns' spans leave no letter or digit of the token."""
+    near = [(s, e) for _, s, e in known if s < end and start < e]
+    return bool(near) and not any(text[i].isalnum() and not any(s <= i < e for s, e in near) for i in range(start, end))
 
 
 def find_secrets(text: str, field: RandomField) -> list[Span]:
-    """All spans of a text, by place and then kind. The random field adds those
-    that no pattern touches."""
+    """All spans of a text, by place and then kind. The random field adds the
+    tokens that no pattern covers."""
     known = known_secrets(text)
+    tokens = _TOKEN.findall(text)
+    tags = field.decode(field.scores(text, tokens)) if tokens else {}
     added: list[Span] = []
-    for stretch in stretches(text):
-        if all(any(s < end and start < e for _, s, e in known) for start, end, _ in stretch):
+    last = -2
+    for at, match in enumerate(_TOKEN.finditer(text)) if tags else ():
+        if at not in tags or _covered(text, *match.span(), known):
             continue
-        for tag, (start, end, _) in zip(field.decode(stretch), stretch, strict=True):
-            if tag == _INSIDE and added:
-                added[-1] = ("model", added[-1][1], end)
-            elif tag != _OUTSIDE:
-                added.append(("model", start, end))
-    added = [span for span in added if not any(s < span[2] and span[1] < e for _, s, e in known)]
+        if tags[at] == _INSIDE and last == at - 1:
+            added[-1] = ("model", added[-1][1], match.end())
+        else:
+            added.append(("model", *match.span()))
+        last = at
     return sorted(known + added, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
@@ -183,13 +260,12 @@ def train(documents: DataFrame) -> RandomField:
     def run(slices: Iterator[list[list]]) -> Iterator[tuple]:
         texts = [text for _, text in sorted(row for columns in slices for row in zip(*columns, strict=True))]
         field = fit(texts)
-        names = ["", *field.weights]
-        yield names, [field.moves.ravel().tolist(), *field.weights.values()]
+        yield [field.weights.tobytes()], [field.moves.ravel().tolist()]
 
-    rows = map_slices(sample.select("doc_id", "text").coalesce(1), run, "name string, weights array<double>", rows=SAMPLE).collect()
-    weights = {row["name"]: row["weights"] for row in rows}
-    moves = weights.pop("", [0.0] * 9)
-    return RandomField(weights, np.reshape(moves, (3, 3)).tolist())
+    rows = map_slices(sample.select("doc_id", "text").coalesce(1), run, "weights binary, moves array<double>", rows=SAMPLE).collect()
+    if not rows:
+        return fit([])
+    return RandomField(np.frombuffer(rows[0]["weights"], np.float32).reshape(-1, 3), np.reshape(rows[0]["moves"], (3, 3)))
 
 
 def scan_secrets(documents: DataFrame) -> DataFrame:

@@ -237,6 +237,23 @@ def test_secret_patterns_and_field(spark):
     assert secrets.find_secrets(f"ka token = <{unseen}> lo", field) == [("model", 11, 57)]
 
 
+def test_secret_field_sees_every_token():
+    rng = random.Random(8)
+    letters, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789abcdef"
+    keys = ["".join(rng.choice(digits) for _ in range(40)) for _ in range(80)]
+    texts = [f'{sentence(rng, 9)} token = "{key}" {sentence(rng, 9)} 2024-05-{i % 28 + 1:02} x' for i, key in enumerate(keys)]
+    field = secrets.fit(texts)
+    no_digit = "".join(rng.choice(letters) for _ in range(40))  # made up, as all keys here
+    assert secrets.find_secrets(f"ka token = <{no_digit}> lo", field) == [("model", 11, 53)]
+    split = "-".join(keys[0][i : i + 8] for i in range(0, 40, 8))
+    compact = f'{{"accessKeyId":"AKIA{"A1" * 8}","secretAccessKey":"{split}"}}'
+    start = compact.index(split)
+    assert secrets.find_secrets(compact, field) == [("access", 16, 36), ("model", start, start + len(split))]
+    for text in (*texts[:20], compact):
+        scores = field.scores(text, secrets._TOKEN.findall(text))
+        assert field.decode(scores) == {at: tag for at, tag in enumerate(field.best_tags(scores)) if tag}
+
+
 def test_url_verdicts(spark):
     rows = [
         (1, "https://www.Example.org/es/5?x=1"), (2, "http://example.org/en/12"), (3, "https://a.com/fr/"), (4, "https://a.com/de/9#t"),
