@@ -5,13 +5,16 @@ the others, so a passage still matches where words were replaced. The seeds of
 the benchmark items are joined with those of the documents. Each hit fixes an
 alignment of a document with an item, and the words around it are compared one
 by one: an overlap counts from ``MIN_WORDS`` equal words on, of which at most
-one in five is replaced.
+one in five is replaced. Items too short for that need four fifths of their words.
+Where the seeds could miss such an item, it gets masks over its whole length.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +26,7 @@ from storelens.llm.batches import map_slices, read_table, store
 #: Word positions that each seed hashes.
 SEEDS = ((0, 1, 2, 4, 6, 7), (0, 1, 3, 4, 5, 7))
 _SPAN = 8
-#: Equal words that make an overlap; all words of shorter items.
+#: Equal words that make an overlap, or four fifths of a shorter item's words.
 MIN_WORDS = 13
 #: Bits of the filter of benchmark seeds that every task holds: half a megabyte.
 FILTER_BITS = 1 << 22
@@ -39,16 +42,44 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def needed(length: int) -> int:
+    """Equal words that an overlap with an item of so many words needs."""
+    return min(MIN_WORDS, -(-4 * length // 5))
+
+
+@cache
+def whole_masks(length: int) -> tuple[tuple[int, ...], ...]:
+    """Masks over all words of a short item, none where the seeds find every overlap.
+
+    Where ``n`` words may be replaced, the words are dealt into ``n + 2`` groups,
+    of which two always stay whole. Each mask hashes two groups.
+    """
+    spare = length - needed(length)
+    if length == 0 or needed(length) == MIN_WORDS:
+        return ()
+    seeds = [{at + offset for offset in seed} for at in range(length - _SPAN + 1) for seed in SEEDS]
+    if all(any(seed.isdisjoint(lost) for seed in seeds) for lost in combinations(range(length), spare)):
+        return ()
+    pairs = combinations(range(spare + 2), 2)
+    return tuple(tuple(i for i in range(length) if i % (spare + 2) in pair) for pair in pairs)
+
+
+def _masked(words: np.ndarray, number: int, mask: tuple[int, ...], span: int) -> np.ndarray:
+    count = max(0, len(words) - span + 1)
+    value = np.full(count, number, np.uint64)
+    for offset in mask:
+        value = (value ^ (value >> np.uint64(31))) * _ODD + words[offset : offset + count]
+    return (value ^ (value >> np.uint64(32))) * _ODD
+
+
 def seed_hashes(words: np.ndarray) -> list[np.ndarray]:
     """For each seed, its hash at every position of the words."""
-    count = max(0, len(words) - _SPAN + 1)
-    found = []
-    for number, seed in enumerate(SEEDS, 1):
-        value = np.full(count, number, np.uint64)
-        for offset in seed:
-            value = (value ^ (value >> np.uint64(31))) * _ODD + words[offset : offset + count]
-        found.append((value ^ (value >> np.uint64(32))) * _ODD)
-    return found
+    return [_masked(words, number, seed, _SPAN) for number, seed in enumerate(SEEDS, 1)]
+
+
+def whole_hashes(words: np.ndarray, length: int) -> list[np.ndarray]:
+    """For each mask of items of that length, its hash at every position of the words."""
+    return [_masked(words, 100 * length + number, mask, length) for number, mask in enumerate(whole_masks(length))]
 
 
 def _slots(hashes: np.ndarray) -> list[np.ndarray]:
@@ -57,7 +88,10 @@ def _slots(hashes: np.ndarray) -> list[np.ndarray]:
 
 def best_overlap(document: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int]:
     """``(equal words, start, end)`` in the item of the best overlap, where item
-    word ``i`` lies on document word ``i + shift`` and at most one word in five differs."""
+    word ``i`` lies on document word ``i + shift`` and at most one word in five differs.
+
+    The best is the one with most equal words after taking off four for each
+    other word or, where that has too few, the one with most equal words."""
     low, high = max(0, -shift), min(len(item), len(document) - shift)
     best, start, score, top = (0, low, low), low, 0, 0
     equal = document[low + shift : high + shift] == item[low:high]
@@ -68,22 +102,31 @@ def best_overlap(document: np.ndarray, item: np.ndarray, shift: int) -> tuple[in
             start, score = i + 1, 0
         elif score > top:
             top, best = score, (int(before[i + 1 - low] - before[start - low]), start, i + 1)
-    return best
+    if best[0] >= needed(len(item)) or before[-1] < needed(len(item)):
+        return best
+    sums = 5 * before - np.arange(len(before))  # no lower at the end of an overlap than at its start
+    starts = np.searchsorted(-np.minimum.accumulate(sums), -sums)
+    end = int((before - before[starts]).argmax())
+    start = int(starts[end])
+    return int(before[end] - before[start]), low + start + int(equal[start:].argmax()), low + end
 
 
 def _items(benchmark: DataFrame) -> DataFrame:
     def run(slices: Iterator[list[list]]) -> Iterator[tuple]:
         for ids, texts in slices:
             words = [word_hashes(text) for text in texts]
-            seeds = [np.concatenate(seed_hashes(own)).view(np.int64) for own in words]
-            yield ids, [own.view(np.int64) for own in words], seeds
+            hashes = [seed_hashes(own) + whole_hashes(own, len(own)) for own in words]
+            seeds = [np.concatenate(own).view(np.int64) for own in hashes]
+            places = [np.concatenate([np.arange(len(part)) for part in own]) for own in hashes]
+            yield ids, [own.view(np.int64) for own in words], seeds, places
 
     rows = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
-    return map_slices(rows, run, "item_id long, item array<long>, seeds array<long>")
+    return map_slices(rows, run, "item_id long, item array<long>, seeds array<long>, places array<long>")
 
 
-def _regions(documents: DataFrame, held: np.ndarray) -> DataFrame:
-    """Stretches of documents with seeds that the filter may hold."""
+def _regions(documents: DataFrame, held: np.ndarray, lengths: list[int]) -> DataFrame:
+    """Stretches of documents with seeds, or masks of items of the given lengths, that the filter may hold."""
+    edge = np.zeros(3, np.uint64)  # an item's replaced words may lie beyond the document's ends
 
     def run(slices: Iterator[list[list]]) -> Iterator[tuple]:
         for ids, texts in slices:
@@ -91,11 +134,13 @@ def _regions(documents: DataFrame, held: np.ndarray) -> DataFrame:
             for doc_id, text in zip(ids, texts, strict=True):
                 words = word_hashes(text)
                 places, seeds = [], []
-                for hashes in seed_hashes(words):
+                around = np.concatenate([edge, words, edge]) if len(words) else words
+                whole = [(hashes, -len(edge)) for length in lengths for hashes in whole_hashes(around, length)]
+                for hashes, begin in [(hashes, 0) for hashes in seed_hashes(words)] + whole:
                     hit = np.ones(len(hashes), bool)
                     for slot in _slots(hashes):
                         hit &= held[slot]
-                    places.append(np.flatnonzero(hit))
+                    places.append(np.flatnonzero(hit) + begin)
                     seeds.append(hashes[hit])
                 place, seed = np.concatenate(places), np.concatenate(seeds)
                 order = np.argsort(place, kind="stable")
@@ -116,13 +161,15 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     of each document with each benchmark item that it contains.
 
     ``n_words`` counts the equal words; the others give the overlap's place in
-    the document, in words. Null and empty texts overlap with nothing, as do
-    items of fewer than eight words. Rows that repeat an id count as one, and
+    the document, in words. Null and empty texts overlap with nothing. Rows that repeat an id count as one, and
     documents without an id are reported under a null one.
     """
     items = store(_items(benchmark), "benchmark-items")
-    seeds = items.select("item_id", F.posexplode("seeds").alias("at", "seed"), (F.size("seeds") / len(SEEDS)).alias("n"))
-    seeds = seeds.select("item_id", "seed", (F.col("at") % F.col("n")).cast("long").alias("item_place")).distinct()
+    seeds = items.select("item_id", F.explode(F.arrays_zip("seeds", "places")).alias("at"))
+    seeds = seeds.select("item_id", F.col("at.seeds").alias("seed"), F.col("at.places").alias("item_place")).distinct()
+    # At most one row for each length under MIN_WORDS * 5 / 4 comes back.
+    short = items.select(F.size("item").alias("n")).where(F.col("n") * 4 <= 5 * MIN_WORDS).distinct().collect()
+    lengths = sorted(row["n"] for row in short if whole_masks(row["n"]))
 
     def slots(slices: Iterator[list[list]]) -> Iterator[tuple]:
         for (hashes,) in slices:
@@ -131,7 +178,7 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     held = np.zeros(FILTER_BITS, bool)
     held[map_slices(seeds.select("seed"), slots, "slot long").distinct().toPandas()["slot"].to_numpy(np.int64)] = True
 
-    regions = store(_regions(documents, held), "benchmark-regions")
+    regions = store(_regions(documents, held, lengths), "benchmark-regions")
     hits = regions.select("doc_id", "first", F.explode(F.arrays_zip("places", "seeds")).alias("hit"))
     hits = hits.select("doc_id", "first", F.col("hit.places").alias("place"), F.col("hit.seeds").alias("seed"))
     aligned = hits.join(seeds, "seed").select("doc_id", "first", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
@@ -146,7 +193,7 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
             rows = []
             for doc_id, first, item_id, shift, words, item in zip(*columns, strict=True):
                 count, start, end = best_overlap(np.array(words), np.array(item), shift)
-                if count >= min(MIN_WORDS, len(item)):
+                if count >= needed(len(item)):
                     rows.append((doc_id, item_id, count, first + shift + start, first + shift + end))
             yield tuple(zip(*rows, strict=True)) if rows else ([], [], [], [], [])
 

@@ -176,6 +176,23 @@ def test_benchmark_overlaps_tolerate_replaced_words(spark):
     assert {row.doc_id for row in decontamination.decontaminate(docs, bench).collect()} == {11, 12, 13}
 
 
+def test_short_benchmark_items(spark):
+    rng = random.Random(7)
+    items = {length: [f"w{length}x{i}" for i in range(length)] for length in (2, 5, 7, 8, 10, 13, 15)}
+    rows, expected = [], set()
+    for length, words in items.items():
+        for lost in range(length // 5 + 2):
+            for _ in range(4):
+                gone = rng.sample(range(length), lost)
+                text = " ".join("other" if i in gone else word for i, word in enumerate(words))
+                rows.append((len(rows), text if len(rows) % 2 else f"ka lo {text} mi", "x", 0))
+                if lost <= length // 5:
+                    expected.add((len(rows) - 1, length))
+    bench = spark.createDataFrame([(length, " ".join(words)) for length, words in items.items()], "item_id long, text string")
+    found = decontamination.benchmark_overlaps(spark.createDataFrame(rows, DOCS), bench).collect()
+    assert {(row.doc_id, row.item_id) for row in found} == expected
+
+
 def test_quality_on_held_out_texts(spark):
     rng = random.Random(1)
     good = [(i, sentence(rng, 60), "x", 1) for i in range(300)]
