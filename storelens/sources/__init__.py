@@ -8,11 +8,11 @@ from storelens.sources.landing import (
     read_landed_optional,
     read_landed_or_empty,
 )
-from storelens.sources.tables import VersionedTable, append_rows, read_table, replace_table
+from storelens.sources.tables import ChangeTable, VersionedTable, read_table, replace_table
 
 __all__ = [
     "VersionedTable",
-    "append_rows",
+    "ChangeTable",
     "empty_landed",
     "landed_path",
     "read_landed",

@@ -13,6 +13,9 @@ usable. ``VersionedTable.trim`` removes old versions that the same run (one
 process) committed; streams call it, so their micro-batches do not pile up full
 copies of the state. Versions written by earlier runs are never removed here;
 that is a retention decision for the operator of the warehouse.
+
+State that merges and streams keep is stored as its changes instead, since it
+would be costly to write whole each time: see ``ChangeTable``.
 """
 
 from __future__ import annotations
@@ -125,15 +128,65 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     return VersionedTable(spark, path).read(DATA, schema)
 
 
-def append_rows(df: DataFrame, path: str, schema: StructType) -> None:
-    """Append typed rows to a plain Parquet table, creating it when absent.
+@dataclass(frozen=True)
+class Change:
+    """One committed change set of a ``ChangeTable``."""
+
+    number: int
+    base: bool  # replaces every change set before it
+    mark: int  # the caller's own number, such as a stream's batch id
 
-    Each append is one job whose files become visible together when the job
-    commits.
+
+@dataclass
+class ChangeTable:
+    """A table kept as the changes merged into it: ``<table>/change-00000001/<part>/``.
+
+    Merging writes one new folder and touches no earlier file, so it costs in
+    proportion to the new rows. Readers take all change sets together and pick
+    what counts, such as the latest version per key. A change set counts once
+    its entry in ``<table>/log/`` exists, which is made after all its parts are
+    written. ``compact`` writes a change set that stands for all before it;
+    call it when reading many small ones becomes slow. Folders that it makes
+    obsolete stay until the operator of the warehouse removes them.
     """
-    df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]).write.mode(
-        "append"
-    ).parquet(path)
+
+    spark: SparkSession
+    path: str
+
+    def changes(self) -> list[Change]:
+        """The change sets that count, oldest first."""
+        found: list[Change] = []
+        for name in fs.list_names(self.spark, fs.join(self.path, "log")):
+            number, kind, mark = name.split(".")
+            change = Change(int(number), kind == "base", int(mark))
+            found = [change] if change.base else [*found, change]
+        return found
+
+    def last_mark(self) -> int:
+        """The newest mark, or -1 when there is none."""
+        return max((change.mark for change in self.changes()), default=-1)
+
+    def read(self, part: str, schema: StructType | str | None = None) -> DataFrame | None:
+        """One part of all change sets; without any, None (or empty with ``schema``)."""
+        paths = [fs.join(self.path, f"change-{change.number:08d}", part) for change in self.changes()]
+        if not paths:
+            return None if schema is None else self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(*paths)
+
+    def append(self, parts: dict[str, DataFrame], mark: int = -1) -> None:
+        """Add a change set made of ``parts``."""
+        self._write(parts, "change", mark)
+
+    def compact(self, parts: dict[str, DataFrame]) -> None:
+        """Write ``parts``, made from all that ``read`` gives, as the new base."""
+        self._write(parts, "base", self.last_mark())
+
+    def _write(self, parts: dict[str, DataFrame], kind: str, mark: int) -> None:
+        taken = [int(name[7:]) for name in fs.list_names(self.spark, self.path) if name.startswith("change-")]
+        number = max(taken, default=0) + 1
+        for name, frame in parts.items():
+            frame.write.mode("errorifexists").parquet(fs.join(self.path, f"change-{number:08d}", name))
+        fs.touch(self.spark, fs.join(self.path, "log", f"{number:08d}.{kind}.{mark}"))
 
 
 def register_tables(spark: SparkSession, warehouse_dir: str, tables: list[str] | None = None) -> list[str]:

@@ -1,70 +1,43 @@
 """Daily paid revenue kept current with Structured Streaming state.
 
 Each order's current contribution to daily revenue (its landing time, its
-UTC day, whether it counts as paid revenue, its total and discount) lives in
-the streaming state store, keyed by order id. ``applyInPandasWithState``
-compares every micro-batch's newest landing of an order with the stored one
-and emits only the change: the old contribution subtracted and the new one
-added. The driver-side sink folds those few delta rows per day into the daily
-table. The state store updates incrementally and is checkpointed with the
-stream (use the RocksDB provider for large state, see
-``storelens.session``), so a micro-batch costs in proportion to its own
-size, not to the number of orders ever seen.
+creation time, whether it is paid, its total and discount) lives in the
+streaming state store, keyed by order id. ``applyInPandasWithState`` compares
+every micro-batch's newest landing of an order with the stored one and emits
+only the change: the old contribution subtracted and the new one added. The
+state store updates incrementally and is checkpointed with the stream (use the
+RocksDB provider for large state, see ``storelens.session``), so a micro-batch
+costs in proportion to its own size, not to the number of orders ever seen.
 
 Typing and the revenue rule run in the JVM before the stateful step; the
-Python function only compares landing times and writes delta rows.
+Python function only compares landing times and writes the changes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import datetime, timedelta
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import BooleanType, DecimalType, IntegerType, LongType, StructField, StructType
 
-from storelens.functions.parsing import MONEY, as_of_instant, epoch_micros
+from storelens.functions.parsing import MONEY
 from storelens.operators import merge as M
-from storelens.sources.tables import VersionedTable
 
-CONTRIBUTION = StructType(
-    [
-        StructField("landed_micros", LongType()),
-        StructField("day", IntegerType()),
-        StructField("counts", BooleanType()),
-        StructField("total", DecimalType(18, 2)),
-        StructField("discount", DecimalType(18, 2)),
-    ]
-)
+CONTRIBUTION = "landed long, created long, paid boolean, total decimal(18,2), discount decimal(18,2)"
+CHANGE = "created long, orders long, revenue decimal(18,2), discounts decimal(18,2)"
+CHANGE_COLUMNS = ["created", "orders", "revenue", "discounts"]
 
-DELTA = StructType(
-    [
-        StructField("day", IntegerType()),
-        StructField("d_orders", LongType()),
-        StructField("d_revenue", DecimalType(18, 2)),
-        StructField("d_discounts", DecimalType(18, 2)),
-    ]
-)
 
-
-def contribution_rows(raw: DataFrame, as_of: str | datetime | None = None, lookback_days: int = 365) -> DataFrame:
-    """Typed order rows reduced to what daily revenue needs: the landing time
-    (epoch microseconds), the UTC day number, whether the version counts as
-    paid revenue inside the lookback, its total and its discount."""
-    since = epoch_micros(as_of_instant(as_of) - timedelta(days=lookback_days))
-    typed = M.order_rows(raw)
-    created = F.col("created_at")
-    counts = (F.col("payment_status") == F.lit("paid")) & (
-        (F.unix_micros(created) >= F.lit(since)) | created.isNull()
-    )
-    return typed.select(
+def contribution_rows(raw: DataFrame) -> DataFrame:
+    """Typed order rows reduced to what daily revenue needs; times are epoch
+    microseconds."""
+    return M.order_rows(raw).select(
         "order_id",
-        F.unix_micros(M.LANDED).alias("landed_micros"),
-        F.floor(F.unix_seconds(created) / F.lit(86_400)).cast("int").alias("day"),
-        counts.alias("counts"),
+        F.unix_micros(M.LANDED).alias("landed"),
+        F.unix_micros("created_at").alias("created"),
+        F.coalesce(F.col("payment_status") == F.lit("paid"), F.lit(False)).alias("paid"),
         F.col("total").cast(MONEY).alias("total"),
         F.col("discount").cast(MONEY).alias("discount"),
     )
@@ -75,50 +48,28 @@ def contribution_changes(key: tuple, batches: Iterator[pd.DataFrame], state: Gro
     stored one, emit its old contribution negated and its new one, and store
     the new one. Older or equal landings change nothing."""
     rows = pd.concat(list(batches), ignore_index=True)
-    newest = rows.loc[rows["landed_micros"].idxmax()]
+    newest = rows.loc[rows["landed"].idxmax()]
     changes = []
     if state.exists:
-        landed, day, counts, total, discount = state.get
-        if int(newest["landed_micros"]) <= landed:
+        landed, created, paid, total, discount = state.get
+        if int(newest["landed"]) <= landed:
             return
-        if counts:
-            changes.append((day, -1, -total, -discount))
-    new_day = None if pd.isna(newest["day"]) else int(newest["day"])
-    if bool(newest["counts"]):
-        changes.append((new_day, 1, newest["total"], newest["discount"]))
-    state.update((int(newest["landed_micros"]), new_day, bool(newest["counts"]), newest["total"], newest["discount"]))
+        if paid:
+            changes.append((created, -1, -total, -discount))
+    created = None if pd.isna(newest["created"]) else int(newest["created"])
+    if bool(newest["paid"]):
+        changes.append((created, 1, newest["total"], newest["discount"]))
+    state.update((int(newest["landed"]), created, bool(newest["paid"]), newest["total"], newest["discount"]))
     if changes:
-        yield pd.DataFrame(changes, columns=[f.name for f in DELTA.fields]).astype({"day": "Int32"})
+        yield pd.DataFrame(changes, columns=CHANGE_COLUMNS).astype({"created": "Int64"})
 
 
-def revenue_changes(raw_stream: DataFrame, as_of: str | datetime | None = None) -> DataFrame:
-    """Streaming delta rows (day, order count, revenue, discounts) from a
-    stream of landed order records."""
-    return (
-        contribution_rows(raw_stream, as_of)
+def revenue_changes(raw_stream: DataFrame) -> DataFrame:
+    """Changes in daily revenue (creation time, order count, revenue and
+    discounts) from a stream of landed order records."""
+    changes = (
+        contribution_rows(raw_stream)
         .groupBy("order_id")
-        .applyInPandasWithState(
-            contribution_changes, DELTA, CONTRIBUTION, "append", GroupStateTimeout.NoTimeout
-        )
+        .applyInPandasWithState(contribution_changes, CHANGE, CONTRIBUTION, "append", GroupStateTimeout.NoTimeout)
     )
-
-
-def daily_sink(spark: SparkSession, table_dir: str):
-    """``foreachBatch`` handler folding a micro-batch's deltas into the daily
-    revenue table; a replayed batch id is skipped."""
-    target = VersionedTable(spark, table_dir)
-
-    def handle(deltas: DataFrame, batch_id: int) -> None:
-        done = target.read("batches")
-        if done is not None and batch_id <= int(done.agg(F.max("batch_id")).first()[0]):
-            return
-        per_day = deltas.groupBy(F.date_from_unix_date("day").alias("date")).agg(
-            F.sum("d_orders").alias("d_orders"),
-            F.sum("d_revenue").alias("d_revenue"),
-            F.sum("d_discounts").alias("d_discounts"),
-        )
-        daily = M.apply_revenue_deltas(target.read("daily"), per_day)
-        batches = spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"))
-        target.commit({"daily": daily, "batches": batches}, count_part="batches")
-
-    return handle
+    return changes.select(F.timestamp_micros("created").alias("created_at"), *M.FIGURES)

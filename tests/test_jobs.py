@@ -15,7 +15,7 @@ from landing import write_runs, write_zone
 from storelens.plans import jobs, merges, reports
 from storelens.plans.report_sql import REFERENCE_SQL
 from storelens.sources.csv import read_csv_text, write_csv
-from storelens.sources.tables import VersionedTable, read_table, replace_table
+from storelens.sources.tables import ChangeTable, VersionedTable, read_table, replace_table
 from storelens.streaming import jobs as streams
 
 
@@ -115,9 +115,9 @@ def test_order_upsert_any_grouping_equals_full_load(spark, run_zone, scratch, gr
     table = os.path.join(scratch, f"orders-{groups}")
     got = merges.order_upsert(spark, run_zone, table, groups=groups).collect()
     assert diff(got, _expected_orders(spark, run_zone)) == ""
-    version = VersionedTable(spark, table).current_version()
+    changes = ChangeTable(spark, table).changes()
     again = merges.order_upsert(spark, run_zone, table, groups=groups).collect()
-    assert VersionedTable(spark, table).current_version() == version
+    assert ChangeTable(spark, table).changes() == changes
     assert diff(again, got) == ""
 
 
@@ -150,14 +150,14 @@ def test_daily_revenue_state_store_matches_sample(spark, sample_dir, scratch):
 
 def test_replayed_batch_changes_nothing(spark, run_zone, scratch):
     table = os.path.join(scratch, "t")
-    handler = streams.orders_handler(spark, table)
+    handler = streams.table_handler(spark, table, "orders")
     batch = spark.read.schema(reports.read_landed(spark, run_zone, "shop_orders").schema).json(
         os.path.join(run_zone, "shop_orders")
     )
     handler(batch, 0)
-    v = VersionedTable(spark, table).current_version()
+    changes = ChangeTable(spark, table).changes()
     handler(batch, 0)
-    assert VersionedTable(spark, table).current_version() == v
+    assert ChangeTable(spark, table).changes() == changes and len(changes) == 1
 
 
 def test_purchase_stream_emits_each_order_once(spark, scratch):
@@ -171,6 +171,14 @@ def test_purchase_stream_emits_each_order_once(spark, scratch):
     assert len(again) == 2
     outbox = spark.read.parquet(os.path.join(work, "outbox")).collect()
     assert sorted(i for b in outbox for i in b["event_ids"]) == ["1", "2"]
+    # a later run repeats a known purchase; old event files are neither read nor changed
+    for name in os.listdir(os.path.join(work, "events")):
+        os.rename(os.path.join(work, "events", name), os.path.join(scratch, name))
+    write_runs(zone, "shop_orders", [*RUNS, ("2024-06-02T00:00:00Z", [
+        {"id": 2, "created_at": "2024-05-31T11:00:00-0300", "payment_status": "paid", "total": "20.005"},
+        {"id": 4, "created_at": "2024-06-01T11:00:00Z", "payment_status": "paid", "total": "1"},
+    ])])
+    assert [e["event_id"] for e in streams.purchase_event_stream(spark, zone, work).collect()] == ["4"]
 
 
 def test_checkout_upsert_deletes_completed_carts(spark, scratch):
@@ -297,17 +305,61 @@ def test_ad_spend_stream_replaces_restated_days_across_restarts(spark, scratch):
     assert {r["date"].isoformat(): str(r["spend"]) for r in got} == {"2024-06-10": "12.50", "2024-06-11": "3.00"}
 
 
-def test_a_stream_keeps_its_current_and_previous_version(spark, run_zone, scratch):
-    work = os.path.join(scratch, "work")
-    streams.orders_incremental_load(spark, run_zone, work, max_files_per_trigger=1)
-    versions = [n for n in os.listdir(os.path.join(work, "table")) if n.startswith("v=")]
-    assert sorted(versions) == ["v=00000002", "v=00000003"]  # of three micro-batches
-    table = os.path.join(scratch, "t")
-    replace_table(spark, table, spark.range(3))
-    replace_table(spark, table, spark.range(4))
-    VersionedTable(spark, table).trim(keep=1)
-    assert [n for n in os.listdir(table) if n.startswith("v=")] == ["v=00000002"]
-    assert read_table(spark, table).count() == 4
+def _files(folder: str) -> dict[str, float]:
+    found = [os.path.join(where, name) for where, _, names in os.walk(folder) for name in names]
+    return {path: os.stat(path).st_mtime_ns for path in found}
+
+
+def test_merges_and_streams_leave_earlier_files_untouched(spark, scratch):
+    zone, table, work = (os.path.join(scratch, name) for name in ("zone", "orders", "work"))
+    write_runs(zone, "shop_orders", RUNS[:2])
+    merges.order_upsert(spark, zone, table, groups=1)
+    streams.orders_incremental_load(spark, zone, work)
+    before = _files(table) | _files(os.path.join(work, "table"))
+    write_runs(zone, "shop_orders", RUNS)
+    merged = merges.order_upsert(spark, zone, table, groups=1)
+    streamed = streams.orders_incremental_load(spark, zone, work)
+    after = _files(table) | _files(os.path.join(work, "table"))
+    assert before.items() <= after.items() and len(before) < len(after)
+    expected = _expected_orders(spark, zone)
+    assert diff(merged.collect(), expected) == diff(streamed.collect(), expected) == ""
+
+
+def test_compaction_keeps_rows_and_marks(spark, run_zone, scratch):
+    table = os.path.join(scratch, "orders")
+    merges.order_upsert(spark, run_zone, table, groups=3)
+    merges.compact(spark, table, "orders")
+    assert [change.base for change in ChangeTable(spark, table).changes()] == [True]
+    assert diff(merges.published(spark, table, "orders").collect(), _expected_orders(spark, run_zone)) == ""
+    again = merges.order_upsert(spark, run_zone, table, groups=3)  # nothing left to merge
+    assert len(ChangeTable(spark, table).changes()) == 1 and again.count() == 3
+    marked = ChangeTable(spark, os.path.join(scratch, "marked"))
+    marked.append({"data": spark.range(2)}, mark=7)
+    marked.compact({"data": marked.read("data")})
+    assert marked.last_mark() == 7 and marked.read("data").count() == 2
+
+
+def test_unfinished_change_set_is_invisible(spark, scratch):
+    table = ChangeTable(spark, os.path.join(scratch, "t"))
+    table.append({"data": spark.range(2)})
+    spark.range(5).write.parquet(os.path.join(table.path, "change-00000002", "data"))  # a writer that stopped
+    assert table.read("data").count() == 2
+    table.append({"data": spark.range(3)})
+    assert table.read("data").count() == 5
+
+
+@pytest.mark.parametrize("state", ["table", "store"])
+def test_daily_revenue_follows_the_lookback_across_years(spark, scratch, state):
+    zone, work = os.path.join(scratch, "zone"), os.path.join(scratch, "work")
+    # made-up orders on both sides of a day that a later lookback cuts
+    times = ("2023-06-20T10:00:00Z", "2023-06-20T12:00:00Z", "2023-06-20T18:00:00Z", "2023-06-21T00:00:00Z", None)
+    orders = [{"id": i, "created_at": t, "payment_status": "paid", "total": f"{i + 1}"} for i, t in enumerate(times)]
+    runs = [("2023-07-01T00:00:00Z", orders), ("2024-06-20T08:00:00Z", [{**orders[2], "payment_status": "refunded"}])]
+    write_runs(zone, "shop_orders", runs[:1])
+    for as_of in ("2023-07-01T00:00:00Z", "2024-06-20T12:00:00Z", "2025-06-20T12:00:00Z"):
+        got = streams.daily_revenue_stream(spark, zone, work, as_of, state=state).collect()
+        assert diff(got, reports.daily_revenue(spark, zone, as_of).collect()) == ""
+        write_runs(zone, "shop_orders", runs)
 
 
 def test_reports_over_warehouse_tables_equal_reports_over_landed_records(spark, sample_dir, scratch):

@@ -31,6 +31,15 @@ def test_a_run_that_lands_late_is_merged_and_appended(spark, scratch):
         assert jobs.orders_append(spark, zone, history).count() == 2
 
 
+def test_a_run_that_gains_rows_is_merged_again(spark, scratch):
+    zone, table = os.path.join(scratch, "zone"), os.path.join(scratch, "table")
+    write_runs(zone, "shop_orders", [EARLY, LATER])
+    merges.order_upsert(spark, zone, table)
+    write_runs(zone, "shop_orders", [(EARLY[0], [*EARLY[1], {"id": 3, **ORDER}]), LATER])  # a page came late
+    merged = merges.order_upsert(spark, zone, table).collect()
+    assert diff(merged, reports.orders_table(spark, zone).collect()) == "" and len(merged) == 3
+
+
 def test_ad_windows_move_with_as_of(spark, scratch):
     days = ("2024-01-15", "2024-03-01", "2024-05-09")  # the last lies ahead at first
     run = ("2024-03-02T00:00:00Z", [{"campaign_id": "1", "date_start": day, "spend": "2"} for day in days])
