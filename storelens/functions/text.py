@@ -17,6 +17,12 @@ def strip_unicode_space(c: str | Column) -> Column:
     return F.regexp_replace(_col(c), r"(?U)^[\s\x{1C}-\x{1F}]+|[\s\x{1C}-\x{1F}]+$", "")
 
 
+def contact_email(c: str | Column) -> Column:
+    """An e-mail as contacts are compared by it: stripped and lower-cased; NULL
+    when nothing is left."""
+    return F.nullif(F.lower(strip_unicode_space(c)), F.lit(""))
+
+
 def email_hash(c: str | Column) -> Column:
     """Hex SHA-256 of a stripped, lower-cased e-mail, as ad platforms match it.
 

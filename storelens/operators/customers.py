@@ -9,12 +9,14 @@ of being sorted in one task.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.labels import SPEND_TIERS, spend_tier
 from storelens.functions.metrics import round_ratio, share_of
-from storelens.functions.parsing import MONEY, utc_date
+from storelens.functions.parsing import MONEY, as_of_instant, ts_literal, utc_date
 
 NEVER_BOUGHT = "Sin compras"
 ABANDONED_CART = "Carrito abandonado"
@@ -249,3 +251,33 @@ def repeat_purchase_distribution(paid: DataFrame) -> DataFrame:
         "bucket", "customers", "orders", "revenue",
         share_of("customers", F.sum("customers").over(Window.partitionBy())).alias("share_of_buyers"),
     )
+
+
+def purchase_retention(paid: DataFrame, as_of: str | datetime | None = None) -> DataFrame:
+    """Of the customers who first bought in a month, how many bought in each
+    later month, with their orders and revenue.
+
+    ``paid`` are paid orders of all times. They are reduced per customer and
+    month on the way to the shuffle, so the window that carries a customer's
+    first month sorts one row per month, also for a walk-in account.
+    """
+    counted = paid.where(
+        (F.col("customer_id") != F.lit("")) & (F.col("created_at") <= ts_literal(as_of_instant(as_of)))
+    )
+    day = utc_date("created_at")
+    months = counted.groupBy("customer_id", (F.year(day) * 12 + F.month(day) - 1).alias("month")).agg(
+        F.count("*").alias("orders"), F.sum("total").alias("revenue")
+    )
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    cohorts = months.withColumn("first", first).groupBy("first", (F.col("month") - F.col("first")).alias("month_number")).agg(
+        F.count("*").alias("buyers"), F.sum("orders").alias("orders"), F.sum("revenue").cast(MONEY).alias("revenue")
+    )
+    everyone = F.max("buyers").over(Window.partitionBy("first"))  # all of them bought in month 0
+    return cohorts.select(
+        F.format_string("%04d-%02d", F.floor(F.col("first") / 12).cast("int"), (F.col("first") % 12 + 1)).alias("cohort"),
+        F.col("month_number").cast("int").alias("month_number"),
+        "buyers",
+        F.col("orders").cast("bigint").alias("orders"),
+        "revenue",
+        share_of("buyers", everyone).alias("share"),
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.labels import STOCK_STATUSES, stock_badge, stock_status
@@ -28,6 +28,25 @@ def inventory_status(products: DataFrame, critical: int = 2, low: int = 4) -> Da
     )
 
 
+def stock_history(variants: DataFrame) -> DataFrame:
+    """Stock of each variant at every landing that holds it, and since when it
+    has been out: the first landing of the unbroken series of landings with
+    stock 0 that ends here.
+
+    ``variants`` holds a row per product, variant and landing; of repeated rows
+    the smallest stock counts. They are reduced before the shuffle. The windows
+    sort one variant's landings, which grow with time and not with the catalog.
+    """
+    landings = variants.groupBy("product_id", "variant_id", "landed_at").agg(F.min("stock").alias("stock"))
+    series = Window.partitionBy("product_id", "variant_id").orderBy("landed_at")
+    starts = (F.col("stock") == 0) & F.coalesce(F.lag("stock").over(series) != 0, F.lit(True))
+    marked = landings.withColumn("start", F.when(starts, F.col("landed_at")))
+    since = F.last("start", ignorenulls=True).over(series)
+    return marked.select(
+        "product_id", "variant_id", "landed_at", "stock", F.when(F.col("stock") == 0, since).alias("out_since")
+    )
+
+
 def by_name_then_stock(inventory: DataFrame) -> DataFrame:
     return inventory.orderBy("product_name", "stock", "product_id", "variant_id")
 

@@ -6,8 +6,8 @@ records are dropped, each key's current version (greatest ``landed_at``) is
 chosen, and fields are typed by the rules in ``storelens.functions``.
 
 Typing happens before the version choice, so the shuffle carries compact
-typed values and only the columns a caller asks for: every loader takes a
-``columns`` list, and Parquet scans read just the raw fields those need.
+typed values and only the columns a caller asks for: loaders take a ``columns``
+list, and Parquet scans read just the raw fields those need.
 """
 
 from __future__ import annotations
@@ -72,16 +72,18 @@ def type_orders(raw: DataFrame, columns: list[str] | None = None, keep_landed_at
 def load_orders(
     raw: DataFrame,
     as_of: str | datetime | None = None,
-    lookback_days: int = 365,
+    lookback_days: int | None = 365,
     columns: list[str] | None = None,
 ) -> DataFrame:
     """The typed orders table: current version per order id, created within
     ``lookback_days`` before ``as_of`` or with an unknown creation time (no
-    upper bound)."""
+    upper bound). Without ``lookback_days``, all orders."""
     columns = list(columns or ORDER_COLUMNS)
     needed = list(dict.fromkeys([*columns, "created_at"]))
     typed = _typed(raw, "shop_orders", ORDER_FIELDS, needed, ("id AS _id", "landed_at AS _landed_at"))
     current = latest_version(typed, ["_id"], "_landed_at")
+    if lookback_days is None:
+        return current.select(*columns)
     since = ts_literal(as_of_instant(as_of) - timedelta(days=lookback_days))
     kept = current.where((F.col("created_at") >= since) | F.col("created_at").isNull())
     return kept.select(*columns)
@@ -136,12 +138,14 @@ def type_checkouts(raw: DataFrame, keep_landed_at: bool = False) -> DataFrame:
     return typed.select(*CART_COLUMNS, "abandoned", *extra)
 
 
-def load_abandoned_carts(raw: DataFrame) -> DataFrame:
+def load_abandoned_carts(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The typed abandoned carts table: checkouts whose current version is
     unfinished and has a contact e-mail."""
-    typed = _typed(raw, "store_checkouts", CART_FIELDS, [*CART_COLUMNS[1:], "abandoned"], ("id AS _id", "landed_at"))
-    current = latest_version(typed, ["_id"], "landed_at")
-    return current.where("abandoned").selectExpr("CAST(_id AS STRING) AS checkout_id", *CART_COLUMNS[1:])
+    columns = list(columns or CART_COLUMNS)
+    payload = [c for c in columns if c != "checkout_id"]
+    typed = _typed(raw, "store_checkouts", CART_FIELDS, [*payload, "abandoned"], ("id AS _id", "landed_at"))
+    current = latest_version(typed, ["_id"], "landed_at").where("abandoned")
+    return current.selectExpr("CAST(_id AS STRING) AS checkout_id", *payload).select(*columns)
 
 
 def _explode_variants(current: DataFrame) -> DataFrame:
@@ -182,6 +186,14 @@ def load_checkouts(raw: DataFrame) -> DataFrame:
     return current.selectExpr("CAST(_id AS STRING) AS checkout_id", *columns)
 
 
+def landed_variants(raw: DataFrame) -> DataFrame:
+    """The stock of every variant in every landed product record, all versions
+    included; variants without an id are left out."""
+    rows = raw.where(loadable_sql("catalog_products")).selectExpr("id", "landed_at", "explode(variants) AS _v")
+    fields = [f"{PRODUCT_FIELDS[c]} AS {c}" for c in ("product_id", "variant_id", "stock")]
+    return rows.where("_v.id IS NOT NULL").selectExpr(*fields, "landed_at")
+
+
 def load_products(raw: DataFrame) -> DataFrame:
     """The typed products table: one row per variant of each product's current
     version."""

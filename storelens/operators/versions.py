@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.parsing import MONEY, utc_date
@@ -26,6 +26,17 @@ def latest_version(df: DataFrame, keys: list[str], order_col: str = "landed_at")
     return packed.selectExpr(*[f"`{k}`" for k in keys], *[f"_latest.`{c}` AS `{c}`" for c in payload])
 
 
+def versions_at(df: DataFrame, keys: list[str], times: dict[str, Column], order_col: str = "landed_at") -> DataFrame:
+    """Each key's current row as it stood at several times: per entry of
+    ``times``, a struct column of that name with the latest row landed by then,
+    NULL where there was none. All are chosen in one shuffle."""
+    payload = F.struct(*[c for c in df.columns if c not in keys])
+    landed = F.col(order_col)
+    return df.groupBy(*keys).agg(
+        *[F.max_by(payload, F.when(landed <= time, landed)).alias(name) for name, time in times.items()]
+    )
+
+
 def order_versions(raw_orders: DataFrame) -> DataFrame:
     """Audit of landed order records: per order id, how often it landed, how
     many distinct versions it had, its first and last landing, and its payment

@@ -10,8 +10,10 @@ back from storage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +36,7 @@ from storelens.operators.loads import (
 )
 from storelens.operators.quarantine import quarantine
 from storelens.plans.reports import campaign_leads as campaign_leads_query
-from storelens.plans.workspace import new_workspace
+from storelens.plans.workspace import new_workspace, run_stages
 from storelens.sources import fs
 from storelens.sources.csv import read_csv_text, write_csv
 from storelens.sources.landing import read_landed, read_landed_optional, read_landed_or_empty
@@ -177,35 +179,21 @@ def refresh(
     separate threads and Spark runs their jobs side by side; the first
     failure is raised after the others finish.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
-    stages = [
-        ("orders", lambda: load_orders(read_landed(spark, landing_dir, "shop_orders"), as_of), True),
-        ("products", lambda: load_products(read_landed(spark, landing_dir, "catalog_products")), True),
-        ("customers", lambda: load_customers(read_landed(spark, landing_dir, "shop_customers")), True),
-        ("abandoned_carts", lambda: load_abandoned_carts(read_landed_or_empty(spark, landing_dir, "store_checkouts")), False),
-    ]
+    stages = {
+        "orders": (lambda: load_orders(read_landed(spark, landing_dir, "shop_orders"), as_of), True),
+        "products": (lambda: load_products(read_landed(spark, landing_dir, "catalog_products")), True),
+        "customers": (lambda: load_customers(read_landed(spark, landing_dir, "shop_customers")), True),
+        "abandoned_carts": (lambda: load_abandoned_carts(read_landed_or_empty(spark, landing_dir, "store_checkouts")), False),
+    }
     if with_ads:
         raw_ads = read_landed_optional(spark, landing_dir, "ad_insights")
         if raw_ads is not None:
-            stages.append(("campaign_insights", lambda: load_ad_insights(raw_ads, as_of), True))
-
-    def run(stage) -> int:
-        table, build, skip_empty = stage
-        written = replace_table(spark, fs.join(warehouse_dir, table), build(), skip_empty=skip_empty)
-        return written if written is not None else 0
-
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        futures = [(stage[0], pool.submit(run, stage)) for stage in stages]
-        outcomes = {}
-        for table, future in futures:
-            try:
-                outcomes[table] = future.result()
-            except Exception as exc:
-                outcomes[table] = exc
-    failures = [v for v in outcomes.values() if isinstance(v, Exception)]
-    if failures:
-        raise failures[0]
+            stages["campaign_insights"] = (lambda: load_ad_insights(raw_ads, as_of), True)
+
+    def write(table: str, build: Callable[[], DataFrame], skip_empty: bool) -> int:
+        return replace_table(spark, fs.join(warehouse_dir, table), build(), skip_empty=skip_empty) or 0
+
+    outcomes = run_stages({table: partial(write, table, *stage) for table, stage in stages.items()}, parallel)
     result = RefreshResult(rows=dict(outcomes))
     if with_events and not result.rows.get("orders"):
         result.rows["purchase_events"] = 0  # the kept table's events were emitted before

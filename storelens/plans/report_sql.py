@@ -520,6 +520,71 @@ r AS (SELECT o.order_id, o.refunded_at,
 SELECT CAST(refunded_at AS DATE) AS date, count(*) AS refunds, CAST(sum(total) AS DECIMAL(18,2)) AS refunded_value
 FROM r GROUP BY 1"""
 
+
+
+def _contact(c: str) -> str:
+    return f"nullif(lower(regexp_replace({c}, '{_SPACE}', '', 'g')), '')"
+
+
+CART_RECOVERY = f"""WITH {ORDERS_CTE}, {CARTS_CTE},
+matches AS (
+    SELECT c.checkout_id, o.order_id, o.created_at, o.total FROM carts c JOIN paid o
+      ON {_contact('c.email')} = {_contact('o.customer_email')}
+     AND o.created_at >= c.created_at AND o.created_at <= {AS_OF}
+    QUALIFY row_number() OVER (PARTITION BY c.checkout_id ORDER BY o.created_at, CAST(o.order_id AS HUGEINT)) = 1
+)
+SELECT c.checkout_id, c.created_at AS cart_created_at, c.total AS cart_total,
+       m.order_id, m.created_at AS order_created_at, m.total AS order_total
+FROM carts c LEFT JOIN matches m USING (checkout_id)"""
+
+STOCK_HISTORY = f"""WITH landings AS (
+    SELECT CAST(p.id AS VARCHAR) AS product_id, CAST(u.v.id AS VARCHAR) AS variant_id, landed_at,
+           min({_count('u.v.stock')}) AS stock
+    FROM catalog_products p, unnest(p.variants) AS u(v)
+    WHERE p.id IS NOT NULL AND u.v.id IS NOT NULL AND NOT coalesce(list_bool_or(list_transform(coalesce(variants, []),
+          lambda v: NOT ({_ok('v.price')} AND {_ok('v.stock')}))), false)
+    GROUP BY 1, 2, 3
+)
+SELECT *, CASE WHEN stock = 0 THEN (
+    SELECT min(b.landed_at) FROM landings b
+    WHERE b.product_id = a.product_id AND b.variant_id = a.variant_id AND b.landed_at <= a.landed_at
+      AND b.landed_at > coalesce((
+          SELECT max(c.landed_at) FROM landings c WHERE c.product_id = a.product_id AND c.variant_id = a.variant_id
+             AND c.landed_at < a.landed_at AND c.stock <> 0), TIMESTAMPTZ '1900-01-01 00:00:00+00')) END AS out_since
+FROM landings a"""
+
+
+def _audience(name: str, at: str) -> str:
+    """CTE with the e-mails of leads who had not bought at a time."""
+    def landed(table: str) -> str:
+        return f"(SELECT * FROM {table} WHERE landed_at <= {at}::TIMESTAMP AT TIME ZONE 'UTC')"
+
+    orders = ORDERS_CTE.replace(AS_OF, at).replace("FROM shop_orders", f"FROM {landed('shop_orders')}").split("daily AS (")[0]
+    leads = LEADS_CTE.replace("FROM shop_customers", f"FROM {landed('shop_customers')}")
+    leads = leads.replace("FROM store_checkouts", f"FROM {landed('store_checkouts')}")
+    return f"""{name} AS (WITH {orders} {leads}
+        SELECT DISTINCT {_contact('email')} AS email FROM candidates WHERE {_contact('email')} IS NOT NULL
+        EXCEPT SELECT {_contact('customer_email')} FROM paid)"""
+
+
+AUDIENCE_SYNC = f"""WITH {_audience('was', "TIMESTAMP '2024-06-13 12:00:00'")}, {_audience('is_now', AS_OF)}
+SELECT sha256(coalesce(n.email, w.email)) AS email_hash, CASE WHEN w.email IS NULL THEN 'add' ELSE 'remove' END AS action
+FROM is_now n FULL JOIN was w ON n.email = w.email WHERE n.email IS NULL OR w.email IS NULL"""
+
+PURCHASE_RETENTION = f"""WITH {ORDERS_CTE},
+bought AS (
+    SELECT customer_id, total, date_trunc('month', created_at) AS month,
+           min(date_trunc('month', created_at)) OVER (PARTITION BY customer_id) AS first
+    FROM orders WHERE payment_status = 'paid' AND customer_id <> '' AND created_at <= {AS_OF}
+),
+cohorts AS (
+    SELECT first, date_diff('month', first, month) AS month_number, count(DISTINCT customer_id) AS buyers,
+           count(*) AS orders, CAST(sum(total) AS DECIMAL(18,2)) AS revenue FROM bought GROUP BY 1, 2
+)
+SELECT strftime(c.first, '%Y-%m') AS cohort, c.month_number, c.buyers, c.orders, c.revenue,
+       CAST(c.buyers AS DOUBLE) / z.buyers AS share
+FROM cohorts c JOIN cohorts z ON c.first = z.first AND z.month_number = 0"""
+
 # Query name -> reference SQL, for the queries that a SQL statement can state.
 REFERENCE_SQL = {
     "orders_load": ORDERS_LOAD,
@@ -587,4 +652,8 @@ REFERENCE_SQL = {
     "daily_revenue_by_currency": DAILY_REVENUE_BY_CURRENCY,
     "refund_activity": REFUND_ACTIVITY,
     "ad_spend_stream": DAILY_SPEND,
+    "cart_recovery": CART_RECOVERY,
+    "stock_history": STOCK_HISTORY,
+    "audience_sync": AUDIENCE_SYNC,
+    "purchase_retention": PURCHASE_RETENTION,
 }

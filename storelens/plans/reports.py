@@ -11,27 +11,34 @@ are presets of ``storelens.functions.periods``.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.functions.parsing import as_of_instant, ts_literal
 from storelens.operators import ads as ads_ops
 from storelens.operators import checkouts as checkout_ops
+from storelens.operators import contacts as contact_ops
 from storelens.operators import customers as cust_ops
 from storelens.operators import events as event_ops
 from storelens.operators import inventory as inv_ops
 from storelens.operators import overview as overview_ops
 from storelens.operators import revenue as rev_ops
 from storelens.operators.loads import (
+    landed_variants,
     load_abandoned_carts,
     load_ad_insights,
     load_checkouts,
     load_customers,
     load_orders,
     load_products,
+    type_checkouts,
+    type_customers,
+    type_orders,
 )
 from storelens.operators.versions import order_versions as order_versions_op
+from storelens.operators.versions import versions_at
 from storelens.sources.landing import read_landed, read_landed_or_empty
 
 AsOf = str | datetime | None
@@ -361,6 +368,71 @@ def campaign_roas_attribution(
     return ads_ops.highest_spend_first(ads_ops.campaign_roas_attribution(detail, sales))
 
 
+# ---------------------------------------------------------------- contacts
+
+
+def cart_recovery(spark: SparkSession, landing_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Abandoned carts with the contact's first paid order after each: which
+    were recovered, and which still deserve a reminder."""
+    raw = read_landed_or_empty(spark, landing_dir, "store_checkouts")
+    carts = load_abandoned_carts(raw, ["checkout_id", "created_at", "email", "total"])
+    columns = ["order_id", "created_at", "payment_status", "total", "customer_email"]
+    return contact_ops.cart_recovery(carts, rev_ops.paid_orders(orders_table(spark, landing_dir, as_of, columns)), as_of)
+
+
+def contact_groups(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Customer records grouped by contact: duplicates share an e-mail or phone."""
+    return contact_ops.contact_groups(customers_table(spark, landing_dir, ["customer_id", "email", "phone"]))
+
+
+def audience_sync(
+    spark: SparkSession, landing_dir: str, as_of: AsOf = None, last_sync: AsOf = "2024-06-13T12:00:00Z"
+) -> DataFrame:
+    """Changes to the ad platform's campaign audience since ``last_sync``: the
+    leads of that time and of ``as_of``, without those who had bought by then."""
+    instants = {"before": as_of_instant(last_sync), "now": as_of_instant(as_of)}
+    times = {name: ts_literal(instant) for name, instant in instants.items()}
+
+    def at_both(rows: DataFrame, key: str, email: str, holds: dict[str, Column]) -> DataFrame:
+        """One row per record and e-mail it had, with whether ``holds`` was true then."""
+        both = versions_at(rows, [key], times)
+        return both.select(F.inline(F.array(*[
+            F.struct(F.col(f"{t}.{email}").alias("email"), *[(F.lit(t == other) & holds[t]).alias(other) for other in times])
+            for t in times
+        ]))).where("before OR now")
+
+    customers = type_customers(read_landed(spark, landing_dir, "shop_customers"), ["customer_id", "email", "total_spent"], True)
+    unconverted = at_both(customers, "customer_id", "email", {t: F.col(f"{t}.total_spent") == 0 for t in times})
+    checkouts = type_checkouts(read_landed_or_empty(spark, landing_dir, "store_checkouts"), True)
+    checkouts = checkouts.select("checkout_id", "email", "abandoned", "landed_at")
+    carts = at_both(checkouts, "checkout_id", "email", {t: F.col(f"{t}.abandoned") for t in times})
+    columns = ["order_id", "created_at", "payment_status", "customer_email"]
+    orders = type_orders(read_landed(spark, landing_dir, "shop_orders"), columns, True)
+
+    def paid(t: str) -> Column:
+        created = F.col(f"{t}.created_at")
+        recent = created.isNull() | (created >= ts_literal(instants[t] - timedelta(days=365)))
+        return (F.col(f"{t}.payment_status") == F.lit(rev_ops.PAID)) & recent
+
+    buyers = at_both(orders, "order_id", "customer_email", {t: paid(t) for t in times})
+    return contact_ops.audience_changes(unconverted.unionByName(carts), buyers)
+
+
+def purchase_retention(spark: SparkSession, landing_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Buyers, orders and revenue of each month's new customers in every month since."""
+    columns = ["created_at", "payment_status", "total", "customer_id"]
+    orders = load_orders(read_landed(spark, landing_dir, "shop_orders"), lookback_days=None, columns=columns)
+    return cust_ops.purchase_retention(rev_ops.paid_orders(orders), as_of)
+
+
+# ---------------------------------------------------------------- stock over time
+
+
+def stock_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Stock of every variant at every landing run, with the start of each outage."""
+    return inv_ops.stock_history(landed_variants(read_landed(spark, landing_dir, "catalog_products")))
+
+
 # ---------------------------------------------------------------- overview
 
 

@@ -3,13 +3,17 @@
 Jobs that write tables, exports or checkpoints need a folder every executor
 can reach. When the caller passes none, a fresh folder is made under the
 cluster's shared checkpoint folder (``spark.checkpoint.dir``), one per call,
-so runs never overwrite each other.
+so runs never overwrite each other. ``run_stages`` submits jobs that do not
+depend on each other side by side.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -42,3 +46,11 @@ def shared_dir(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of ``name`` under the shared folder."""
     return fs.join(shared_dir(spark), "storelens", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def run_stages(stages: dict[str, Callable[[], Any]], parallel: int = 4) -> dict[str, Any]:
+    """Run independent stages from up to ``parallel`` threads and return their
+    results by name. The first failure is raised after the others finish."""
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = {name: pool.submit(stage) for name, stage in stages.items()}
+    return {name: future.result() for name, future in futures.items()}

@@ -29,6 +29,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
 
 
+def empty_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly under ``path`` that hold no bytes."""
+    fs, hpath = _fs_and_path(spark, path)
+    found = [status for status in fs.listStatus(hpath) if status.isFile() and status.getLen() == 0]
+    return sorted(name for name in (status.getPath().getName() for status in found) if name[0] not in "._")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, failing if it already exists."""
     fs, hpath = _fs_and_path(spark, path)

@@ -19,7 +19,7 @@ REPORTS = [
     "customer_spend_reconciliation", "customer_cohorts", "repeat_purchase_distribution", "checkout_conversion_daily", "inventory_status",
     "inventory_by_status", "inventory_kpis", "ads_detail", "ads_in_period", "daily_spend", "daily_roas",
     "roas_in_period", "ads_kpis", "campaign_summary", "campaign_roas_attribution", "overview_report",
-    "overview_alerts", "purchase_events",
+    "overview_alerts", "purchase_events", "cart_recovery", "stock_history", "audience_sync", "purchase_retention",
 ]
 
 
