@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 FREQUENT_ONE_IN = 1000
 
 
-def join_counted(rows: DataFrame, facts: DataFrame, key: str, count: str = "n") -> DataFrame:
+def join_counted(rows: DataFrame, facts: DataFrame, key: str | list[str], count: str = "n") -> DataFrame:
     """Inner join of ``rows`` with ``facts``, which holds each key once with the
     number of ``rows`` that have it as ``count``.
 
@@ -20,6 +20,7 @@ def join_counted(rows: DataFrame, facts: DataFrame, key: str, count: str = "n")
     """
     is_frequent = F.col(count) * FREQUENT_ONE_IN >= F.lit(rows.count())
     frequent = F.broadcast(facts.where(is_frequent))
-    near = rows.join(frequent, key)
-    far = rows.join(frequent.select(key), key, "left_anti").join(facts.where(~is_frequent), key)
+    keys = [key] if isinstance(key, str) else key
+    near = rows.join(frequent, keys)
+    far = rows.join(frequent.select(*keys), keys, "left_anti").join(facts.where(~is_frequent), keys)
     return near.unionByName(far)
