@@ -16,9 +16,9 @@ def _col(c: str | Column) -> Column:
 
 
 def money_label(c: str | Column, decimals: int = 0) -> Column:
-    """``$1,234`` (thousands separated, rounded half away from zero)."""
-    value = F.round(_col(c).cast("decimal(38,6)"), decimals)
-    return F.when(value.isNull(), F.lit(None)).otherwise(F.concat(F.lit("$"), F.format_number(value, decimals)))
+    """``$1,234`` (thousands separated, exact halves to the even number, as the
+    pages round them); below zero ``$-1,234``."""
+    return F.concat(F.lit("$"), F.format_number(_col(c).cast("double"), decimals))
 
 
 def change_label(c: str | Column) -> Column:

@@ -6,14 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.operators.skew import join_counted
-from storelens.plans.workspace import shared_dir
-
-
-def settle(frame: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them in the shared checkpoint folder,
-    so later steps neither repeat the work nor depend on one executor."""
-    shared_dir(frame.sparkSession)
-    return frame.checkpoint()
+from storelens.plans.workspace import settle
 
 
 def connected_components(links: DataFrame, hubs: bool = False) -> DataFrame:

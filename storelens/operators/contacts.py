@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from storelens.functions.parsing import as_of_instant, ts_literal
 from storelens.functions.text import contact_email
-from storelens.operators.components import connected_components, settle
+from storelens.operators.components import connected_components
 from storelens.operators.skew import join_counted
+from storelens.plans.workspace import settle
 
 HOUR = 3600
 

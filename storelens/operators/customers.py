@@ -103,6 +103,12 @@ def lead_candidates(unconverted: DataFrame, carts: DataFrame) -> DataFrame:
     return people.unionByName(abandoned)
 
 
+def lead_contacts(customers: DataFrame, carts: DataFrame) -> DataFrame:
+    """``lead_candidates`` reduced to e-mail, origin and cart value, for counting."""
+    people = customers.where(is_unconverted()).select("email", F.lit(NEVER_BOUGHT).alias("origen"), F.lit(0).cast(MONEY).alias("monto"))
+    return people.unionByName(carts.select("email", F.lit(ABANDONED_CART).alias("origen"), F.col("total").alias("monto")))
+
+
 def campaign_leads(candidates: DataFrame) -> DataFrame:
     """One lead per exact e-mail: a cart beats a never-buying customer, then
     the newest ``created_at`` (unknown last), then the smallest numeric id."""

@@ -13,14 +13,12 @@ from storelens.functions.parsing import MONEY
 
 def inventory_status(products: DataFrame, critical: int = 2, low: int = 4) -> DataFrame:
     """Published variants with price, stock, stock status and inventory value
-    (price times stock, negative when stock is)."""
+    (price times stock, negative when stock is). Of the columns that name the
+    variant, those present are kept."""
     price = F.round("price", 2).cast(MONEY)
+    names = ("product_id", "variant_id", "product_name", "variant_name", "sku")
     return products.where(F.col("published")).select(
-        "product_id",
-        "variant_id",
-        "product_name",
-        "variant_name",
-        "sku",
+        *[c for c in names if c in products.columns],
         price.alias("price"),
         "stock",
         stock_status("stock", critical, low).alias("stock_status"),

@@ -170,9 +170,14 @@ PRODUCT_FIELDS = {
 }
 
 
-def type_products(current: DataFrame) -> DataFrame:
+# What typed product columns need beside the raw column of their own name.
+PRODUCT_SOURCES = {"product_id": "id", "product_name": "name"}
+VARIANT_SOURCES = {"variant_id": "id", "sku": "sku", "variant_name": "values", "price": "price", "stock": "stock"}
+
+
+def type_products(current: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Variant rows of product records (one version per product expected)."""
-    return _explode_variants(current).selectExpr(*[f"{PRODUCT_FIELDS[c]} AS {c}" for c in PRODUCT_COLUMNS])
+    return _explode_variants(current).selectExpr(*[f"{PRODUCT_FIELDS[c]} AS {c}" for c in columns or PRODUCT_COLUMNS])
 
 
 def load_checkouts(raw: DataFrame) -> DataFrame:
@@ -194,11 +199,17 @@ def landed_variants(raw: DataFrame) -> DataFrame:
     return rows.where("_v.id IS NOT NULL").selectExpr(*fields, "landed_at")
 
 
-def load_products(raw: DataFrame) -> DataFrame:
+def load_products(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The typed products table: one row per variant of each product's current
-    version."""
-    current = latest_version(raw.where(loadable_sql("catalog_products")), ["id"], "landed_at")
-    return type_products(current)
+    version. Records and their variants are cut to what ``columns`` need before
+    the version choice."""
+    rows = raw.where(loadable_sql("catalog_products"))
+    if columns:
+        fields = [VARIANT_SOURCES[c] for c in columns if c in VARIANT_SOURCES] or ["id"]
+        slim = ", ".join(f"'{f}', v.`{f}`" for f in fields)
+        own = {PRODUCT_SOURCES.get(c, c) for c in columns if c not in VARIANT_SOURCES} - {"id"}
+        rows = rows.selectExpr("id", "landed_at", *sorted(own), f"transform(variants, v -> named_struct({slim})) AS variants")
+    return type_products(latest_version(rows, ["id"], "landed_at"), columns)
 
 
 AD_FIELDS = {

@@ -42,11 +42,13 @@ def order_versions(raw_orders: DataFrame) -> DataFrame:
     many distinct versions it had, its first and last landing, and its payment
     status at both ends.
 
-    Repeated rows are collapsed first (map-side), so the per-order step sees
-    one row per distinct version.
+    Repeated rows (those equal in id and ``landed_at``) are collapsed first
+    (map-side), so the per-order step sees one row per distinct version.
     """
     rows = raw_orders.where(F.col("id").isNotNull())
-    distinct_rows = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    distinct_rows = rows.groupBy("id", "landed_at").agg(
+        F.count(F.lit(1)).alias("_copies"), F.max("payment_status").alias("payment_status")
+    )
     per_order = distinct_rows.groupBy("id").agg(
         F.sum("_copies").cast("bigint").alias("landings"),
         F.count(F.lit(1)).cast("bigint").alias("versions"),

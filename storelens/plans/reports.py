@@ -37,8 +37,11 @@ from storelens.operators.loads import (
     type_customers,
     type_orders,
 )
+from storelens.operators.revenue_page import days_by_status
+from storelens.operators.revenue_page import revenue_page as page_of_revenue
 from storelens.operators.versions import order_versions as order_versions_op
 from storelens.operators.versions import versions_at
+from storelens.plans.workspace import settle
 from storelens.sources.landing import read_landed, read_landed_or_empty
 
 AsOf = str | datetime | None
@@ -55,13 +58,13 @@ def customers_table(spark: SparkSession, landing_dir: str, columns: list[str] |
     return load_customers(read_landed(spark, landing_dir, "shop_customers"), columns=columns)
 
 
-def carts_table(spark: SparkSession, landing_dir: str) -> DataFrame:
+def carts_table(spark: SparkSession, landing_dir: str, columns: list[str] | None = None) -> DataFrame:
     """Abandoned carts; empty when no checkouts were ever landed."""
-    return load_abandoned_carts(read_landed_or_empty(spark, landing_dir, "store_checkouts"))
+    return load_abandoned_carts(read_landed_or_empty(spark, landing_dir, "store_checkouts"), columns)
 
 
-def products_table(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return load_products(read_landed(spark, landing_dir, "catalog_products"))
+def products_table(spark: SparkSession, landing_dir: str, columns: list[str] | None = None) -> DataFrame:
+    return load_products(read_landed(spark, landing_dir, "catalog_products"), columns)
 
 
 def ads_table(spark: SparkSession, landing_dir: str, as_of: AsOf = None, columns: list[str] | None = None) -> DataFrame:
@@ -131,6 +134,12 @@ def revenue_kpis(spark: SparkSession, landing_dir: str, as_of: AsOf = None, pres
     return rev_ops.revenue_kpis(rev_ops.filter_period(_daily(spark, landing_dir, as_of), preset, as_of))
 
 
+def revenue_page(spark: SparkSession, landing_dir: str, as_of: AsOf = None, preset: str = "this_month") -> DataFrame:
+    """Everything the revenue page shows for a period, under the page's headings."""
+    days = settle(days_by_status(orders_table(spark, landing_dir, as_of, REVENUE_COLUMNS)))
+    return page_of_revenue(days, preset, as_of)
+
+
 def month_split(spark: SparkSession, landing_dir: str, as_of: AsOf = None) -> DataFrame:
     """Daily revenue rows of this month so far and of the whole previous month."""
     return rev_ops.month_split(_daily(spark, landing_dir, as_of), as_of).orderBy("date")
@@ -236,20 +245,25 @@ def campaign_leads(spark: SparkSession, landing_dir: str) -> DataFrame:
     return cust_ops.campaign_leads(lead_candidates(spark, landing_dir))
 
 
+def _lead_contacts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    customers = customers_table(spark, landing_dir, ["email", "total_spent"])
+    return cust_ops.lead_contacts(customers, carts_table(spark, landing_dir, ["email", "total"]))
+
+
 def lead_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Unique contacts, never-buying customers, carts and cart value."""
-    return cust_ops.lead_summary(lead_candidates(spark, landing_dir))
+    return cust_ops.lead_summary(_lead_contacts(spark, landing_dir))
 
 
 def unique_contacts_approx(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Approximate distinct contact e-mails among lead candidates."""
-    return cust_ops.unique_contacts_approx(lead_candidates(spark, landing_dir))
+    return cust_ops.unique_contacts_approx(_lead_contacts(spark, landing_dir))
 
 
 def customer_kpis(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Customer count, reported revenue, mean of tier averages, opportunities."""
     customers = customers_table(spark, landing_dir, ["email", "total_spent"])
-    return cust_ops.customer_kpis(customers, _cart_report(spark, landing_dir))
+    return cust_ops.customer_kpis(customers, carts_table(spark, landing_dir, ["checkout_id"]))
 
 
 def customer_spend_reconciliation(spark: SparkSession, landing_dir: str, as_of: AsOf = None) -> DataFrame:
@@ -286,6 +300,11 @@ def _inventory(spark: SparkSession, landing_dir: str) -> DataFrame:
     return inv_ops.inventory_status(products_table(spark, landing_dir))
 
 
+def _stock_figures(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """``_inventory`` without the columns that name the variant."""
+    return inv_ops.inventory_status(products_table(spark, landing_dir, ["published", "price", "stock"]))
+
+
 def inventory_status(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Published variants with stock status and value, by name then stock."""
     return inv_ops.by_name_then_stock(_inventory(spark, landing_dir))
@@ -298,7 +317,7 @@ def inventory_by_status(spark: SparkSession, landing_dir: str, statuses: list[st
 
 def inventory_kpis(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Published variant count, out-of-stock and critical counts, value."""
-    return inv_ops.inventory_kpis(_inventory(spark, landing_dir))
+    return inv_ops.inventory_kpis(_stock_figures(spark, landing_dir))
 
 
 # ---------------------------------------------------------------- ads
@@ -438,8 +457,8 @@ def stock_history(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def _overview(spark: SparkSession, landing_dir: str, as_of: AsOf) -> DataFrame:
     orders = orders_table(spark, landing_dir, as_of, ["created_at", "payment_status", "total"])
-    unconverted = _unconverted(spark, landing_dir)
-    return overview_ops.overview_figures(orders, _inventory(spark, landing_dir), unconverted, as_of)
+    unconverted = customers_table(spark, landing_dir, ["email", "total_spent"]).where(cust_ops.is_unconverted())
+    return overview_ops.overview_figures(orders, _stock_figures(spark, landing_dir), unconverted, as_of)
 
 
 def overview_report(spark: SparkSession, landing_dir: str, as_of: AsOf = None) -> DataFrame:

@@ -61,3 +61,30 @@ def test_version_choice_aggregates_before_the_shuffle(spark, sample_dir):
 def test_one_version_choice_per_table_per_page(spark, sample_dir, name, tables):
     plan = _physical(getattr(reports, name)(spark, sample_dir))
     assert plan.count("partial_max_by") == tables
+
+
+@pytest.mark.parametrize("name, unused", [
+    ("lead_summary", ["contact_name", "created_at", "orders_count AS"]), ("customer_kpis", ["contact_name", "currency"]),
+    ("inventory_kpis", ["name", "sku", "updated_at"]), ("overview_report", ["sku", "updated_at", "phone"]),
+])
+def test_only_used_columns_reach_the_version_shuffle(spark, sample_dir, name, unused):
+    plan = getattr(reports, name)(spark, sample_dir)._jdf.queryExecution().optimizedPlan().toString()
+    choices = re.findall(r"max_by\((.*?)\) AS _latest", plan)
+    assert choices and not [c for c in unused for choice in choices if re.search(rf"\b{c}\b", choice)]
+
+
+def _keys(rows, *columns):
+    return [tuple(row[c] for c in columns) for row in rows]
+
+
+def test_reports_come_in_their_order(spark, small_dir):
+    daily = _keys(reports.daily_revenue(spark, small_dir).collect(), "date")
+    assert daily == sorted(daily, key=lambda key: (key[0] is not None, key[0] or 0)) and len(daily) > 300
+    for name in ("ads_detail", "ads_in_period", "daily_revenue_in_period"):
+        days = _keys(getattr(reports, name)(spark, small_dir).collect(), "date")
+        assert days == sorted(days, reverse=True) and len(set(days)) > 5
+    stock = _keys(reports.inventory_by_status(spark, small_dir).collect(), "stock")
+    names = _keys(reports.inventory_status(spark, small_dir).collect(), "product_name", "stock")
+    assert stock == sorted(stock) and names == sorted(names) and len(stock) > 100
+    spend = _keys(reports.campaign_summary(spark, small_dir, preset="all").collect(), "spend")
+    assert spend == sorted(spend, reverse=True) and len(spend) > 1
