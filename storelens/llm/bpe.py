@@ -36,6 +36,7 @@ LEXICON_WORDS = 1 << 16
 #: Words that a task remembers before it forgets those not met since the last time.
 _REMEMBERED = 1 << 17
 _NEVER = 1 << 62
+_NO_ID = (1 << 30) - 1
 
 
 def _word_pattern(letter: str, number: str, space: str) -> str:
@@ -109,35 +110,96 @@ class Vocabulary:
         return ids
 
 
-class Encoder(dict):
-    """Maps words to their packed ids, remembering those that it has met."""
+class Merger:
+    """Merges many words side by side, a step at a time, as ``Vocabulary.merge``
+    does one by one. Longer words than ``WIDTH`` are left to that."""
+
+    WIDTH = 24
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._merge, self._letters = vocabulary.merge, np.array(vocabulary.letters, np.int64)
+        pairs = sorted((a << 32 | b, merge) for (a, b), merge in vocabulary.merges.items())
+        self._pairs, self._merges = np.array([*pairs, (_NEVER, _NEVER)], np.int64).T.copy()
+        letters = np.repeat(self._letters, 256) << 32 | np.tile(self._letters, 256)
+        self._first = self._found(letters)  # for every two bytes
+
+    def _found(self, pairs: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self._pairs, pairs)
+        return np.where(self._pairs[at] == pairs, self._merges[at], _NEVER)
+
+    def merge(self, words: list[bytes]) -> list[bytes]:
+        """Each word's ids as little-endian 32-bit integers."""
+        short = [word for word in words if len(word) <= self.WIDTH]
+        # A word takes about a kilobyte on the way.
+        done = (ids for start in range(0, len(short), 1 << 14) for ids in self._side_by_side(short[start : start + (1 << 14)]))
+        return [next(done) if len(word) <= self.WIDTH else np.array(self._merge(word), "<u4").tobytes() for word in words]
+
+    def _side_by_side(self, words: list[bytes]) -> list[bytes]:
+        # A row per word. Column 0 and the last two stay empty, so that every
+        # position has neighbours; merged positions are unlinked.
+        width = self.WIDTH + 3
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        columns = np.arange(width)
+        inside = (columns > 0) & (columns <= sizes[:, None])
+        letters = np.zeros(inside.shape, np.int64)
+        letters[inside] = np.frombuffer(b"".join(words), np.uint8)
+        ids = np.where(inside, self._letters[letters], _NO_ID)
+        ranks = np.full(inside.shape, _NEVER)
+        ranks[:, :-1] = np.where(inside[:, :-1] & inside[:, 1:], self._first[letters[:, :-1] << 8 | letters[:, 1:]], _NEVER)
+        after, before = np.tile(columns + 1, (len(words), 1)), np.tile(columns - 1, (len(words), 1))
+        rows = np.arange(len(words))
+        while len(rows):
+            at = ranks[rows].argmin(axis=1)  # of equal ranks the leftmost
+            best = ranks[rows, at]
+            more = best != _NEVER
+            rows, at, best = rows[more], at[more], best[more]
+            gone = after[rows, at]
+            right, left = after[rows, gone], before[rows, at]
+            merged = best & 0xFFFFFFFF
+            ids[rows, at], ids[rows, gone] = merged, _NO_ID
+            after[rows, at], before[rows, right] = right, at
+            ranks[rows, gone] = _NEVER
+            ranks[rows, at] = self._found(merged << 32 | ids[rows, right])
+            ranks[rows, left] = self._found(ids[rows, left] << 32 | merged)
+        kept = ids != _NO_ID
+        packed = ids[kept].astype("<u4").tobytes()
+        ends = (4 * np.cumsum(kept.sum(axis=1))).tolist()
+        return [packed[start:end] for start, end in zip([0, *ends], ends, strict=False)]
+
+
+class Encoder:
+    """Encodes texts, remembering the words that it has met."""
 
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon | None = None) -> None:
-        super().__init__()
-        self._vocabulary, self._lexicon = vocabulary, lexicon
+        self._vocabulary, self._lexicon, self._merger = vocabulary, lexicon, Merger(vocabulary)
+        self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
         special = sorted(vocabulary.special, key=len, reverse=True)
         self._special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
 
-    def __missing__(self, word: str) -> bytes:
-        found = self._older.get(word)
-        if found is None and self._lexicon:
-            found = self._lexicon.get(word.encode())
-        if found is None:
-            found = np.array(self._vocabulary.merge(word.encode()), "<u4").tobytes()
-        if len(self) >= _REMEMBERED:
-            self._older = dict(self)
-            self.clear()
-        self[word] = found
-        return found
-
-    def encode(self, text: str | None) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit integers."""
-        parts = self._special.split(text or "") if self._special else [text or ""]
-        return b"".join(
-            self._vocabulary.special[part].to_bytes(4, "little") if i % 2 else b"".join(map(self.__getitem__, split_words(part)))
-            for i, part in enumerate(parts)
-        )
+    def _learn(self, words: set[str]) -> None:
+        """Make sure that all of the words are known."""
+        if len(self._known) >= _REMEMBERED:
+            self._older, self._known = self._known, {}
+        new = words.difference(self._known)
+        known = new.intersection(self._older)
+        self._known.update(zip(known, map(self._older.__getitem__, known)))
+        new = list(new.difference(known))
+        coded = [word.encode() for word in new]
+        found = self._lexicon.find(coded) if self._lexicon and new else [None] * len(new)
+        merged = iter(self._merger.merge([code for code, ids in zip(coded, found, strict=True) if ids is None]))
+        self._known.update((word, next(merged) if ids is None else ids) for word, ids in zip(new, found, strict=True))
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers."""
+        parts = [self._special.split(text or "") if self._special else [text or ""] for text in texts]
+        words = [[part if i % 2 else split_words(part) for i, part in enumerate(own)] for own in parts]
+        self._learn(set().union(*(part for own in words for part in own[::2])))
+        known, special = self._known.__getitem__, self._vocabulary.special
+        return [
+            b"".join(special[part].to_bytes(4, "little") if i % 2 else b"".join(map(known, part)) for i, part in enumerate(own))
+            for own in words
+        ]
 
 
 def frequent_words(documents: DataFrame) -> list[str]:
@@ -188,7 +250,7 @@ def encode_documents(documents: DataFrame, vocabulary_path: str, keep_text: bool
     def run(slices: Iterator[list[list]]) -> Iterator[tuple]:
         encoder = _received(*files)
         for doc_ids, texts in slices:
-            packed = [encoder.encode(text) for text in texts]
+            packed = encoder.encode(texts)
             yield (doc_ids, packed, texts) if keep_text else (doc_ids, packed)
 
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

@@ -41,21 +41,18 @@ def compile_lexicon(entries: dict[bytes, list[int]]) -> bytes:
     close(0)
     root = (path[0][0], tuple(path[0][1]))
     rows = [*states, root]
-
-    starts, labels, targets, skipped = [0], bytearray(), [], []
-    for final, edges in rows:
+    keys, targets, skipped = [], [], []
+    for state, (final, edges) in enumerate(rows):
         before = int(final)
         for byte, target in edges:
-            labels.append(byte)
+            keys.append(state << 8 | byte)
             targets.append(target)
             skipped.append(before)
             before += sizes[target]
-        starts.append(len(labels))
     ids = [entries[word] for word in words]
     ends = [0, *accumulate(map(len, ids))]
-    numbers = [len(rows), len(labels), len(words), *starts, *(int(final) for final, _ in rows), *targets, *skipped, *ends]
-    flat = [i for own in ids for i in own]
-    return np.array([len(numbers) + len(flat), *numbers, *flat], np.uint32).tobytes() + bytes(labels)
+    parts = [int(final) for final, _ in rows], keys, targets, skipped, ends, [i for own in ids for i in own]
+    return np.array([*map(len, parts), *(number for part in parts for number in part)], np.uint32).tobytes()
 
 
 class Lexicon:
@@ -63,28 +60,34 @@ class Lexicon:
 
     def __init__(self, path: str) -> None:
         with open(path, "rb") as file:
-            self._data = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
-        view = memoryview(self._data)
-        size = int.from_bytes(view[:4], "little")
-        numbers = view[4 : 4 * (size + 1)].cast("I")
-        self._labels = 4 * (size + 1)
-        states, edges, words = numbers[:3]
-        parts = [3, *accumulate((states + 1, states, edges, edges, words + 1), initial=3)][1:]
-        self._starts, self._final, self._targets, self._skipped, self._ends = (
-            numbers[a:b] for a, b in zip(parts, parts[1:], strict=False)
+            data = np.frombuffer(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ), np.uint32)
+        cuts = np.cumsum([6, *data[:6]])
+        self._final, self._keys, self._targets, self._skipped, self._ends, self._ids = (
+            data[a:b] for a, b in zip(cuts, cuts[1:], strict=False)
         )
-        self._ids = numbers[parts[-1] :]
-        self._root = states - 1
 
-    def get(self, word: bytes) -> bytes | None:
-        """The word's ids as little-endian 32-bit integers, or None."""
-        state, rank = self._root, 0
-        find, labels = self._data.find, self._labels
-        for i in range(len(word)):
-            start, end = self._starts[state], self._starts[state + 1]
-            edge = find(word[i : i + 1], labels + start, labels + end) - labels
-            if edge < 0:
-                return None
-            rank += self._skipped[edge]
-            state = self._targets[edge]
-        return self._ids[self._ends[rank] : self._ends[rank + 1]].tobytes() if self._final[state] else None
+    def find(self, words: list[bytes]) -> list[bytes | None]:
+        """Each word's ids as little-endian 32-bit integers, or None. All words
+        take a step at a time together, until they end or leave the lexicon."""
+        text = np.frombuffer(b"".join(words) + b"\0", np.uint8)
+        ends = np.cumsum([len(word) for word in words])
+        at = np.concatenate([[0], ends[:-1]]).astype(np.int64)
+        state = np.full(len(words), len(self._final) - 1, np.uint32)
+        rank = np.zeros(len(words), np.int64)
+        going = np.flatnonzero(at < ends)
+        known = np.ones(len(words), bool)
+        while len(going):
+            wanted = state[going] << 8 | text[at[going]]
+            edge = np.minimum(np.searchsorted(self._keys, wanted), len(self._keys) - 1)
+            fits = self._keys[edge] == wanted
+            known[going[~fits]] = False
+            going, edge = going[fits], edge[fits]
+            state[going] = self._targets[edge]
+            rank[going] += self._skipped[edge]
+            at[going] += 1
+            going = going[at[going] < ends[going]]
+        known &= self._final[state] == 1
+        out: list[bytes | None] = [None] * len(words)
+        for i, r in zip(np.flatnonzero(known).tolist(), rank[known].tolist(), strict=True):
+            out[i] = self._ids[self._ends[r] : self._ends[r + 1]].tobytes()
+        return out
