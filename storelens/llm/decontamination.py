@@ -28,7 +28,7 @@ SEEDS = ((0, 1, 2, 4, 6, 7), (0, 1, 3, 4, 5, 7))
 _SPAN = 8
 #: Equal words that make an overlap, or four fifths of a shorter item's words.
 MIN_WORDS = 13
-#: Bits of the filter of benchmark seeds that every task holds: half a megabyte.
+#: Slots of the filters that every task holds, a byte each: 4 megabytes.
 FILTER_BITS = 1 << 22
 _PROBES = 3
 #: Words kept on either side of a document's hits.
@@ -64,22 +64,33 @@ def whole_masks(length: int) -> tuple[tuple[int, ...], ...]:
     return tuple(tuple(i for i in range(length) if i % (spare + 2) in pair) for pair in pairs)
 
 
-def _masked(words: np.ndarray, number: int, mask: tuple[int, ...], span: int) -> np.ndarray:
-    count = max(0, len(words) - span + 1)
-    value = np.full(count, number, np.uint64)
+def _masked(words: np.ndarray, number: int, mask: tuple[int, ...], places: np.ndarray | slice) -> np.ndarray:
+    value = np.full(1, number, np.uint64)
     for offset in mask:
-        value = (value ^ (value >> np.uint64(31))) * _ODD + words[offset : offset + count]
+        value = (value ^ (value >> np.uint64(31))) * _ODD + words[offset:][places]
     return (value ^ (value >> np.uint64(32))) * _ODD
 
 
 def seed_hashes(words: np.ndarray) -> list[np.ndarray]:
     """For each seed, its hash at every position of the words."""
-    return [_masked(words, number, seed, _SPAN) for number, seed in enumerate(SEEDS, 1)]
+    every = slice(max(0, len(words) - _SPAN + 1))
+    return [_masked(words, number, seed, every) for number, seed in enumerate(SEEDS, 1)]
 
 
-def whole_hashes(words: np.ndarray, length: int) -> list[np.ndarray]:
-    """For each mask of items of that length, its hash at every position of the words."""
-    return [_masked(words, 100 * length + number, mask, length) for number, mask in enumerate(whole_masks(length))]
+def whole_hashes(words: np.ndarray, length: int, places: np.ndarray) -> list[np.ndarray]:
+    """For each mask of items of that length, its hash at the given positions of the words."""
+    return [_masked(words, 100 * length + number, mask, places) for number, mask in enumerate(whole_masks(length))]
+
+
+def likely_places(words: np.ndarray, known: np.ndarray, lengths: list[int]) -> dict[int, np.ndarray]:
+    """Per length, where so many words in a row hold enough ``known`` ones for
+    an overlap with an item of that length. No other place can have one."""
+    counts = np.concatenate([[0], np.cumsum(known[_word_slots(words)])])
+    return {length: np.flatnonzero(counts[length:] - counts[:-length] >= needed(length)) for length in lengths}
+
+
+def _word_slots(words: np.ndarray) -> np.ndarray:
+    return (words & np.uint64(FILTER_BITS - 1)).astype(np.int64)
 
 
 def _slots(hashes: np.ndarray) -> list[np.ndarray]:
@@ -115,7 +126,7 @@ def _items(benchmark: DataFrame) -> DataFrame:
     def run(slices: Iterator[list[list]]) -> Iterator[tuple]:
         for ids, texts in slices:
             words = [word_hashes(text) for text in texts]
-            hashes = [seed_hashes(own) + whole_hashes(own, len(own)) for own in words]
+            hashes = [seed_hashes(own) + whole_hashes(own, len(own), np.zeros(1, np.int64)) for own in words]
             seeds = [np.concatenate(own).view(np.int64) for own in hashes]
             places = [np.concatenate([np.arange(len(part)) for part in own]) for own in hashes]
             yield ids, [own.view(np.int64) for own in words], seeds, places
@@ -124,8 +135,9 @@ def _items(benchmark: DataFrame) -> DataFrame:
     return map_slices(rows, run, "item_id long, item array<long>, seeds array<long>, places array<long>")
 
 
-def _regions(documents: DataFrame, held: np.ndarray, lengths: list[int]) -> DataFrame:
-    """Stretches of documents with seeds, or masks of items of the given lengths, that the filter may hold."""
+def _regions(documents: DataFrame, held: np.ndarray, known: np.ndarray, lengths: list[int]) -> DataFrame:
+    """Stretches of documents with seeds, or masks of items of the given lengths,
+    that the filter may hold. ``known`` is a filter of those items' words."""
     edge = np.zeros(3, np.uint64)  # an item's replaced words may lie beyond the document's ends
 
     def run(slices: Iterator[list[list]]) -> Iterator[tuple]:
@@ -135,12 +147,15 @@ def _regions(documents: DataFrame, held: np.ndarray, lengths: list[int]) -> Data
                 words = word_hashes(text)
                 places, seeds = [], []
                 around = np.concatenate([edge, words, edge]) if len(words) else words
-                whole = [(hashes, -len(edge)) for length in lengths for hashes in whole_hashes(around, length)]
-                for hashes, begin in [(hashes, 0) for hashes in seed_hashes(words)] + whole:
+                found = [(hashes, None) for hashes in seed_hashes(words)]
+                for length, likely in (likely_places(around, known, lengths) if lengths and len(words) else {}).items():
+                    if len(likely):
+                        found += [(hashes, likely - len(edge)) for hashes in whole_hashes(around, length, likely)]
+                for hashes, at in found:
                     hit = np.ones(len(hashes), bool)
                     for slot in _slots(hashes):
                         hit &= held[slot]
-                    places.append(np.flatnonzero(hit) + begin)
+                    places.append(np.flatnonzero(hit) if at is None else at[hit])
                     seeds.append(hashes[hit])
                 place, seed = np.concatenate(places), np.concatenate(seeds)
                 order = np.argsort(place, kind="stable")
@@ -178,7 +193,12 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     held = np.zeros(FILTER_BITS, bool)
     held[map_slices(seeds.select("seed"), slots, "slot long").distinct().toPandas()["slot"].to_numpy(np.int64)] = True
 
-    regions = store(_regions(documents, held, lengths), "benchmark-regions")
+    words = items.where(F.size("item").isin(lengths)).select(F.explode("item").alias("word"))
+    known = np.zeros(FILTER_BITS, bool)
+    slots_of_words = words.select(F.col("word").bitwiseAND(F.lit(FILTER_BITS - 1)).alias("slot")).distinct()
+    known[slots_of_words.toPandas()["slot"].to_numpy(np.int64)] = True
+
+    regions = store(_regions(documents, held, known, lengths), "benchmark-regions")
     hits = regions.select("doc_id", "first", F.explode(F.arrays_zip("places", "seeds")).alias("hit"))
     hits = hits.select("doc_id", "first", F.col("hit.places").alias("place"), F.col("hit.seeds").alias("seed"))
     aligned = hits.join(seeds, "seed").select("doc_id", "first", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
