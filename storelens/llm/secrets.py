@@ -5,7 +5,8 @@ long hexadecimal strings. The random field finds secrets that they miss. It tags
 tokens as beginning a secret, continuing one or lying outside, from each
 token's shape, the words beside it and how the file looks, and Viterbi decoding
 picks the best tags. Its weights are fitted to the places that the patterns find in at
-most ``SAMPLE`` documents.
+most ``SAMPLE`` documents, and to altered copies of these that no pattern matches:
+other names, other quotes, values cut into groups or of other characters.
 
 Every token of a text is tagged. Most are outside a secret whatever the tags
 beside them are, which their scores show at once; only the tokens between those
@@ -16,6 +17,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
+from random import Random
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,6 +45,12 @@ _ROWS = 1 << 16
 #: The random field is fitted on runs of so many tokens, so many at a time.
 _RUN, _BATCH = 64, 256
 _PASSES, _LEAST_STEPS = 8, 300
+#: Altered copies of each assignment, the text kept on either side, and names that they may have.
+_COPIES, _AROUND = 3, 200
+_OTHER_NAMES = ("pwd", "pass", "key", "auth", "credential", "private", "login", "pin", "clientSecret", "signingKeyId")
+#: What names of secrets contain; a token with one of these counts as such a name.
+_NAME_PART = re.compile("pass|pwd|secret|token|key|auth|cred|private|login|pin|sign|code")
+_LETTERS = "abcdefghijklmnopqrstuvwxyz"
 #: Tokens whose scores a task remembers.
 _REMEMBERED = 1 << 17
 
@@ -59,51 +68,103 @@ def known_secrets(text: str) -> list[Span]:
     return found
 
 
-def _shape(token: str) -> list[str]:
-    """A token's length, kinds of characters and variety."""
-    core = token.strip("\"'`,;:.()[]{}<>")
-    kinds = "".join(
-        name
-        for name, pattern in (("a", "[a-z]"), ("A", "[A-Z]"), ("0", "[0-9]"), ("-", "[-_+/=.]"), ("?", r"[^\w+/=.-]"))
-        if re.search(pattern, core)
-    )
-    turns = len(re.findall(r"[A-Za-z][0-9]|[0-9][A-Za-z]", core))
-    return [
-        f"length {min(len(core) // 4, 12)}",
-        f"kinds {kinds}",
-        f"turns {min(turns, 8)}",
-        f"variety {10 * len(set(core)) // max(1, len(core))}",
-        f"hex {re.fullmatch('[0-9a-f]+', core) is not None}",
-    ]
+class _Classes(dict):
+    """Each character's class: a lower-case, A upper-case, 0 digit, - joining, w other word character, ? the rest."""
+
+    def __missing__(self, code: int) -> str:
+        character = chr(code)
+        if character in "-_+/=.":
+            found = "-"
+        elif character.isascii() and character.isalnum():
+            found = "0" if character.isdigit() else "a" if character.islower() else "A"
+        else:
+            found = "w" if character.isalnum() else "?"
+        self[code] = found
+        return found
+
+
+_CLASSES = _Classes()
+_DIGITS = dict.fromkeys(range(ord("0"), ord("9") + 1), "0")
+_NAME_FEATURE = "name"
+_EDGES = "\"'`,;:.()[]{}<>"
+
+
+def _shape(token: str) -> tuple[str, bool, bool, int]:
+    """A token's character classes, whether it is hexadecimal or names a secret, and its variety."""
+    core = token.strip(_EDGES)
+    is_hex = bool(core) and not core.strip("0123456789abcdef")
+    is_name = core.isalpha() and bool(_NAME_PART.search(core[:12].lower()))
+    return core.translate(_CLASSES), is_hex, is_name, 10 * len(set(core)) // max(1, len(core))
 
 
 def _rows(names: list[str]) -> list[int]:
     return [1 + xxh3_64_intdigest(name) % (_ROWS - 1) for name in names]
 
 
+@lru_cache(maxsize=1 << 16)
+def _shape_rows(shape: tuple[str, bool, bool, int]) -> tuple[int, ...]:
+    """Rows of a token's own six features."""
+    classes, is_hex, is_name, variety = shape
+    turns = len(re.findall("[aA]0|0[aA]", classes))
+    kinds = "".join(sorted(set(classes) - {"w"}))
+    return tuple(_rows([
+        f"length {min(len(classes) // 4, 12)}", f"kinds {kinds}", f"turns {min(turns, 8)}", f"variety {variety}", _NAME_FEATURE if is_name else f"hex {is_hex}", "any",
+    ]))
+
+
+def _context_rows(token: str) -> list[int]:
+    """Rows of the features that a token gives to the next token, the one after that and the one before."""
+    word = token[:12].lower()
+    plain = "a name of secrets" if _NAME_PART.search(word) else word.translate(_DIGITS)
+    return _rows([f"before 0 {plain}", f"before 1 {plain}", f"after {word}"])
+
+
 def _token_rows(token: str) -> list[int]:
-    """Rows of a token's own six features, and of those it gives to the next token, the one after that and the one before."""
-    word = token.lower()
-    plain = re.sub("[0-9]", "0", word)[:12]
-    return _rows([*_shape(token), "any", f"before 0 {plain}", f"before 1 {plain}", f"after {word[:12]}"])
+    return [*_shape_rows(_shape(token)), *_context_rows(token)]
 
 
 def _file_rows(text: str) -> list[int]:
     return _rows([f"file assigns {min(text.count(' = '), 3)}", f"file braces {'{' in text}"])
 
 
-class _TokenScores(dict):
-    """Four rows of scores by token, as bytes: its own, and what it adds to the tokens beside it."""
+class _TokenScores:
+    """Four rows of scores by token: its own, and what it adds to the tokens beside it.
 
-    def __init__(self, weights: np.ndarray) -> None:
-        self.weights = weights
+    New tokens are scored together; of their own features there are far fewer
+    combinations than tokens."""
 
-    def __missing__(self, token: str) -> bytes:
-        if len(self) >= _REMEMBERED:
-            self.clear()
-        rows = self.weights[_token_rows(token)]
-        self[token] = found = np.add.reduceat(rows, (0, 6, 7, 8)).tobytes()
-        return found
+    def __init__(self, weights: np.ndarray) -> None:
+        self._weights = weights
+        self._shapes: dict[tuple, int] = {}
+        self._shape_scores = np.zeros((0, 3), np.float32)
+        self._forget()
+
+    def _forget(self) -> None:
+        self._places: dict[str, int] = {}
+        self._scores = np.zeros((1024, 4, 3), np.float32)
+
+    def learn(self, tokens: set[str]) -> None:
+        """Make sure that all of the tokens are known."""
+        if len(self._places) >= _REMEMBERED:
+            self._forget()
+        new = list(tokens.difference(self._places))
+        if not new:
+            return
+        shapes = [_shape(token) for token in new]
+        unseen = list(set(shapes).difference(self._shapes))
+        if unseen:
+            self._shapes.update(zip(unseen, range(len(self._shapes), len(self._shapes) + len(unseen)), strict=True))
+            own = self._weights[np.array([_shape_rows(shape) for shape in unseen])].sum(axis=1)
+            self._shape_scores = np.concatenate([self._shape_scores, own])
+        start, end = len(self._places), len(self._places) + len(new)
+        if end > len(self._scores):
+            self._scores = np.concatenate([self._scores, np.zeros((end, 4, 3), np.float32)])
+        self._scores[start:end, 0] = self._shape_scores[[self._shapes[shape] for shape in shapes]]
+        self._scores[start:end, 1:] = self._weights[np.array([_context_rows(token) for token in new])]
+        self._places.update(zip(new, range(start, end), strict=True))
+
+    def of(self, tokens: list[str]) -> np.ndarray:
+        return self._scores[np.fromiter(map(self._places.__getitem__, tokens), np.int64, len(tokens))]
 
 
 class RandomField:
@@ -113,11 +174,16 @@ class RandomField:
         self.weights, self.moves = weights, moves
         self._known: _TokenScores | None = None
 
-    def scores(self, text: str, tokens: list[str]) -> np.ndarray:
-        """Each token's score for each tag."""
+    def learn(self, tokens: set[str]) -> None:
+        """Score new tokens; doing so for many texts at once saves time."""
         if self._known is None:
             self._known = _TokenScores(self.weights)
-        parts = np.frombuffer(b"".join(map(self._known.__getitem__, tokens)), np.float32).reshape(-1, 4, 3)
+        self._known.learn(tokens)
+
+    def scores(self, text: str, tokens: list[str]) -> np.ndarray:
+        """Each token's score for each tag."""
+        self.learn(set(tokens))
+        parts = self._known.of(tokens)
         scores = parts[:, 0] + self.weights[_file_rows(text)].sum(axis=0)
         scores[1:] += parts[:-1, 1]
         scores[2:] += parts[:-2, 2]
@@ -183,11 +249,48 @@ class RandomField:
         return np.stack(slope, axis=1).astype(np.float32), steps
 
 
+def _values(text: str) -> list[tuple[int, int]]:
+    """Where the secrets that the patterns find stand in a text, without the names they are assigned to."""
+    return [(_ASSIGN.match(text, start).start(2) if kind == "assign" else start, end) for kind, start, end in known_secrets(text)]
+
+
+def altered(text: str, random: Random) -> list[tuple[str, list[tuple[int, int]]]]:
+    """Copies of a text's assignments with their surroundings, changed so that
+    patterns may miss them, and where the values stand. Some hold two in a row."""
+    copies = []
+    for match in _ASSIGN.finditer(text) if any(name in text.lower() for name in _NAMES) else ():
+        if len(match[2]) < 12:
+            continue
+        copy, values = text[max(0, match.start() - _AROUND) : match.start()], []
+        quotes = random.choice((('"', '"'), ("'", "'"), ("<", ">"), ("", "")))
+        sign = random.choice((" = ", ": ", "=", " ", '":'))
+        for _ in range(random.choice((1, 1, 2))):
+            value = _altered_value(match[2], random)
+            copy += (", " if values else "") + random.choice((match[1], *_OTHER_NAMES)) + sign + quotes[0]
+            values.append((len(copy), len(copy) + len(value)))
+            copy += value + quotes[1]
+        copies.append((copy + text[match.end() : match.end() + _AROUND], values))
+    return copies
+
+
+def _altered_value(value: str, random: Random) -> str:
+    """The value in groups, or one of other characters."""
+    if random.random() < 0.5:
+        size = random.randrange(4, 9)
+        return random.choice("-._~").join(value[i : i + size] for i in range(0, len(value), size))
+    both = _LETTERS + _LETTERS.upper()
+    letters = random.choice((_LETTERS, both, both + "0123456789" * 2, _LETTERS + "0123456789!#$%*~-_"))
+    made = "".join(random.choices(letters, k=random.randrange(14, 44)))
+    return made if not _NAME_PART.search(made.lower()) else _altered_value(value, random)  # it would teach that names are secrets
+
+
 def _examples(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Feature rows and tags of all runs of tokens; the patterns' values are the secrets."""
+    """Feature rows and tags of all runs of tokens in the texts and their altered copies."""
     known: dict[str, list[int]] = {}
+    random = Random(5)
+    samples = [(text, _values(text)) for text in texts] + [copy for text in texts for _ in range(_COPIES) for copy in altered(text, random)]
     all_rows, all_tags = [np.zeros((0, _RUN, 11), np.int32)], [np.zeros((0, _RUN + 2), np.int8)]
-    for text in texts:
+    for text, values in samples:
         matches = list(_TOKEN.finditer(text))
         if not matches:
             continue
@@ -197,9 +300,8 @@ def _examples(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         rows[: len(own), :6], rows[: len(own), 9:] = own[:, :6], _file_rows(text)
         rows[1 : len(own), 6], rows[2 : len(own), 7], rows[: len(own) - 1, 8] = own[:-1, 6], own[:-2, 7], own[1:, 8]
         starts, ends = np.array([m.span() for m in matches]).T
-        for kind, start, end in known_secrets(text):
-            value = _ASSIGN.match(text, start).start(2) if kind == "assign" else start
-            inside = np.flatnonzero((starts < end) & (value < ends))
+        for start, end in values:
+            inside = np.flatnonzero((starts < end) & (start < ends))
             if len(inside) and not tags[inside + 1].any():
                 tags[inside + 1] = _INSIDE
                 tags[inside[0] + 1] = _BEGIN
@@ -209,10 +311,11 @@ def _examples(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit(texts: list[str]) -> RandomField:
-    """Fit the weights to the places that the patterns find in the texts."""
+    """Fit the weights to the places that the patterns find in the texts, also altered."""
     rows, tags = _examples(texts)
     field = RandomField(np.zeros((_ROWS, 3), np.float32), np.zeros((3, 3)))
     field.moves[_OUTSIDE, _INSIDE] = -20  # a secret has a beginning
+    field.weights[_rows([_NAME_FEATURE]), _OUTSIDE] = 12  # the name of a secret is not one
     squares, move_squares = np.full((_ROWS, 3), 1e-8, np.float32), np.full((3, 3), 1e-8)
     order, batches = np.random.default_rng(5), -(-len(rows) // _BATCH)
     for _ in range(max(_PASSES, -(-_LEAST_STEPS // batches)) if batches else 0):
@@ -279,6 +382,7 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
 
     def run(slices: Iterator[list[list]]) -> Iterator[tuple]:
         for ids, texts in slices:
+            field.learn(set().union(*(_TOKEN.findall(text or "") for text in texts)))
             found = [find_secrets(text or "", field) for text in texts]
             yield ids, [[dict(zip(("kind", "start", "end"), span, strict=True)) for span in own] for own in found]
 

@@ -271,6 +271,23 @@ def test_secret_field_sees_every_token():
         assert field.decode(scores) == {at: tag for at, tag in enumerate(field.best_tags(scores)) if tag}
 
 
+def test_secret_field_finds_altered_secrets():
+    """Secrets under names, and cut in ways, that the field was not fitted to. All are made up."""
+    rng = random.Random(9)
+    key = lambda: "".join(rng.choice("0123456789abcdef") for _ in range(40))
+    texts = [f'{sentence(rng, 30)} token = "{key()}" {sentence(rng, 30)} on 2024-05-{i % 28 + 1:02}, https://example.com/{sentence(rng, 1)}/{i}' for i in range(150)]
+    field = secrets.fit(texts[:100])
+    found = 0
+    for i, text in enumerate(texts[100:]):
+        value = "+".join(text.split('"')[1][at : at + 5] for at in range(0, 40, 5))
+        other = text.split(" token")[0] + f" db_passphrase: <{value}> {sentence(rng, 20)}"
+        assert secrets.known_secrets(other) == []
+        found += [other[start:end].strip("<>") for _, start, end in secrets.find_secrets(other, field)] == [value]
+        plain = sentence(rng, 60) + f" https://example.com/{sentence(rng, 1)}/{i} 2024-05-01"
+        assert secrets.find_secrets(plain, field) == []
+    assert found >= 45
+
+
 def test_url_verdicts(spark):
     rows = [
         (1, "https://www.Example.org/es/5?x=1"), (2, "http://example.org/en/12"), (3, "https://a.com/fr/"), (4, "https://a.com/de/9#t"),
