@@ -52,7 +52,7 @@ _OTHER_NAMES = ("pwd", "pass", "key", "auth", "credential", "private", "login",
 _NAME_PART = re.compile("pass|pwd|secret|token|key|auth|cred|private|login|pin|sign|code")
 _LETTERS = "abcdefghijklmnopqrstuvwxyz"
 #: Tokens whose scores a task remembers.
-_REMEMBERED = 1 << 17
+_REMEMBERED = 1 << 18
 
 Span = tuple[str, int, int]
 
@@ -89,12 +89,14 @@ _NAME_FEATURE = "name"
 _EDGES = "\"'`,;:.()[]{}<>"
 
 
-def _shape(token: str) -> tuple[str, bool, bool, int]:
+def _shape(token: str, named: bool) -> tuple[str, bool, bool, int]:
     """A token's character classes, whether it is hexadecimal or names a secret, and its variety."""
     core = token.strip(_EDGES)
-    is_hex = bool(core) and not core.strip("0123456789abcdef")
-    is_name = core.isalpha() and bool(_NAME_PART.search(core[:12].lower()))
-    return core.translate(_CLASSES), is_hex, is_name, 10 * len(set(core)) // max(1, len(core))
+    variety = 10 * len(set(core)) // max(1, len(core))
+    if core.isalpha():
+        classes = "a" * len(core) if core.isascii() and core.islower() else core.translate(_CLASSES)
+        return classes, not core.strip("abcdef"), named, variety
+    return core.translate(_CLASSES), bool(core) and not core.strip("0123456789abcdef"), False, variety
 
 
 def _rows(names: list[str]) -> list[int]:
@@ -112,15 +114,21 @@ def _shape_rows(shape: tuple[str, bool, bool, int]) -> tuple[int, ...]:
     ]))
 
 
-def _context_rows(token: str) -> list[int]:
+def _context_rows(word: str, named: bool) -> list[int]:
     """Rows of the features that a token gives to the next token, the one after that and the one before."""
-    word = token[:12].lower()
-    plain = "a name of secrets" if _NAME_PART.search(word) else word.translate(_DIGITS)
+    plain = "a name of secrets" if named else word if word.isalpha() else word.translate(_DIGITS)
     return _rows([f"before 0 {plain}", f"before 1 {plain}", f"after {word}"])
 
 
+def _start(token: str) -> tuple[str, bool]:
+    """How a token starts, in lower case, and whether that names a secret."""
+    word = token[:12].lower()
+    return word, _NAME_PART.search(word) is not None
+
+
 def _token_rows(token: str) -> list[int]:
-    return [*_shape_rows(_shape(token)), *_context_rows(token)]
+    word, named = _start(token)
+    return [*_shape_rows(_shape(token, named)), *_context_rows(word, named)]
 
 
 def _file_rows(text: str) -> list[int]:
@@ -145,12 +153,15 @@ class _TokenScores:
 
     def learn(self, tokens: set[str]) -> None:
         """Make sure that all of the tokens are known."""
-        if len(self._places) >= _REMEMBERED:
-            self._forget()
-        new = list(tokens.difference(self._places))
+        new = tokens.difference(self._places)
         if not new:
             return
-        shapes = [_shape(token) for token in new]
+        if len(self._places) >= _REMEMBERED:
+            self._forget()
+            new = tokens
+        new = list(new)
+        starts = list(map(_start, new))
+        shapes = [_shape(token, named) for token, (_, named) in zip(new, starts, strict=True)]
         unseen = list(set(shapes).difference(self._shapes))
         if unseen:
             self._shapes.update(zip(unseen, range(len(self._shapes), len(self._shapes) + len(unseen)), strict=True))
@@ -160,7 +171,7 @@ class _TokenScores:
         if end > len(self._scores):
             self._scores = np.concatenate([self._scores, np.zeros((end, 4, 3), np.float32)])
         self._scores[start:end, 0] = self._shape_scores[[self._shapes[shape] for shape in shapes]]
-        self._scores[start:end, 1:] = self._weights[np.array([_context_rows(token) for token in new])]
+        self._scores[start:end, 1:] = self._weights[np.array([_context_rows(*start) for start in starts])]
         self._places.update(zip(new, range(start, end), strict=True))
 
     def of(self, tokens: list[str]) -> np.ndarray:
