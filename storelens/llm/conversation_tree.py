@@ -37,6 +37,8 @@ from storelens.operators.skew import join_counted
 PRIMES = (2_147_483_647, 2_147_483_629, 2_147_483_587)
 #: Turn numbers, and depths, that one window sorts at most.
 BLOCK = 4096
+#: Conversation ids that are joined into one text at most, to be hashed.
+CHUNK = 4096
 #: Longest head that a rebuilt conversation takes from its base.
 MAX_HEAD = 8
 NODE = ["conv_id", "depth"]
@@ -155,26 +157,29 @@ def _subtree_sums(rows: DataFrame) -> DataFrame:
 def _end_hashes(ends: DataFrame) -> DataFrame:
     """Per node ``(owner, depth)``, the SHA-256 of its sorted, comma-joined ``conv_id``.
 
-    A hash runs over its input in order, so the ids of one node pass through one
-    task, as a stream of numbers that is never held."""
+    The ids are sorted and joined in chunks of nearby ids. A hash runs over its
+    input in order, so one task then reads the chunks of a node one by one."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, made, node, digest = ["conv_id", "depth", "ends_sha256"], [], None, None
         for batch in batches:
-            for owner, depth, conv_id in zip(*[column.to_pylist() for column in batch.columns]):
+            for owner, depth, _, ids in zip(*[column.to_pylist() for column in batch.columns]):
                 if (owner, depth) == node:
-                    digest.update(b",%d" % conv_id)
+                    digest.update(b"," + ids.encode())
                 else:
                     if node:
                         made.append((*node, digest.hexdigest()))
-                    node, digest = (owner, depth), hashlib.sha256(b"%d" % conv_id)
+                    node, digest = (owner, depth), hashlib.sha256(ids.encode())
             if made:
                 yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*made)], names)
                 made = []
         if node:
             yield pa.RecordBatch.from_arrays([pa.array([value]) for value in (*node, digest.hexdigest())], names)
 
-    rows = ends.select("owner", "depth", "conv_id").repartition("owner", "depth").sortWithinPartitions("owner", "depth", "conv_id")
+    chunk = F.floor(F.col("conv_id") / CHUNK).alias("chunk")
+    ids = F.transform(F.sort_array(F.collect_list("conv_id")), lambda c: c.cast("string"))
+    chunks = ends.groupBy("owner", "depth", chunk).agg(F.array_join(ids, ",").alias("ids"))
+    rows = chunks.repartition("owner", "depth").sortWithinPartitions("owner", "depth", "chunk")
     return rows.mapInArrow(task, "conv_id long, depth long, ends_sha256 string")
 
 

@@ -70,6 +70,7 @@ def test_tree_equals_one_built_turn_by_turn(spark, mixed):
 
 def test_conversations_in_many_blocks(spark, mixed, monkeypatch):
     monkeypatch.setattr(conversation_tree, "BLOCK", 2)
+    monkeypatch.setattr(conversation_tree, "CHUNK", 10)
     assert spark_tree(spark, mixed, lambda c: 3) == tree_of(mixed, lambda c: 3)
 
 
