@@ -192,8 +192,7 @@ class RandomField:
         self._known.learn(tokens)
 
     def scores(self, text: str, tokens: list[str]) -> np.ndarray:
-        """Each token's score for each tag."""
-        self.learn(set(tokens))
+        """Each token's score for each tag. The tokens are known, see ``learn``."""
         parts = self._known.of(tokens)
         scores = parts[:, 0] + self.weights[_file_rows(text)].sum(axis=0)
         scores[1:] += parts[:-1, 1]
@@ -349,8 +348,13 @@ def _covered(text: str, start: int, end: int, known: list[Span]) -> bool:
 def find_secrets(text: str, field: RandomField) -> list[Span]:
     """All spans of a text, by place and then kind. The random field adds the
     tokens that no pattern covers."""
-    known = known_secrets(text)
     tokens = _TOKEN.findall(text)
+    field.learn(set(tokens))
+    return _spans(text, tokens, field)
+
+
+def _spans(text: str, tokens: list[str], field: RandomField) -> list[Span]:
+    known = known_secrets(text)
     tags = field.decode(field.scores(text, tokens)) if tokens else {}
     added: list[Span] = []
     last = -2
@@ -393,8 +397,9 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
 
     def run(slices: Iterator[list[list]]) -> Iterator[tuple]:
         for ids, texts in slices:
-            field.learn(set().union(*(_TOKEN.findall(text or "") for text in texts)))
-            found = [find_secrets(text or "", field) for text in texts]
+            tokens = [_TOKEN.findall(text or "") for text in texts]
+            field.learn(set().union(*tokens))
+            found = [_spans(text or "", own, field) for text, own in zip(texts, tokens, strict=True)]
             yield ids, [[dict(zip(("kind", "start", "end"), span, strict=True)) for span in own] for own in found]
 
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

@@ -267,6 +267,7 @@ def test_secret_field_sees_every_token():
     start = compact.index(split)
     assert secrets.find_secrets(compact, field) == [("access", 16, 36), ("model", start, start + len(split))]
     for text in (*texts[:20], compact):
+        field.learn(set(secrets._TOKEN.findall(text)))
         scores = field.scores(text, secrets._TOKEN.findall(text))
         assert field.decode(scores) == {at: tag for at, tag in enumerate(field.best_tags(scores)) if tag}
 
