@@ -10,7 +10,8 @@ other names, other quotes, values cut into groups or of other characters.
 
 Every token of a text is tagged. Most are outside a secret whatever the tags
 beside them are, which their scores show at once; only the tokens between those
-need Viterbi's steps. The tags are the same as those of a run over the whole text.
+need Viterbi's steps, which they take together for many texts. The tags are the same
+as those of a run over each whole text.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 #: Tokens end at spaces, quotes, brackets, commas, colons and equals signs, which may close one.
 _TOKEN = re.compile(r"""<?[^\s"'`,:;=()\[\]{}<>]+=*>?|=+""")
 _OUTSIDE, _BEGIN, _INSIDE = range(3)
+#: Scores between two texts: surely outside, and no secret continues there.
+_GAP = np.array([[np.inf, 0, -np.inf]], np.float32)
 #: Rows of weights; features share them by hash. Row 0 stands for no feature and stays 0.
 _ROWS = 1 << 16
 #: The random field is fitted on runs of so many tokens, so many at a time.
@@ -202,22 +205,30 @@ class RandomField:
 
     def best_tags(self, scores: np.ndarray) -> list[int]:
         """The best tags by Viterbi's algorithm; the tags around the tokens are outside."""
-        best, back = self.moves[_OUTSIDE] + scores[0], []
-        for row in scores[1:]:
-            paths = best[:, None] + self.moves
-            back.append(paths.argmax(axis=0))
-            best = paths.max(axis=0) + row
-        tags = [int((best + self.moves[:, _OUTSIDE]).argmax())]
-        for origin in reversed(back):
-            tags.append(int(origin[tags[-1]]))
-        return tags[::-1]
+        return self.tag_runs(scores, np.array([0]), np.array([len(scores)])).tolist()
+
+    def tag_runs(self, scores: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """``best_tags`` of many runs of tokens, which take each step together. Tokens in no run are outside."""
+        order = np.argsort(-lengths, kind="stable")
+        starts, lengths = starts[order], lengths[order]
+        steps = [starts[:count] + i for i, count in enumerate(np.searchsorted(-lengths, -np.arange(lengths.max(initial=0))))]
+        back, tags = np.zeros(scores.shape, np.int8), np.zeros(len(scores), np.int8)
+        best = self.moves[_OUTSIDE] + scores[starts]
+        for at in steps[1:]:
+            paths = best[: len(at), :, None] + self.moves
+            back[at] = paths.argmax(axis=1)
+            best[: len(at)] = paths.max(axis=1) + scores[at]
+        tags[starts + lengths - 1] = (best + self.moves[:, _OUTSIDE]).argmax(axis=1)
+        for at in reversed(steps[1:]):
+            tags[at - 1] = back[at, tags[at]]
+        return tags
 
     def decode(self, scores: np.ndarray) -> dict[int, int]:
         """The tags of ``best_tags`` other than outside, by place.
 
         A token is surely outside if that tag gains over both others with the
         least favourable tags beside it. Where the next token continued the
-        secret, it then begins one.
+        secret, it then begins one. Rows of ``_GAP`` part texts from each other.
         """
         moves, sure = self.moves, np.ones(len(scores), bool)
         turned = np.append(scores[1:, _BEGIN] - scores[1:, _INSIDE], np.inf)
@@ -226,12 +237,10 @@ class RandomField:
             after = (moves[_OUTSIDE, :_INSIDE] - moves[tag, :_INSIDE]).min()
             cut = moves[_OUTSIDE, _BEGIN] - moves[tag, _INSIDE] + (moves[_BEGIN] - moves[_INSIDE]).min() + turned
             sure &= scores[:, _OUTSIDE] - scores[:, tag] + before + np.minimum(after, cut) > 0
-        places = np.flatnonzero(~sure)
-        tags: dict[int, int] = {}
-        for run in np.split(places, np.flatnonzero(np.diff(places) > 1) + 1):
-            if len(run):
-                tags |= {at: tag for at, tag in zip(run.tolist(), self.best_tags(scores[run]), strict=True) if tag != _OUTSIDE}
-        return tags
+        edges = np.flatnonzero(np.diff(sure, prepend=True, append=True))
+        tags = self.tag_runs(scores, edges[::2], edges[1::2] - edges[::2])
+        places = np.flatnonzero(tags)
+        return dict(zip(places.tolist(), tags[places].tolist(), strict=True))
 
     def gradient(self, rows: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Gradients of the tags' log-likelihood, by the forward-backward algorithm over
@@ -348,14 +357,24 @@ def _covered(text: str, start: int, end: int, known: list[Span]) -> bool:
 def find_secrets(text: str, field: RandomField) -> list[Span]:
     """All spans of a text, by place and then kind. The random field adds the
     tokens that no pattern covers."""
-    tokens = _TOKEN.findall(text)
-    field.learn(set(tokens))
-    return _spans(text, tokens, field)
+    return find_all([text], field)[0]
+
+
+def find_all(texts: list[str], field: RandomField) -> list[list[Span]]:
+    """``find_secrets`` of many texts, whose tokens are tagged together."""
+    tokens = [_TOKEN.findall(text) for text in texts]
+    field.learn(set().union(*tokens))
+    tags: list[dict[int, int]] = [{} for _ in texts]
+    starts = np.cumsum([0] + [len(own) + 1 for own in tokens])
+    scores = [part for text, own in zip(texts, tokens, strict=True) for part in (field.scores(text, own), _GAP)]
+    for at, tag in field.decode(np.concatenate(scores)).items():
+        row = int(np.searchsorted(starts, at, "right")) - 1
+        tags[row][at - int(starts[row])] = tag
+    return [_spans(text, own) for text, own in zip(texts, tags, strict=True)]
 
 
-def _spans(text: str, tokens: list[str], field: RandomField) -> list[Span]:
+def _spans(text: str, tags: dict[int, int]) -> list[Span]:
     known = known_secrets(text)
-    tags = field.decode(field.scores(text, tokens)) if tokens else {}
     added: list[Span] = []
     last = -2
     for at, match in enumerate(_TOKEN.finditer(text)) if tags else ():
@@ -397,9 +416,7 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
 
     def run(slices: Iterator[list[list]]) -> Iterator[tuple]:
         for ids, texts in slices:
-            tokens = [_TOKEN.findall(text or "") for text in texts]
-            field.learn(set().union(*tokens))
-            found = [_spans(text or "", own, field) for text, own in zip(texts, tokens, strict=True)]
+            found = find_all([text or "" for text in texts], field)
             yield ids, [[dict(zip(("kind", "start", "end"), span, strict=True)) for span in own] for own in found]
 
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

@@ -6,6 +6,7 @@ All documents, addresses, vectors and credentials here are made up for the tests
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 
@@ -272,6 +273,28 @@ def test_secret_field_sees_every_token():
         assert field.decode(scores) == {at: tag for at, tag in enumerate(field.best_tags(scores)) if tag}
 
 
+def test_secret_field_tags_many_texts_together(monkeypatch):
+    """Runs of tokens get the best of all possible tags, and texts tagged in one go the same spans as alone."""
+    rng, draw = random.Random(10), np.random.default_rng(10)
+    field = secrets.RandomField(np.zeros((1, 3), np.float32), draw.normal(size=(3, 3)))
+    scores, runs = draw.normal(size=(40, 3)), [(0, 1), (2, 5), (7, 1), (9, 6), (15, 3), (30, 2)]
+    expected = [0] * 40
+    for start, length in runs:
+        worth = lambda tags: sum(scores[start + i, tag] for i, tag in enumerate(tags)) + sum(field.moves[step] for step in zip((0, *tags), (*tags, 0)))
+        expected[start : start + length] = max(itertools.product(range(3), repeat=length), key=worth)
+    assert field.tag_runs(scores, *np.array(runs).T).tolist() == expected and len(set(expected)) == 3
+
+    key = lambda: "".join(rng.choice("0123456789abcdef") for _ in range(40))  # made up
+    field = secrets.fit([f'{sentence(rng, 9)} token = "{key()}" {sentence(rng, 9)}' for _ in range(80)])
+    split = lambda: "-".join(key()[:8] for _ in range(5))
+    texts = [text for _ in range(20) for text in (f"token = <{split()}>", f"<{split()}> {sentence(rng, 9)} token =", "", sentence(rng, 3))]
+    alone = [secrets.find_secrets(text, field) for text in texts]
+    decode, calls = field.decode, []
+    monkeypatch.setattr(field, "decode", lambda scores: calls.append(len(scores)) or decode(scores))
+    assert secrets.find_all(texts, field) == alone and sum(map(bool, alone)) >= 20
+    assert len(calls) == 1
+
+
 def test_secret_field_finds_altered_secrets():
     """Secrets under names, and cut in ways, that the field was not fitted to. All are made up."""
     rng = random.Random(9)
